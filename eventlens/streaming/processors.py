@@ -165,3 +165,4 @@ class RisingAlarm(StatefulProcessor):
             if armed[2] == expiredTimerInfo.getExpiryTimeInMs():
                 self.armed.clear()
                 yield pd.DataFrame([self._alarm(key, armed)], columns=["id", "run_start_seq", "run_start_ts", "alarm_ts"])
+
