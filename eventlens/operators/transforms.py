@@ -70,6 +70,23 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+def map_udf(fn: Callable[[pd.DataFrame], pd.DataFrame], return_schema: str) -> Callable[..., Column]:
+    """Wrap a reusable one-to-one function as an Arrow-batched pandas UDF returning a struct.
+
+    ``fn`` receives the argument columns as one pandas DataFrame (columns ``c0``, ``c1``, ...) and
+    returns a DataFrame with the fields of ``return_schema``, one row per input row. Prefer column
+    expressions; use this only for logic no expression covers.
+    """
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf(return_schema)
+    def apply(*cols: pd.Series) -> pd.DataFrame:
+        frame = pd.concat([c.rename(f"c{i}") for i, c in enumerate(cols)], axis=1)
+        return fn(frame)
+
+    return apply
+
+
 def map_with_setup(
     df: DataFrame,
     fn: Callable[[pd.DataFrame, dict], pd.DataFrame],

@@ -51,3 +51,25 @@ def test_rebalance_is_even_and_repeatable(spark):
     assert placement(a) == placement(b)
     sizes = [r["count"] for r in a.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 6 and max(sizes) < 1.3 * 3000 / 6
+
+
+def test_map_udf_is_one_to_one(spark):
+    from eventlens.operators.transforms import map_udf
+
+    def parse(frame):
+        parts = frame["c0"].str.split(",", expand=True)
+        return parts.set_axis(["id", "ts"], axis=1).assign(ts=lambda d: d["ts"].astype("int64"))
+
+    udf = map_udf(parse, "id string, ts bigint")
+    df = spark.createDataFrame([("a,1",), ("b,2",)], "line string")
+    got = sorted(tuple(r) for r in df.select(udf("line").alias("r")).select("r.*").collect())
+    assert got == [("a", 1), ("b", 2)]
+
+
+def test_connect_map_maps_two_shapes_without_matching(spark):
+    from eventlens.operators.transforms import connect_map
+
+    readings = spark.createDataFrame([("s1", 10), ("s2", 20)], "id string, vc int")
+    numbers = spark.range(1, 4)
+    out = connect_map(readings, [(F.col("vc") + 1).cast("bigint").alias("v")], numbers, [(F.col("id") + 1).alias("v")])
+    assert sorted(r.v for r in out.collect()) == [2, 3, 4, 11, 21]
