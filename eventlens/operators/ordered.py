@@ -45,6 +45,11 @@ def default_bucket_count(spark: SparkSession) -> int:
     return max(16, 4 * parts)
 
 
+def cut_range(lo: int, hi: int, n_buckets: int) -> tuple[int, int]:
+    """``(lo, width)`` cutting ``[lo, hi]`` into at most ``n_buckets`` equal ranges."""
+    return int(lo), max(1, -(-(int(hi) - int(lo) + 1) // n_buckets))
+
+
 def bucketing(df: DataFrame, column: str, n_buckets: int | None = None) -> tuple[int, int]:
     """``(lo, width)`` cutting the range of ``column`` into about ``n_buckets`` equal ranges.
 
@@ -55,9 +60,7 @@ def bucketing(df: DataFrame, column: str, n_buckets: int | None = None) -> tuple
     lo, hi = row["lo"], row["hi"]
     if lo is None:
         return 0, 1
-    lo, hi = int(lo), int(hi)
-    width = max(1, -(-(hi - lo + 1) // n))
-    return lo, width
+    return cut_range(lo, hi, n)
 
 
 def _order_struct(order: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.labels import ALARM_LEVEL, level_label
 from eventlens.operators import lateness, running, transforms, windows
 from eventlens.operators.alarms import rising_alarms
-from eventlens.operators.ordered import ordered_scan
+from eventlens.operators.ordered import bucketing
 from eventlens.session import run_folder
 from eventlens.sources import sinks
 from eventlens.tables import read_table
@@ -452,8 +452,6 @@ def maintain_latest_state(spark: SparkSession, increments: list[DataFrame], tabl
 
 def sensor_latest_state_upsert(spark: SparkSession, tables_dir: str, increments: int = 4) -> DataFrame:
     """Latest reading and reading count per gauge, maintained by merging arrival-order slices."""
-    from eventlens.operators.ordered import bucketing
-
     df = readings(spark, tables_dir)
     lo, width = bucketing(df, "seq", increments)
     parts = [
@@ -532,8 +530,10 @@ LATENESS_AUDIT_ZERO_DELAY_SQL = _audit_sql(0)
 def tumbling_allowed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """5-second windows, 2-second watermark delay and 2 seconds of allowed lateness; each late
     reading re-emits its window."""
-    audited = lateness.watermark_audit(readings(spark, tables_dir), 2000, 5, lateness_ms=2000)
-    out = lateness.allowed_lateness_emissions(audited, ["id"], 5)
+    df = readings(spark, tables_dir)
+    cut = bucketing(df, "seq")
+    audited = lateness.watermark_audit(df, 2000, 5, lateness_ms=2000, bucket=cut)
+    out = lateness.allowed_lateness_emissions(audited, ["id"], 5, bucket=cut)
     return out.select("id", "window_start", "window_end", "emission", "trigger_seq", "readings", "vc_sum")
 
 
