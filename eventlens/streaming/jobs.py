@@ -118,15 +118,20 @@ def count_windows_of_three(readings: DataFrame) -> DataFrame:
     return _tws(rows, ["id"], processors.CountWindow(), processors.CountWindow.OUTPUT)
 
 
-def match_payments(orders: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Match-once reconciliation of two live streams keyed by transaction id."""
+def match_payments(orders: DataFrame, receipts: DataFrame, state_buckets: int = 64) -> DataFrame:
+    """Match-once reconciliation of two live streams keyed by transaction id.
+
+    Ids are grouped into ``state_buckets`` fixed hash buckets (keep it unchanged across restarts
+    of one checkpoint); each id's waiting row is its own map-state entry.
+    """
     o = orders.where(F.col("tx_id") != "").select(
         "tx_id", F.lit(0).alias("side"), "seq", "ts", "order_id", F.lit(None).cast("string").alias("pay_channel")
     )
     r = receipts.where(F.col("tx_id") != "").select(
         "tx_id", F.lit(1).alias("side"), "seq", "ts", F.lit(None).cast("bigint").alias("order_id"), "pay_channel"
     )
-    return _tws(o.unionByName(r), ["tx_id"], processors.MatchOnce(), processors.MatchOnce.OUTPUT)
+    both = o.unionByName(r).withColumn("_bucket", F.pmod(F.xxhash64("tx_id"), F.lit(state_buckets)))
+    return _tws(both, ["_bucket"], processors.BucketedMatchOnce(), processors.BucketedMatchOnce.OUTPUT)
 
 
 def rising_level_alarms(readings: DataFrame, delay: str = "10 minutes") -> DataFrame:

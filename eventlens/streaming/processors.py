@@ -166,3 +166,48 @@ class RisingAlarm(StatefulProcessor):
                 self.armed.clear()
                 yield pd.DataFrame([self._alarm(key, armed)], columns=["id", "run_start_seq", "run_start_ts", "alarm_ts"])
 
+
+
+class BucketedMatchOnce(StatefulProcessor):
+    """``MatchOnce`` for many keys: rows are grouped by a fixed hash bucket of the transaction id
+    and each id's waiting row lives in map state under the bucket. Per-group overhead is paid once
+    per bucket and micro-batch instead of once per id; state entries stay per id."""
+
+    OUTPUT = MatchOnce.OUTPUT
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.waiting = handle.getMapState(
+            "waiting", "tx_id string", "side int, seq bigint, ts bigint, order_id bigint, pay_channel string"
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _rows(rows, ["tx_id", "ts", "side", "seq"])
+        if df.empty:
+            return
+        out = []
+        cols = zip(df["tx_id"].tolist(), df["side"].tolist(), df["seq"].tolist(), df["ts"].tolist(), df["order_id"].tolist(), df["pay_channel"].tolist())
+        current, waiting, touched = None, None, False
+        for tx, side, seq, ts, order_id, channel in cols:
+            if tx != current:
+                if current is not None and touched:
+                    self._store(current, waiting)
+                current, touched = tx, True
+                waiting = self.waiting.getValue((tx,)) if self.waiting.containsKey((tx,)) else None
+            row = (int(side), int(seq), int(ts), None if pd.isna(order_id) else int(order_id), None if pd.isna(channel) else channel)
+            if waiting is not None and waiting[0] != row[0]:
+                pay, rec = (waiting, row) if waiting[0] == 0 else (row, waiting)
+                out.append((tx, pay[3], pay[1], rec[1], pay[2], rec[2], rec[4]))
+                waiting = None
+            else:
+                waiting = row
+        if current is not None:
+            self._store(current, waiting)
+        if out:
+            yield pd.DataFrame(out, columns=["tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts", "pay_channel"])
+
+    def _store(self, tx, waiting) -> None:
+        if waiting is None:
+            if self.waiting.containsKey((tx,)):
+                self.waiting.removeKey((tx,))
+        else:
+            self.waiting.updateValue((tx,), tuple(waiting))

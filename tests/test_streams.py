@@ -107,3 +107,31 @@ def test_landing_ingest_counts_each_message_once(spark, small_tables):
 
 def test_stream_schema_is_declared():
     assert set(SCHEMAS) >= {"water_sensor", "text_lines", "landing_messages"}
+
+
+def test_match_once_stream_survives_restart(spark, small_tables):
+    from eventlens.plans import payments
+
+    orders = pq.read_table(f"{small_tables}/order_log.parquet").sort_by("ts")
+    receipts = pq.read_table(f"{small_tables}/receipt_log.parquet").sort_by("ts")
+    cut = orders.column("ts").to_pylist()[orders.num_rows // 2]
+    landing = tempfile.mkdtemp(prefix="pay-")
+    out = tempfile.mkdtemp(prefix="pay-out-")
+
+    def land_slice(i, lo, hi):
+        for name, t in (("order_log", orders), ("receipt_log", receipts)):
+            ts = t.column("ts").to_pylist()
+            idx = [k for k, v in enumerate(ts) if lo <= v < hi]
+            pq.write_table(t.take(idx), f"{landing}/{name}-{i:03d}.parquet")
+
+    def run_once():
+        matched = jobs.match_payments(stream_table(spark, landing, "order_log"), stream_table(spark, landing, "receipt_log"), state_buckets=7)
+        jobs.run(jobs.append_rows(matched, out))
+
+    # both logs arrive in event-time slices, so arrival order agrees with the batch walk
+    land_slice(0, -(2**62), cut)
+    run_once()
+    land_slice(1, cut, 2**62)
+    run_once()
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
+    assert rows_of(got) == rows_of(payments.order_reconciliation(spark, small_tables).select(got.columns))
