@@ -134,24 +134,26 @@ class RisingAlarm(StatefulProcessor):
             return
         last_vc, was_rising = self.last.get() if self.last.exists() else (0, False)
         armed = self.armed.get() if self.armed.exists() else None
+        stored_deadline = armed[2] if armed is not None else None
         out = []
         for ts, seq, vc in zip(df["ts"].tolist(), df["seq"].tolist(), df["vc"].tolist()):
             t_ms = int(ts) * 1000
             if armed is not None and t_ms > armed[2]:
                 out.append(self._alarm(key, armed))
-                self.handle.deleteTimer(armed[2])
                 armed = None
             rising = int(vc) > int(last_vc)
             if rising and not was_rising:
                 armed = (int(seq), int(ts), t_ms + self.HOLD_MS)
-                self.handle.registerTimer(armed[2])
-            elif not rising and armed is not None:
-                self.handle.deleteTimer(armed[2])
-                armed = None
-            if not rising and was_rising:
+            elif not rising:
                 armed = None
             last_vc, was_rising = int(vc), rising
         self.last.update((last_vc, was_rising))
+        # timers are reconciled once per batch: only the deadline still armed needs one
+        new_deadline = armed[2] if armed is not None else None
+        if stored_deadline is not None and stored_deadline != new_deadline:
+            self.handle.deleteTimer(stored_deadline)
+        if new_deadline is not None and new_deadline != stored_deadline:
+            self.handle.registerTimer(new_deadline)
         if armed is None:
             self.armed.clear()
         else:

@@ -135,3 +135,38 @@ def test_match_once_stream_survives_restart(spark, small_tables):
     run_once()
     got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
     assert rows_of(got) == rows_of(payments.order_reconciliation(spark, small_tables).select(got.columns))
+
+
+def test_rising_alarm_stream_fires_timers_across_restart(spark):
+    base = 1549044100
+    sample = [
+        (1, "s1", 22, 10), (2, "s1", 23, 20), (3, "s2", 24, 30), (4, "s1", 25, 40), (5, "s2", 26, 50),
+        (6, "s2", 27, 60), (7, "s1", 28, 70), (8, "s3", 29, 80), (9, "s1", 30, 90), (10, "s3", 30, 100),
+    ]
+    # a reading far in the future moves the watermark past every pending deadline
+    closing = [(11, "zz", 100000, 0)]
+    landing = tempfile.mkdtemp(prefix="alarm-")
+    out = tempfile.mkdtemp(prefix="alarm-out-")
+
+    def land_rows(i, rows):
+        t = pa.table(
+            {
+                "seq": [r[0] for r in rows],
+                "id": [r[1] for r in rows],
+                "ts": [base + r[2] for r in rows],
+                "vc": pa.array([r[3] for r in rows], pa.int32()),
+                "arrival_ms": [(base + r[2]) * 1000 for r in rows],
+            }
+        )
+        pq.write_table(t, f"{landing}/water_sensor-{i:03d}.parquet")
+
+    def run_once():
+        alarms = jobs.rising_level_alarms(stream_table(spark, landing, "water_sensor"), delay="1 second")
+        jobs.run(jobs.append_rows(alarms, out))
+
+    land_rows(0, sample[:6])
+    run_once()
+    land_rows(1, sample[6:] + closing)
+    run_once()
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
+    assert sorted((r.id, r.alarm_ts - base) for r in got.collect()) == [("s1", 27), ("s2", 29), ("s3", 34)]
