@@ -170,6 +170,51 @@ def closed_hourly_page_views(clicks: DataFrame, delay: str = "1 hour") -> DataFr
     return counts.select(F.unix_seconds("w.start").alias("window_start"), F.unix_seconds("w.end").alias("window_end"), "pv")
 
 
+def processing_time_window_counts(readings: DataFrame, size: str = "10 seconds") -> DataFrame:
+    """Readings and level sum per gauge per processing-time window (the micro-batch clock).
+
+    Publish with ``publish_updates``; a window on the clock has no watermark, so it is updated
+    while rows keep arriving in it.
+    """
+    rows = readings.where(F.col("vc").isNotNull()).withColumn("_now", F.current_timestamp())
+    counts = rows.groupBy("id", F.window("_now", size).alias("w")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("bigint").alias("vc_sum")
+    )
+    return counts.select(
+        "id", F.unix_millis("w.start").alias("window_start_ms"), F.unix_millis("w.end").alias("window_end_ms"), "readings", "vc_sum"
+    )
+
+
+def late_tolerant_window_counts(readings: DataFrame, size: str = "5 seconds", delay_s: int = 2, lateness_s: int = 2) -> DataFrame:
+    """Window counts that keep accepting late readings for ``lateness_s`` after the watermark
+    (``delay_s`` behind the highest time) passes the window end.
+
+    Publish with ``publish_updates``: every micro-batch re-emits the windows that changed, so a
+    late reading updates its window, and state is dropped once the watermark is ``delay_s +
+    lateness_s`` past the end.
+    """
+    rows = readings.where(F.col("vc").isNotNull()).withColumn("event_time", F.timestamp_seconds("ts"))
+    counts = (
+        rows.withWatermark("event_time", f"{delay_s + lateness_s} seconds")
+        .groupBy("id", F.window("event_time", size).alias("w"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("bigint").alias("vc_sum"))
+    )
+    return counts.select(
+        "id", F.unix_seconds("w.start").alias("window_start"), F.unix_seconds("w.end").alias("window_end"), "readings", "vc_sum"
+    )
+
+
+def word_sessions(lines: DataFrame, gap: str = "3 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Per word sessions on the line arrival clock, appended once the watermark closes them."""
+    toks = lines.select(F.timestamp_millis("arrival_ms").alias("t"), F.explode(tokens(F.col("line"))).alias("word"))
+    sessions = toks.withWatermark("t", delay).groupBy("word", F.session_window("t", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("count")
+    )
+    return sessions.select(
+        "word", F.unix_millis("s.start").alias("session_start_ms"), F.unix_millis("s.end").alias("session_end_ms"), "count"
+    )
+
+
 # --- landing-zone ingest -------------------------------------------------------------------
 
 

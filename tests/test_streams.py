@@ -170,3 +170,33 @@ def test_rising_alarm_stream_fires_timers_across_restart(spark):
     run_once()
     got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
     assert sorted((r.id, r.alarm_ts - base) for r in got.collect()) == [("s1", 27), ("s2", 29), ("s3", 34)]
+
+
+def test_processing_time_windows_cover_every_reading(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="pt-")
+    jobs.run(jobs.publish_updates(jobs.processing_time_window_counts(stream_table(spark, small_tables, "water_sensor")), out))
+    got = jobs.current_result(spark, out, ["id", "window_start_ms"], ["id", "window_start_ms", "readings", "vc_sum"])
+    totals = got.groupBy("id").agg(F.sum("readings").alias("n"), F.sum("vc_sum").alias("s"))
+    assert rows_of(totals) == rows_of(sensors.sensor_vc_total(spark, small_tables).select("id", F.col("readings").alias("n"), F.col("vc_sum").alias("s")))
+
+
+def test_late_tolerant_windows_match_batch_windows_when_nothing_is_too_late(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="late-")
+    run_in_two_sessions(
+        spark, small_tables, "water_sensor",
+        lambda s, o: jobs.publish_updates(jobs.late_tolerant_window_counts(s, delay_s=100000, lateness_s=0), o), out,
+    )
+    got = jobs.current_result(spark, out, ["id", "window_start"], ["id", "window_start", "window_end", "readings", "vc_sum"])
+    assert rows_of(got) == rows_of(sensors.sensor_tumbling_5s(spark, small_tables))
+
+
+def test_word_sessions_stream_matches_batch_sessions(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="ws-")
+    landing = tempfile.mkdtemp(prefix="ws-landing-")
+    pq.write_table(pq.read_table(f"{small_tables}/text_lines.parquet"), f"{landing}/text_lines-000.parquet")
+    # a line far in the future closes every earlier session
+    closing = pa.table({"seq": [2**40], "line": ["zzclose"], "arrival_ms": [2**45]})
+    pq.write_table(closing, f"{landing}/text_lines-001.parquet")
+    jobs.run(jobs.append_rows(jobs.word_sessions(stream_table(spark, landing, "text_lines", max_files_per_trigger=1)), out))
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").where("word <> 'zzclose'")
+    assert rows_of(got) == rows_of(text.word_session_counts(spark, small_tables).select(got.columns))
