@@ -101,6 +101,8 @@ def ordered_scan(
 
     out_cols = df.columns
     base = df.withColumn(BUCKET, F.floor((F.col(bucket_on) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    if len(order) == 1:
+        return _scan_single_order(base, out_cols, keys, order[0], running, previous, following, exclusive)
     ostruct = _order_struct(order)
     value_cols = []
     for i, (kind, expr) in enumerate(running.values()):
@@ -175,3 +177,95 @@ def ordered_scan(
         nxt = F.coalesce(F.lead("_np").over(wb), F.col("_bnext"))
         results.extend(nxt[n].alias(n) for n in following)
     return joined.select(*[F.col(c) for c in out_cols], *results)
+
+
+_AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
+_CARRY = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
+
+
+def _combine(kind: str, prior: Column, inside: Column) -> Column:
+    if kind in ("sum", "count"):
+        value = F.when(prior.isNull() & inside.isNull(), F.lit(None)).otherwise(
+            F.coalesce(prior, F.lit(0)) + F.coalesce(inside, F.lit(0))
+        )
+        return F.coalesce(value, F.lit(0)).cast("bigint") if kind == "count" else value
+    return F.least(prior, inside) if kind == "min" else F.greatest(prior, inside)
+
+
+def _scan_single_order(
+    base: DataFrame,
+    out_cols: list[str],
+    keys: list[str],
+    order: str,
+    running: dict,
+    previous: dict,
+    following: dict,
+    exclusive: bool,
+) -> DataFrame:
+    """``ordered_scan`` for a single order column.
+
+    Edge rows and first/last values are carried with ``min_by``/``max_by`` per field instead of
+    structs, so the bucket summary stays a hash aggregate whenever the fields are fixed-width.
+    """
+    o = F.col("_o")
+    staged = [F.col(order).alias("_o")]
+    staged += [expr.alias(f"_rv{i}") for i, (_, expr) in enumerate(running.values())]
+    staged += [e.alias(f"_pp{j}") for j, e in enumerate(previous.values())]
+    staged += [e.alias(f"_np{j}") for j, e in enumerate(following.values())]
+    base = base.select("*", *staged)
+
+    partial = []
+    for i, (kind, _) in enumerate(running.values()):
+        v = F.col(f"_rv{i}")
+        if kind == "first":
+            partial += [F.min_by(v, o).alias(f"_rp{i}"), F.min(o).alias(f"_rq{i}")]
+        elif kind == "last":
+            partial += [F.max_by(v, o).alias(f"_rp{i}"), F.max(o).alias(f"_rq{i}")]
+        else:
+            partial.append(_AGG[kind](v).alias(f"_rp{i}"))
+    partial += [F.max_by(F.col(f"_pp{j}"), o).alias(f"_bl{j}") for j in range(len(previous))]
+    partial += [F.min_by(F.col(f"_np{j}"), o).alias(f"_bf{j}") for j in range(len(following))]
+    if not partial:
+        raise ValueError("nothing to compute")
+    summary = base.groupBy(*keys, BUCKET).agg(*partial)
+
+    wk = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
+    before = wk.rowsBetween(Window.unboundedPreceding, -1)
+    carried = []
+    for i, (kind, _) in enumerate(running.values()):
+        rp, rq = F.col(f"_rp{i}"), F.col(f"_rq{i}")
+        if kind == "first":
+            carried += [F.min_by(rp, rq).over(before).alias(f"_rx{i}"), F.min(rq).over(before).alias(f"_rxq{i}")]
+        elif kind == "last":
+            carried += [F.max_by(rp, rq).over(before).alias(f"_rx{i}"), F.max(rq).over(before).alias(f"_rxq{i}")]
+        else:
+            carried.append(_CARRY[kind](rp).over(before).alias(f"_rx{i}"))
+    carried += [F.lag(f"_bl{j}").over(wk).alias(f"_bprev{j}") for j in range(len(previous))]
+    carried += [F.lead(f"_bf{j}").over(wk).alias(f"_bnext{j}") for j in range(len(following))]
+    summary = summary.select(*keys, BUCKET, *carried)
+
+    if keys:
+        joined = base.join(summary, on=[*keys, BUCKET], how="inner")
+    else:
+        # at most n_buckets rows: a bounded broadcast
+        joined = base.join(F.broadcast(summary), on=[BUCKET], how="inner")
+    wb = Window.partitionBy(*keys, BUCKET).orderBy(o)
+    frame = wb.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+
+    results = []
+    for i, (name, (kind, _)) in enumerate(running.items()):
+        v, prior = F.col(f"_rv{i}"), F.col(f"_rx{i}")
+        if kind == "first":
+            value = F.when(F.col(f"_rxq{i}").isNotNull(), prior).otherwise(F.min_by(v, o).over(frame))
+        elif kind == "last":
+            value = F.when(F.count(o).over(frame) > 0, F.max_by(v, o).over(frame)).otherwise(prior)
+        else:
+            value = _combine(kind, prior, _AGG[kind](v).over(frame))
+        results.append(value.alias(name))
+    first_in_bucket = F.lag(o).over(wb).isNull()
+    last_in_bucket = F.lead(o).over(wb).isNull()
+    for j, name in enumerate(previous):
+        results.append(F.when(first_in_bucket, F.col(f"_bprev{j}")).otherwise(F.lag(f"_pp{j}").over(wb)).alias(name))
+    for j, name in enumerate(following):
+        results.append(F.when(last_in_bucket, F.col(f"_bnext{j}")).otherwise(F.lead(f"_np{j}").over(wb)).alias(name))
+    return joined.select(*[F.col(c) for c in out_cols], *results)

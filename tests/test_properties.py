@@ -109,3 +109,36 @@ def test_rising_alarm_matches_model(spark, rows):
     df = spark.createDataFrame(data, "id string, ts bigint, seq bigint, vc int")
     got = {(r.id, r.run_start_seq) for r in rising_alarms(df, ["id"], "ts", "seq", "vc").collect()}
     assert got == alarm_model(data)
+
+
+@SETTINGS
+@given(rows=rows_strategy, n_buckets=st.integers(1, 9), exclusive=st.booleans())
+def test_single_order_scan_matches_model(spark, rows, n_buckets, exclusive):
+    data = [(k, i * 3 + 1, t, v) for i, (k, t, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, seq bigint, t bigint, v int")
+    out = ordered_scan(
+        df,
+        ["k"],
+        ["seq"],
+        running={"s": ("sum", F.col("v")), "f": ("first", F.col("v")), "l": ("last", F.col("t")), "m": ("min", F.col("v"))},
+        previous={"p": F.col("v")},
+        following={"n": F.col("t")},
+        exclusive=exclusive,
+        n_buckets=n_buckets,
+    )
+    got = {r.seq: (r.s, r.f, r.l, r.m, r.p, r.n) for r in out.collect()}
+    expected = {}
+    for k in {d[0] for d in data}:
+        seq_rows = sorted((d for d in data if d[0] == k), key=lambda d: d[1])
+        for i, d in enumerate(seq_rows):
+            frame = seq_rows[:i] if exclusive else seq_rows[: i + 1]
+            vals = [x[3] for x in frame if x[3] is not None]
+            expected[d[1]] = (
+                sum(vals) if vals else None,
+                frame[0][3] if frame else None,
+                frame[-1][2] if frame else None,
+                min(vals) if vals else None,
+                seq_rows[i - 1][3] if i else None,
+                seq_rows[i + 1][2] if i + 1 < len(seq_rows) else None,
+            )
+    assert got == expected
