@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.operators.ordered import bucketing, ordered_scan
+from eventlens.session import materialize
 
 
 def rising_alarms(
@@ -25,11 +26,13 @@ def rising_alarms(
     order = [ts, seq]
     b = bucketing(df, ts)
     prev = ordered_scan(df, keys, order, previous={"_pv": F.col(value)}, bucket=b)
-    rising = prev.withColumn("_rising", F.col(value) > F.coalesce(F.col("_pv"), F.lit(0)))
+    rising = materialize(
+        prev.select(*keys, ts, seq, (F.col(value) > F.coalesce(F.col("_pv"), F.lit(0))).alias("_rising"))
+    )
     flagged = ordered_scan(rising, keys, order, previous={"_prev_rising": F.col("_rising")}, bucket=b)
     was = F.coalesce(F.col("_prev_rising"), F.lit(False))
     # rows where the rising flag changes: run starts and the first non-rising row after a run
-    changes = flagged.where(F.col("_rising") != was).select(*keys, ts, seq, "_rising")
+    changes = materialize(flagged.where(F.col("_rising") != was).select(*keys, ts, seq, "_rising"))
     paired = ordered_scan(changes, keys, order, following={"_end_ts": F.col(ts)}, bucket=b)
     deadline = F.col(ts) + F.lit(hold_s)
     fired = paired.where(F.col("_rising") & (F.col("_end_ts").isNull() | (F.col("_end_ts") > deadline)))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.timefns import tumbling_start
 from eventlens.operators.ordered import cut_range, default_bucket_count, ordered_scan
+from eventlens.session import materialize
 
 
 def watermark_audit(
@@ -69,6 +70,7 @@ def allowed_lateness_emissions(
     emission over the on-time rows and the late rows up to it. Dropped rows never count.
     """
     wkeys = [*keys, "window_start"]
+    audited = materialize(audited)
     on_time = (
         audited.where(F.col("class") == "on_time")
         .groupBy(*wkeys)
@@ -127,7 +129,7 @@ def window_fire_report(df: DataFrame, delay_ms: int, window_s: int, keys: list[s
     """
     row = df.agg(F.min("seq"), F.max("seq"), F.min(ts), F.max(ts)).first()
     seq_cut = cut_range(row[0] or 0, row[1] or 0, default_bucket_count(df.sparkSession))
-    audited = watermark_audit(df, delay_ms, window_s, ts=ts, bucket=seq_cut)
+    audited = materialize(watermark_audit(df, delay_ms, window_s, ts=ts, bucket=seq_cut))
     # every target and watermark step lies within these bounds (ms)
     bounds = (int(row[2] or 0) * 1000 - delay_ms, (int(row[3] or 0) + window_s) * 1000)
     wins = (

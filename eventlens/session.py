@@ -70,3 +70,17 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df, name: str = "stage"):
+    """Cut a DataFrame's lineage by writing it as a Parquet table in the shared checkpoint folder
+    and reading it back.
+
+    Used between chained passes that each read their input twice, so a later pass reads the
+    stored rows (columnar, prunable) instead of recomputing every earlier pass. The table lives
+    on shared storage, so losing an executor does not lose it.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
