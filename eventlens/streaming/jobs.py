@@ -215,6 +215,17 @@ def word_sessions(lines: DataFrame, gap: str = "3 seconds", delay: str = "10 sec
     )
 
 
+def topic_stream(landing: DataFrame, topic: str) -> DataFrame:
+    """One topic of a streaming landing zone: each (partition, offset) once, values unchanged.
+
+    The source's checkpointed progress is the committed position: a restarted query resumes
+    after the last committed input and re-delivered positions are dropped by the
+    de-duplication state.
+    """
+    msgs = landing.where(F.col("topic") == topic).dropDuplicates(messages.POSITION)
+    return msgs.select("partition", "offset", "msg_key", "value", "ingest_time")
+
+
 # --- landing-zone ingest -------------------------------------------------------------------
 
 

@@ -200,3 +200,35 @@ def test_word_sessions_stream_matches_batch_sessions(spark, small_tables):
     jobs.run(jobs.append_rows(jobs.word_sessions(stream_table(spark, landing, "text_lines", max_files_per_trigger=1)), out))
     got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").where("word <> 'zzclose'")
     assert rows_of(got) == rows_of(text.word_session_counts(spark, small_tables).select(got.columns))
+
+
+def test_topic_stream_resumes_without_repeats(spark, small_tables):
+    from eventlens.plans import messages as message_jobs
+
+    landing = tempfile.mkdtemp(prefix="topic-")
+    out = tempfile.mkdtemp(prefix="topic-out-")
+    table = pq.read_table(f"{small_tables}/landing_messages.parquet")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{landing}/landing_messages-000.parquet")
+    jobs.run(jobs.append_rows(jobs.topic_stream(stream_table(spark, landing, "landing_messages"), "sensor"), out))
+    pq.write_table(table.slice(half), f"{landing}/landing_messages-001.parquet")
+    # a redelivery of messages already read
+    pq.write_table(table.slice(0, 50), f"{landing}/landing_messages-002.parquet")
+    jobs.run(jobs.append_rows(jobs.topic_stream(stream_table(spark, landing, "landing_messages"), "sensor"), out))
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
+    assert rows_of(got) == rows_of(message_jobs.topic_lines_source(spark, small_tables))
+
+
+def test_jdbc_stream_appends_every_batch(spark, small_tables):
+    from eventlens.sources import jdbc
+
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='derby-')}/db;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    landing = tempfile.mkdtemp(prefix="jdbc-landing-")
+    for i, chunk in enumerate(split_table(small_tables, "water_sensor", 3)):
+        land(landing, "water_sensor", chunk, i)
+    rows = stream_table(spark, landing, "water_sensor", max_files_per_trigger=1).select("id", "ts", "vc")
+    q = jdbc.append_stream(rows, url, "READINGS", tempfile.mkdtemp(prefix="jdbc-cp-"), props, available_now=True)
+    jobs.run(q)
+    back = jdbc.read_table(spark, url, "READINGS", props)
+    assert back.count() == read_table(spark, small_tables, "water_sensor").count()
