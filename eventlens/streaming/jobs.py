@@ -112,6 +112,22 @@ def running_level_sums(readings: DataFrame) -> DataFrame:
     return _tws(rows, ["id"], processors.RunningSum(), processors.RunningSum.OUTPUT)
 
 
+def running_levels(readings: DataFrame) -> DataFrame:
+    """Running sum, minimum, maximum and arg-minimum per gauge, one row per reading.
+
+    Select the columns of the form needed: running sum/min/max carry ``first_ts`` as ``ts``; the
+    reduce form carries the reading's own ``ts``; the min-by form carries ``min_*``.
+    """
+    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+    return _tws(rows, ["id"], processors.RunningLevels(), processors.RunningLevels.OUTPUT)
+
+
+def sliding_count_windows(readings: DataFrame) -> DataFrame:
+    """On every second reading of a gauge, the level sum of its last three readings."""
+    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "vc")
+    return _tws(rows, ["id"], processors.SlidingCountWindow(), processors.SlidingCountWindow.OUTPUT)
+
+
 def count_windows_of_three(readings: DataFrame) -> DataFrame:
     """Each complete group of three readings per gauge as it completes."""
     rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "vc")

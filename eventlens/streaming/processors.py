@@ -213,3 +213,65 @@ class BucketedMatchOnce(StatefulProcessor):
                 self.waiting.removeKey((tx,))
         else:
             self.waiting.updateValue((tx,), tuple(waiting))
+
+
+class RunningLevels(StatefulProcessor):
+    """Per gauge, every running level aggregate at once, one output per reading in seq order:
+    first reading time, sum, minimum, maximum and the earliest reading holding the minimum."""
+
+    OUTPUT = (
+        "seq bigint, id string, ts bigint, first_ts bigint, vc_sum bigint, vc_min int, vc_max int, "
+        "min_seq bigint, min_ts bigint, min_vc int"
+    )
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState(
+            "levels", "first_ts bigint, total bigint, lo int, hi int, min_seq bigint, min_ts bigint"
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _rows(rows, ["seq"])
+        if df.empty:
+            return
+        if self.state.exists():
+            first_ts, total, lo, hi, min_seq, min_ts = self.state.get()
+        else:
+            first_ts, total, lo, hi, min_seq, min_ts = int(df["ts"].iloc[0]), 0, None, None, None, None
+        out = []
+        for seq, ts, vc in zip(df["seq"].tolist(), df["ts"].tolist(), df["vc"].tolist()):
+            total += int(vc)
+            if lo is None or vc < lo:
+                lo, min_seq, min_ts = int(vc), int(seq), int(ts)
+            hi = int(vc) if hi is None else max(hi, int(vc))
+            out.append((seq, key[0], ts, first_ts, total, lo, hi, min_seq, min_ts, lo))
+        self.state.update((first_ts, total, lo, hi, min_seq, min_ts))
+        yield pd.DataFrame(
+            out, columns=["seq", "id", "ts", "first_ts", "vc_sum", "vc_min", "vc_max", "min_seq", "min_ts", "min_vc"]
+        )
+
+
+class SlidingCountWindow(StatefulProcessor):
+    """Per gauge, at every second reading, the level sum of its last three readings."""
+
+    OUTPUT = "id string, n bigint, last_seq bigint, readings bigint, vc_sum bigint"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.count = handle.getValueState("count", "n bigint")
+        self.recent = handle.getListState("recent", "vc bigint")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        df = _rows(rows, ["seq"])
+        if df.empty:
+            return
+        n = self.count.get()[0] if self.count.exists() else 0
+        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
+        out = []
+        for seq, vc in zip(df["seq"].tolist(), df["vc"].tolist()):
+            n += 1
+            recent = (recent + [int(vc)])[-3:]
+            if n % 2 == 0:
+                out.append((key[0], n, int(seq), len(recent), sum(recent)))
+        self.count.update((n,))
+        self.recent.put([(v,) for v in recent])
+        if out:
+            yield pd.DataFrame(out, columns=["id", "n", "last_seq", "readings", "vc_sum"])

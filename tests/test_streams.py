@@ -232,3 +232,20 @@ def test_jdbc_stream_appends_every_batch(spark, small_tables):
     jobs.run(q)
     back = jdbc.read_table(spark, url, "READINGS", props)
     assert back.count() == read_table(spark, small_tables, "water_sensor").count()
+
+
+def test_running_levels_stream_matches_batch_forms(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="levels-")
+    run_in_two_sessions(spark, small_tables, "water_sensor", lambda s, o: jobs.append_rows(jobs.running_levels(s), o), out)
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
+    assert rows_of(got.select("seq", "id", F.col("first_ts").alias("ts"), "vc_min")) == rows_of(sensors.sensor_running_min(spark, small_tables))
+    assert rows_of(got.select("seq", "id", F.col("first_ts").alias("ts"), "vc_max")) == rows_of(sensors.sensor_running_max(spark, small_tables))
+    assert rows_of(got.select("seq", "id", "ts", "vc_sum")) == rows_of(sensors.sensor_running_reduce(spark, small_tables))
+    assert rows_of(got.select("seq", "id", "min_seq", "min_ts", "min_vc")) == rows_of(sensors.sensor_running_min_by(spark, small_tables))
+
+
+def test_sliding_count_stream_matches_batch(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="slide-")
+    run_in_two_sessions(spark, small_tables, "water_sensor", lambda s, o: jobs.append_rows(jobs.sliding_count_windows(s), o), out)
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").select("id", "n", "last_seq", "readings", "vc_sum")
+    assert rows_of(got) == rows_of(sensors.sensor_sliding_count_3_2(spark, small_tables))
