@@ -129,8 +129,7 @@ def sensor_rows_to_database(spark: SparkSession, tables_dir: str, url: str | Non
         props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     rows = read_table(spark, tables_dir, "water_sensor").select("id", "ts", "vc")
     jdbc.append_rows(rows, url, table, props)
-    back = jdbc.read_table(spark, url, table, props)
-    return back.select(F.col("ID").alias("id"), F.col("TS").cast("bigint").alias("ts"), F.col("VC").cast("int").alias("vc")) if "ID" in back.columns else back.select("id", "ts", "vc")
+    return jdbc.read_table(spark, url, table, props).select("id", "ts", "vc")
 
 
 SENSOR_ROWS_TO_DATABASE_SQL = "SELECT id, ts, vc FROM water_sensor"

@@ -74,40 +74,6 @@ class CountWindow(StatefulProcessor):
             yield pd.DataFrame(out, columns=["id", "window_no", "first_seq", "last_seq", "vc_sum"])
 
 
-class MatchOnce(StatefulProcessor):
-    """Per transaction id: a row matches the other side's waiting row, else waits (replacing).
-
-    Input rows carry ``side`` (0 payment, 1 receipt), ``seq``, ``ts``, ``order_id`` and
-    ``pay_channel``; inside a micro-batch they are applied in (ts, side, seq) order.
-    """
-
-    OUTPUT = "tx_id string, order_id bigint, order_seq bigint, receipt_seq bigint, pay_ts bigint, receipt_ts bigint, pay_channel string"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.waiting = handle.getValueState("waiting", "side int, seq bigint, ts bigint, order_id bigint, pay_channel string")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, ["ts", "side", "seq"])
-        if df.empty:
-            return
-        waiting = self.waiting.get() if self.waiting.exists() else None
-        out = []
-        for r in df.itertuples(index=False):
-            row = (int(r.side), int(r.seq), int(r.ts), None if pd.isna(r.order_id) else int(r.order_id), None if pd.isna(r.pay_channel) else r.pay_channel)
-            if waiting is not None and waiting[0] != row[0]:
-                pay, rec = (waiting, row) if waiting[0] == 0 else (row, waiting)
-                out.append((key[0], pay[3], pay[1], rec[1], pay[2], rec[2], rec[4]))
-                waiting = None
-            else:
-                waiting = row
-        if waiting is None:
-            self.waiting.clear()
-        else:
-            self.waiting.update(waiting)
-        if out:
-            yield pd.DataFrame(out, columns=["tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts", "pay_channel"])
-
-
 class RisingAlarm(StatefulProcessor):
     """Per gauge: arm a deadline at the first rising reading, cancel on a non-rising one at or
     before it, fire an event-time timer otherwise (at most once per run).
@@ -171,11 +137,18 @@ class RisingAlarm(StatefulProcessor):
 
 
 class BucketedMatchOnce(StatefulProcessor):
-    """``MatchOnce`` for many keys: rows are grouped by a fixed hash bucket of the transaction id
-    and each id's waiting row lives in map state under the bucket. Per-group overhead is paid once
-    per bucket and micro-batch instead of once per id; state entries stay per id."""
+    """Match once per transaction id: a row matches the other side's waiting row, else waits
+    (replacing an earlier waiting row of its side); rows are applied in (ts, side, seq) order.
+
+    Rows are grouped by a fixed hash bucket of the id and each id's waiting row is its own
+    map-state entry, so the per-group overhead is paid once per bucket and micro-batch instead
+    of once per id.
+    """
 
-    OUTPUT = MatchOnce.OUTPUT
+    OUTPUT = (
+        "tx_id string, order_id bigint, order_seq bigint, receipt_seq bigint, pay_ts bigint, receipt_ts bigint, "
+        "pay_channel string"
+    )
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.waiting = handle.getMapState(
