@@ -1,4 +1,4 @@
-"""Every analysis that has a reference SQL statement returns exactly its rows (as a multiset),
+"""Every analysis that has an equivalent DuckDB SQL statement returns exactly its rows (as a multiset),
 on the smallest tables and on the tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -72,7 +72,7 @@ CASES = {
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, tables, name):
+def test_matches_equivalent_sql(spark, request, tables, name):
     tables_dir = request.getfixturevalue(tables)
     fn, sql = CASES[name]
     con = duck(tables_dir)
