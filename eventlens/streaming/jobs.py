@@ -246,63 +246,69 @@ def topic_stream(landing: DataFrame, topic: str) -> DataFrame:
 
 
 def ingest_landing(landing: DataFrame, out: str, available_now: bool = True, dedupe_delay: str | None = None) -> StreamingQuery:
-    """Parse every topic of the landing zone into typed tables with a quarantine.
+    """Parse every topic of the landing zone into one typed table per topic and a quarantine.
 
     A position (topic, partition, offset) is kept once across the whole run: the streaming
     de-duplication state remembers seen positions (bounded by ``dedupe_delay`` of ingest time
-    when given). Each micro-batch writes its records under its batch id, so a replayed batch
-    overwrites itself instead of adding rows twice. Output: ``<out>/records/topic=T/status=S``.
+    when given). Each micro-batch writes under its batch id, so a replayed batch overwrites its
+    own files instead of adding rows twice.
+
+    Output: ``<out>/typed/<topic>/batch_id=N`` with the topic's typed columns and
+    ``<out>/quarantine/batch_id=N`` with topic, position and record text of bad records.
     """
     if dedupe_delay:
         fresh = landing.withWatermark("ingest_time", dedupe_delay).dropDuplicatesWithinWatermark(messages.POSITION)
     else:
         fresh = landing.dropDuplicates(messages.POSITION)
-    target = f"{out.rstrip('/')}/records"
+    root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = messages.flatten_records(batch, keep=["topic", "partition", "offset"]).persist()
-        parts = []
+        bad_parts, cached = [], [records]
         for topic, fields in messages.TOPIC_FIELDS.items():
-            parsed = messages.parse_records(records.where(F.col("topic") == topic), topic)
-            cols = [F.col(f.name).cast("string").alias(f.name) for f in fields]
-            parts.append(
-                parsed.select(
-                    "topic", "partition", "offset", "record_no", "record", "status",
-                    F.to_json(F.struct(*cols)).alias("fields"),
-                )
+            parsed = messages.parse_records(records.where(F.col("topic") == topic), topic).persist()
+            cached.append(parsed)
+            typed = parsed.where(F.col("status") == "ok").select(
+                "partition", "offset", "record_no", "record", *[f.name for f in fields]
             )
-        out_df = parts[0]
-        for p in parts[1:]:
-            out_df = out_df.unionByName(p)
-        out_df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("topic", "status").parquet(
-            f"{target}/batch_id={batch_id}"
-        )
-        records.unpersist()
+            typed.write.mode("overwrite").parquet(f"{root}/typed/{topic}/batch_id={batch_id}")
+            bad_parts.append(parsed.where(F.col("status") == "bad").select("topic", "partition", "offset", "record_no", "record"))
+        bad = bad_parts[0]
+        for part in bad_parts[1:]:
+            bad = bad.unionByName(part)
+        bad.write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        for df in cached:
+            df.unpersist()
 
     writer = fresh.writeStream.foreachBatch(write)
-    return _start(writer, f"{out.rstrip('/')}/{CHECKPOINT}/ingest", available_now)
+    return _start(writer, f"{root}/{CHECKPOINT}/ingest", available_now)
+
+
+def typed_records(spark: SparkSession, out: str, topic: str) -> DataFrame:
+    """The typed table of one topic written by ``ingest_landing``."""
+    return spark.read.parquet(f"{out.rstrip('/')}/typed/{topic}").drop("batch_id")
+
+
+def quarantined_records(spark: SparkSession, out: str) -> DataFrame:
+    """Bad records of every topic written by ``ingest_landing``."""
+    return spark.read.parquet(f"{out.rstrip('/')}/quarantine").drop("batch_id")
 
 
 def ingest_summary(spark: SparkSession, out: str) -> DataFrame:
     """Per topic: distinct messages, records, valid and invalid records written by the ingest."""
-    recs = spark.read.parquet(f"{out.rstrip('/')}/records")
-    return recs.groupBy("topic").agg(
+    parts = [
+        typed_records(spark, out, topic).select(F.lit(topic).alias("topic"), "partition", "offset", F.lit(1).alias("_ok"))
+        for topic in messages.TOPIC_FIELDS
+    ]
+    parts.append(quarantined_records(spark, out).select("topic", "partition", "offset", F.lit(0).alias("_ok")))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.groupBy("topic").agg(
         F.count_distinct("partition", "offset").alias("messages"),
         F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("status") == "ok", 1)).alias("ok"),
-        F.count(F.when(F.col("status") == "bad", 1)).alias("bad"),
-    )
-
-
-def typed_records(spark: SparkSession, out: str, topic: str, status: str = "ok") -> DataFrame:
-    """The typed table (``ok``) or the quarantine (``bad``) of one topic written by the ingest."""
-    recs = spark.read.parquet(f"{out.rstrip('/')}/records").where((F.col("topic") == topic) & (F.col("status") == status))
-    fields = messages.TOPIC_FIELDS[topic]
-    schema = ", ".join(f"{f.name} string" for f in fields)
-    parsed = recs.withColumn("_f", F.from_json("fields", schema))
-    types = {"string": "string", "long": "bigint", "int": "int"}
-    return parsed.select(
-        "partition", "offset", "record_no", "record", "status", *[F.col(f"_f.{f.name}").cast(types[f.kind]).alias(f.name) for f in fields]
+        F.sum("_ok").cast("bigint").alias("ok"),
+        (F.count(F.lit(1)) - F.sum("_ok")).cast("bigint").alias("bad"),
     )
 
 

@@ -99,6 +99,7 @@ def test_landing_ingest_counts_each_message_once(spark, small_tables):
     for r in summary.values():
         assert r.ok + r.bad == r.records
     sensor_ok = jobs.typed_records(spark, out, "sensor").select("partition", "offset", "record_no", "id", "ts", "vc")
+    assert jobs.quarantined_records(spark, out).where("topic = 'sensor'").count() == summary["sensor"].bad
     from eventlens.sources import messages
 
     parsed = messages.parse_topic(read_table(spark, small_tables, "landing_messages"), "sensor").where("status = 'ok'")
