@@ -125,3 +125,49 @@ UNION ALL SELECT 'app_marketing', seq, CAST(user_id AS VARCHAR), behavior, CAST(
 UNION ALL SELECT 'ad_click_log', seq, CAST(user_id AS VARCHAR), CAST(ad_id AS VARCHAR), ts FROM ad_click_log
 UNION ALL SELECT 'order_log', seq, CAST(order_id AS VARCHAR), event_type, ts FROM order_log
 """
+
+
+def _parse_sql(topic: str) -> str:
+    """Equivalent DuckDB statement for one topic's parse job."""
+    fields = messages.TOPIC_FIELDS[topic]
+    types = {"long": "BIGINT", "int": "INTEGER"}
+    checks = [
+        f"coalesce(regexp_matches(trim(f[{i + 1}]), '^[+-]?[0-9]+$') AND TRY_CAST(trim(f[{i + 1}]) AS {types[fl.kind]}) IS NOT NULL, false)"
+        for i, fl in enumerate(fields)
+        if fl.kind != "string"
+    ]
+    valid = " AND ".join([f"len(f) >= {len(fields)}", *checks])
+    typed = []
+    for i, fl in enumerate(fields):
+        value = f"f[{i + 1}]" if fl.kind == "string" else f"CAST(trim(f[{i + 1}]) AS {types[fl.kind]})"
+        typed.append(f"CASE WHEN valid THEN {value} END AS {fl.name}")
+    return f"""
+WITH m AS (SELECT DISTINCT partition, "offset", value FROM landing_messages WHERE topic = '{topic}'),
+r AS (SELECT partition, "offset", CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS record_no, unnest(parts) AS record
+      FROM (SELECT partition, "offset", string_split(value, chr(10)) AS parts FROM m)),
+s AS (SELECT *, CASE WHEN regexp_matches(record, '^,+$') THEN []::VARCHAR[]
+                     ELSE string_split(regexp_replace(record, ',+$', ''), ',') END AS f FROM r),
+v AS (SELECT *, {valid} AS valid FROM s)
+SELECT partition, "offset", record_no, record, CASE WHEN valid THEN 'ok' ELSE 'bad' END AS status, {", ".join(typed)}
+FROM v
+"""
+
+
+PARSE_SENSOR_MESSAGES_SQL = _parse_sql("sensor")
+PARSE_BEHAVIOR_MESSAGES_SQL = _parse_sql("user_behavior")
+PARSE_AD_CLICK_MESSAGES_SQL = _parse_sql("ad_click")
+PARSE_ORDER_MESSAGES_SQL = _parse_sql("order")
+PARSE_RECEIPT_MESSAGES_SQL = _parse_sql("receipt")
+
+UNION_SENSOR_SOURCES_SQL = f"""
+SELECT 'table' AS source, id, ts, vc FROM water_sensor
+UNION ALL
+SELECT 'topic', id, ts, vc FROM ({PARSE_SENSOR_MESSAGES_SQL}) WHERE status = 'ok'
+"""
+
+LANDING_STREAM_INGEST_SQL = " UNION ALL ".join(
+    f"""SELECT '{topic}' AS topic, count(DISTINCT ("partition", "offset")) AS messages, count(*) AS records,
+       count(*) FILTER (WHERE status = 'ok') AS ok, count(*) FILTER (WHERE status = 'bad') AS bad
+FROM ({_parse_sql(topic)}) HAVING count(*) > 0"""
+    for topic in messages.TOPIC_FIELDS
+)

@@ -67,6 +67,12 @@ CASES = {
     "page_view_lines_count": (messages.page_view_lines_count, messages.PAGE_VIEW_LINES_COUNT_SQL),
     "topic_lines_source": (messages.topic_lines_source, messages.TOPIC_LINES_SOURCE_SQL),
     "merge_event_feeds": (messages.merge_event_feeds, messages.MERGE_EVENT_FEEDS_SQL),
+    "parse_sensor_messages": (messages.parse_sensor_messages, messages.PARSE_SENSOR_MESSAGES_SQL),
+    "parse_behavior_messages": (messages.parse_behavior_messages, messages.PARSE_BEHAVIOR_MESSAGES_SQL),
+    "parse_ad_click_messages": (messages.parse_ad_click_messages, messages.PARSE_AD_CLICK_MESSAGES_SQL),
+    "parse_order_messages": (messages.parse_order_messages, messages.PARSE_ORDER_MESSAGES_SQL),
+    "parse_receipt_messages": (messages.parse_receipt_messages, messages.PARSE_RECEIPT_MESSAGES_SQL),
+    "union_sensor_sources": (messages.union_sensor_sources, messages.UNION_SENSOR_SOURCES_SQL),
 }
 
 
