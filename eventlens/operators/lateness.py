@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.timefns import tumbling_start
-from eventlens.operators.ordered import cut_range, default_bucket_count, ordered_scan
+from eventlens.operators.ordered import Cut, ordered_scan
 from eventlens.session import materialize
 
 
@@ -29,11 +29,11 @@ def watermark_audit(
     lateness_ms: int = 0,
     ts: str = "ts",
     seq: str = "seq",
-    bucket: tuple[int, int] | None = None,
+    bucket: Cut | None = None,
 ) -> DataFrame:
     """Add ``window_start`` (s), ``watermark_ms``, ``max_seen_ms`` (inclusive) and ``class``.
 
-    ``bucket`` is the (lo, width) cut of ``seq`` when the caller already has it.
+    ``bucket`` is the cut of ``seq`` when the caller already has it.
     """
     t = F.col(ts) * F.lit(1000)
     scanned = ordered_scan(
@@ -62,7 +62,7 @@ def allowed_lateness_emissions(
     window_s: int,
     value: str = "vc",
     seq: str = "seq",
-    bucket: tuple[int, int] | None = None,
+    bucket: Cut | None = None,
 ) -> DataFrame:
     """Window results with re-emission for late rows.
 
@@ -99,25 +99,19 @@ def allowed_lateness_emissions(
     return out.withColumn("window_end", F.col("window_start") + F.lit(window_s))
 
 
-def first_at_or_above(
-    targets: DataFrame, target: str, values: DataFrame, value: str, out: str, bounds: tuple[int, int] | None = None
-) -> DataFrame:
+def first_at_or_above(targets: DataFrame, target: str, values: DataFrame, value: str, out: str) -> DataFrame:
     """For each target row, the least ``value`` that is at least ``target`` (null if none).
 
     Both sides are merged into one descending sequence and a running minimum over the values
     seen so far answers every target -- a bucketed global scan, so neither side needs to fit
-    in one task or be broadcast. ``bounds`` (least and greatest possible value) saves a pass over
-    both inputs when the caller knows them.
+    in one task or be broadcast.
     """
     t = targets.select("*", F.col(target).alias("_v"), F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("_val"))
     v = values.select(F.col(value).alias("_v"), F.lit(0).alias("_kind"), F.col(value).cast("bigint").alias("_val"))
     for c in targets.columns:
         v = v.withColumn(c, F.lit(None).cast(targets.schema[c].dataType))
     merged = t.unionByName(v).withColumn("_neg", -F.col("_v"))
-    bucket = None
-    if bounds is not None:
-        bucket = cut_range(-bounds[1], -bounds[0], default_bucket_count(merged.sparkSession))
-    scanned = ordered_scan(merged, [], ["_neg", "_kind"], running={out: ("min", F.col("_val"))}, bucket=bucket)
+    scanned = ordered_scan(merged, [], ["_neg", "_kind"], running={out: ("min", F.col("_val"))})
     return scanned.where(F.col("_kind") == 1).select(*targets.columns, out)
 
 
@@ -127,11 +121,7 @@ def window_fire_report(df: DataFrame, delay_ms: int, window_s: int, keys: list[s
     The watermark after the k-th row is the running maximum event time minus the delay; it only
     rises, so the first one at or past the window's last millisecond is the least such value.
     """
-    row = df.agg(F.min("seq"), F.max("seq"), F.min(ts), F.max(ts)).first()
-    seq_cut = cut_range(row[0] or 0, row[1] or 0, default_bucket_count(df.sparkSession))
-    audited = materialize(watermark_audit(df, delay_ms, window_s, ts=ts, bucket=seq_cut))
-    # every target and watermark step lies within these bounds (ms)
-    bounds = (int(row[2] or 0) * 1000 - delay_ms, (int(row[3] or 0) + window_s) * 1000)
+    audited = materialize(watermark_audit(df, delay_ms, window_s, ts=ts))
     wins = (
         audited.where(F.col("class") == "on_time")
         .groupBy(*keys, "window_start")
@@ -143,5 +133,5 @@ def window_fire_report(df: DataFrame, delay_ms: int, window_s: int, keys: list[s
     steps = audited.where(
         F.col("watermark_ms").isNull() | (F.col("max_seen_ms") - F.lit(delay_ms) > F.col("watermark_ms"))
     ).select((F.col("max_seen_ms") - F.lit(delay_ms)).alias("_step"))
-    fired = first_at_or_above(wins, "_target", steps, "_step", "fire_watermark_ms", bounds=bounds)
+    fired = first_at_or_above(wins, "_target", steps, "_step", "fire_watermark_ms")
     return fired.select(*keys, "window_start", "window_end", "readings", "fire_watermark_ms")

@@ -5,7 +5,9 @@ naturally a window function partitioned by the key. With a hot key -- one gauge
 large share of all rows -- that puts the whole key into one task. ``ordered_scan`` instead cuts
 every key into ranges of an ordering column (buckets), so a hot key is spread over many tasks:
 
-1. each row gets ``bucket = floor((order_col - lo) / width)``;
+1. each row gets the bucket of its ordering value: ranges cut at approximate quantiles of that
+   column (so outlying values and dense stretches do not crowd rows into one bucket), or
+   equal-width ranges when the caller passes explicit bounds;
 2. a partial aggregate per (key, bucket) summarises each bucket (map-side combined, so hot keys
    collapse before the shuffle);
 3. a window over that summary table gives, per bucket, the aggregate of all *earlier* buckets of
@@ -28,6 +30,7 @@ should identify a row when ties matter.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,22 +48,46 @@ def default_bucket_count(spark: SparkSession) -> int:
     return max(16, 4 * parts)
 
 
-def cut_range(lo: int, hi: int, n_buckets: int) -> tuple[int, int]:
-    """``(lo, width)`` cutting ``[lo, hi]`` into at most ``n_buckets`` equal ranges."""
-    return int(lo), max(1, -(-(int(hi) - int(lo) + 1) // n_buckets))
+@dataclass(frozen=True)
+class Cut:
+    """How an ordering column is cut into buckets: sorted split points (a value goes to the
+    bucket of the last split at or below it) or, when ``splits`` is empty, equal ranges of
+    ``width`` starting at ``lo``."""
 
+    splits: tuple[float, ...] = ()
+    lo: int = 0
+    width: int = 1
 
-def bucketing(df: DataFrame, column: str, n_buckets: int | None = None) -> tuple[int, int]:
-    """``(lo, width)`` cutting the range of ``column`` into about ``n_buckets`` equal ranges.
+    def apply(self, df: DataFrame, column: str, out: str) -> DataFrame:
+        if not self.splits:
+            return df.withColumn(out, F.floor((F.col(column) - F.lit(self.lo)) / F.lit(self.width)).cast("bigint"))
+        from pyspark.ml.feature import Bucketizer
 
-    One small aggregate job (min and max of one column); the result is two numbers.
+        bucketizer = Bucketizer(
+            splits=[float("-inf"), *self.splits, float("inf")], inputCol="_cut_in", outputCol="_cut_out"
+        )
+        staged = bucketizer.transform(df.withColumn("_cut_in", F.col(column).cast("double")))
+        return staged.withColumn(out, F.col("_cut_out").cast("bigint")).drop("_cut_in", "_cut_out")
+
+
+def cut_range(lo: int, hi: int, n_buckets: int) -> Cut:
+    """Equal ranges cutting ``[lo, hi]`` into at most ``n_buckets`` buckets."""
+    return Cut(lo=int(lo), width=max(1, -(-(int(hi) - int(lo) + 1) // n_buckets)))
+
+
+def bucketing(df: DataFrame, column: str, n_buckets: int | None = None) -> Cut:
+    """Cut ``column`` at approximate quantiles into about ``n_buckets`` buckets of similar size.
+
+    One small job (a quantile sketch of one column); the result is at most ``n_buckets - 1``
+    numbers. Equal values always share a bucket.
     """
     n = n_buckets or default_bucket_count(df.sparkSession)
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo, hi = row["lo"], row["hi"]
-    if lo is None:
-        return 0, 1
-    return cut_range(lo, hi, n)
+    if n <= 1:
+        return Cut()
+    probabilities = [i / n for i in range(1, n)]
+    points = df.approxQuantile(column, probabilities, 1.0 / (4 * n))
+    splits = tuple(sorted({float(p) for p in points if p is not None}))
+    return Cut(splits=splits) if splits else Cut()
 
 
 def _order_struct(order: Sequence[str]) -> Column:
@@ -77,7 +104,7 @@ def ordered_scan(
     following: Mapping[str, Column] | None = None,
     exclusive: bool = False,
     bucket_on: str | None = None,
-    bucket: tuple[int, int] | None = None,
+    bucket: Cut | tuple[int, int] | None = None,
     n_buckets: int | None = None,
 ) -> DataFrame:
     """Add running aggregates and neighbour values per key, in ``order``.
@@ -85,8 +112,9 @@ def ordered_scan(
     ``running`` maps an output name to ``(kind, expression)``; the value covers this row and all
     earlier rows of its key (only earlier rows when ``exclusive``). ``previous``/``following``
     map an output name to an expression evaluated on the row before/after (null at the edges).
-    ``bucket_on`` is the integral column the ranges are cut on; it defaults to the first order
-    column and must not decrease along ``order``.
+    ``bucket_on`` is the numeric column the buckets are cut on; it defaults to the first order
+    column and must not decrease along ``order``. ``bucket`` reuses a cut computed earlier
+    (a ``Cut`` or ``(lo, width)``); by default the column is cut at approximate quantiles.
     """
     running = dict(running or {})
     previous = dict(previous or {})
@@ -97,10 +125,15 @@ def ordered_scan(
         if kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {kind!r}")
     bucket_on = bucket_on or order[0]
-    lo, width = bucket if bucket is not None else bucketing(df, bucket_on, n_buckets)
+    if bucket is None:
+        cut = bucketing(df, bucket_on, n_buckets)
+    elif isinstance(bucket, Cut):
+        cut = bucket
+    else:
+        cut = Cut(lo=int(bucket[0]), width=int(bucket[1]))
 
     out_cols = df.columns
-    base = df.withColumn(BUCKET, F.floor((F.col(bucket_on) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    base = cut.apply(df, bucket_on, BUCKET)
     if len(order) == 1:
         return _scan_single_order(base, out_cols, keys, order[0], running, previous, following, exclusive)
     ostruct = _order_struct(order)

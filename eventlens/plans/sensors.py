@@ -452,7 +452,8 @@ def maintain_latest_state(spark: SparkSession, increments: list[DataFrame], tabl
 def sensor_latest_state_upsert(spark: SparkSession, tables_dir: str, increments: int = 4) -> DataFrame:
     """Latest reading and reading count per gauge, maintained by merging arrival-order slices."""
     df = readings(spark, tables_dir)
-    lo, width = bucketing(df, "seq", increments)
+    bounds = df.agg(F.min("seq"), F.max("seq")).first()
+    lo, width = bounds[0] or 0, max(1, -(-((bounds[1] or 0) - (bounds[0] or 0) + 1) // increments))
     parts = [
         df.where((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width)) for i in range(increments)
     ]
