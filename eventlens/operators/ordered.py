@@ -51,14 +51,16 @@ def default_bucket_count(spark: SparkSession) -> int:
 @dataclass(frozen=True)
 class Cut:
     """How an ordering column is cut into buckets: sorted split points (a value goes to the
-    bucket of the last split at or below it) or, when ``splits`` is empty, equal ranges of
-    ``width`` starting at ``lo``."""
+    bucket of the last split at or below it), equal ranges of ``width`` starting at ``lo``, or,
+    with neither, a single bucket."""
 
     splits: tuple[float, ...] = ()
     lo: int = 0
-    width: int = 1
+    width: int | None = None
 
     def apply(self, df: DataFrame, column: str, out: str) -> DataFrame:
+        if not self.splits and self.width is None:
+            return df.withColumn(out, F.lit(0).cast("bigint"))
         if not self.splits:
             return df.withColumn(out, F.floor((F.col(column) - F.lit(self.lo)) / F.lit(self.width)).cast("bigint"))
         from pyspark.ml.feature import Bucketizer

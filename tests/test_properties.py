@@ -142,3 +142,11 @@ def test_single_order_scan_matches_model(spark, rows, n_buckets, exclusive):
                 seq_rows[i + 1][2] if i + 1 < len(seq_rows) else None,
             )
     assert got == expected
+
+
+def test_scan_on_one_bucket_and_on_empty_input(spark):
+    df = spark.createDataFrame([("k", 5, 1), ("k", 9, 2), ("j", 7, 3)], "k string, seq bigint, v int")
+    out = ordered_scan(df, ["k"], ["seq"], running={"s": ("sum", F.col("v"))}, n_buckets=1)
+    assert sorted((r.seq, r.s) for r in out.collect()) == [(5, 1), (7, 3), (9, 3)]
+    empty = df.where("seq < 0")
+    assert ordered_scan(empty, [], ["seq"], running={"s": ("sum", F.col("v"))}).count() == 0
