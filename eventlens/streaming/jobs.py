@@ -106,32 +106,37 @@ def _tws(df: DataFrame, keys: Sequence[str], processor, output: str, time_mode:
     )
 
 
-def running_level_sums(readings: DataFrame) -> DataFrame:
-    """One running level sum per reading and gauge, kept incrementally in state."""
+def _gauge_rows(readings: DataFrame, state_buckets: int) -> DataFrame:
+    """Readings with a level, grouped by a fixed hash bucket of the gauge id (keep
+    ``state_buckets`` unchanged for the life of a checkpoint)."""
     rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
-    return _tws(rows, ["id"], processors.RunningSum(), processors.RunningSum.OUTPUT)
+    return rows.withColumn("_bucket", F.pmod(F.xxhash64("id"), F.lit(state_buckets)))
+
+
+def running_level_sums(readings: DataFrame, state_buckets: int = 64) -> DataFrame:
+    """One running level sum per reading and gauge, kept incrementally in state."""
+    return _tws(_gauge_rows(readings, state_buckets), ["_bucket"], processors.RunningSum(), processors.RunningSum.OUTPUT)
 
 
-def running_levels(readings: DataFrame) -> DataFrame:
+def running_levels(readings: DataFrame, state_buckets: int = 64) -> DataFrame:
     """Running sum, minimum, maximum and arg-minimum per gauge, one row per reading.
 
     Select the columns of the form needed: running sum/min/max carry ``first_ts`` as ``ts``; the
     reduce form carries the reading's own ``ts``; the min-by form carries ``min_*``.
     """
-    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
-    return _tws(rows, ["id"], processors.RunningLevels(), processors.RunningLevels.OUTPUT)
+    return _tws(_gauge_rows(readings, state_buckets), ["_bucket"], processors.RunningLevels(), processors.RunningLevels.OUTPUT)
 
 
-def sliding_count_windows(readings: DataFrame) -> DataFrame:
+def sliding_count_windows(readings: DataFrame, state_buckets: int = 64) -> DataFrame:
     """On every second reading of a gauge, the level sum of its last three readings."""
-    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    return _tws(rows, ["id"], processors.SlidingCountWindow(), processors.SlidingCountWindow.OUTPUT)
+    return _tws(
+        _gauge_rows(readings, state_buckets), ["_bucket"], processors.SlidingCountWindow(), processors.SlidingCountWindow.OUTPUT
+    )
 
 
-def count_windows_of_three(readings: DataFrame) -> DataFrame:
+def count_windows_of_three(readings: DataFrame, state_buckets: int = 64) -> DataFrame:
     """Each complete group of three readings per gauge as it completes."""
-    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "vc")
-    return _tws(rows, ["id"], processors.CountWindow(), processors.CountWindow.OUTPUT)
+    return _tws(_gauge_rows(readings, state_buckets), ["_bucket"], processors.CountWindow(), processors.CountWindow.OUTPUT)
 
 
 def match_payments(orders: DataFrame, receipts: DataFrame, state_buckets: int = 64) -> DataFrame:

@@ -21,57 +21,121 @@ def _rows(batches: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).sort_values(order, kind="stable").reset_index(drop=True)
 
 
-class RunningSum(StatefulProcessor):
-    """Per key: running sum of ``vc`` with the key's first ``ts``; one output per input row."""
+def _by_key(df: pd.DataFrame, key: str, columns: list[str]):
+    """(key value, rows as tuples of ``columns``) per key of a frame sorted by key."""
+    from itertools import groupby
 
-    OUTPUT = "seq bigint, id string, ts bigint, vc_sum bigint"
+    rows = zip(df[key].tolist(), *[df[c].tolist() for c in columns])
+    for k, group in groupby(rows, key=lambda r: r[0]):
+        yield k, [r[1:] for r in group]
+
+
+class _PerGaugeState(StatefulProcessor):
+    """Base for gauge processors grouped by a fixed hash bucket of the gauge id: each gauge's
+    state is its own map-state entry, so the per-group cost is paid once per bucket and
+    micro-batch; a gauge's rows are applied in seq order."""
+
+    STATE = ""
+    COLUMNS: list[str] = []
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("running", "first_ts bigint, total bigint")
+        self.gauges = handle.getMapState("gauges", "id string", self.STATE)
+
+    def step(self, gauge: str, state, rows) -> tuple[tuple, list[tuple]]:
+        raise NotImplementedError
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, ["seq"])
+        df = _rows(rows, ["id", "seq"])
         if df.empty:
             return
-        if self.state.exists():
-            first_ts, total = self.state.get()
+        out = []
+        for gauge, gauge_rows in _by_key(df, "id", ["seq", "ts", "vc"]):
+            state = self.gauges.getValue((gauge,)) if self.gauges.containsKey((gauge,)) else None
+            new_state, emitted = self.step(gauge, state, gauge_rows)
+            self.gauges.updateValue((gauge,), new_state)
+            out.extend(emitted)
+        if out:
+            yield pd.DataFrame(out, columns=self.COLUMNS)
+
+
+class RunningLevels(_PerGaugeState):
+    """Per gauge, every running level aggregate at once, one output per reading in seq order:
+    first reading time, sum, minimum, maximum and the earliest reading holding the minimum."""
+
+    OUTPUT = (
+        "seq bigint, id string, ts bigint, first_ts bigint, vc_sum bigint, vc_min int, vc_max int, "
+        "min_seq bigint, min_ts bigint, min_vc int"
+    )
+    COLUMNS = ["seq", "id", "ts", "first_ts", "vc_sum", "vc_min", "vc_max", "min_seq", "min_ts", "min_vc"]
+    STATE = "first_ts bigint, total bigint, lo int, hi int, min_seq bigint, min_ts bigint"
+
+    def step(self, gauge, state, rows):
+        if state is None:
+            first_ts, total, lo, hi, min_seq, min_ts = int(rows[0][1]), 0, None, None, None, None
         else:
-            first_ts, total = int(df["ts"].iloc[0]), 0
-        sums = df["vc"].astype("int64").cumsum() + int(total)
-        self.state.update((int(first_ts), int(sums.iloc[-1])))
-        yield pd.DataFrame({"seq": df["seq"].astype("int64"), "id": key[0], "ts": int(first_ts), "vc_sum": sums.astype("int64")})
+            first_ts, total, lo, hi, min_seq, min_ts = state
+        out = []
+        for seq, ts, vc in rows:
+            seq, ts, vc = int(seq), int(ts), int(vc)
+            total += vc
+            if lo is None or vc < lo:
+                lo, min_seq, min_ts = vc, seq, ts
+            hi = vc if hi is None else max(hi, vc)
+            out.append((seq, gauge, ts, first_ts, total, lo, hi, min_seq, min_ts, lo))
+        return (first_ts, total, lo, hi, min_seq, min_ts), out
 
 
-class CountWindow(StatefulProcessor):
-    """Per key: complete groups of ``size`` consecutive rows; the partial group waits in state."""
+class RunningSum(RunningLevels):
+    """Per gauge: running level sum with the gauge's first reading time, one row per reading."""
 
-    OUTPUT = "id string, window_no bigint, first_seq bigint, last_seq bigint, vc_sum bigint"
-    SIZE = 3
+    OUTPUT = "seq bigint, id string, ts bigint, vc_sum bigint"
+    COLUMNS = ["seq", "id", "ts", "vc_sum"]
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n bigint")
-        self.pending = handle.getListState("pending", "seq bigint, vc bigint")
+    def step(self, gauge, state, rows):
+        new_state, out = super().step(gauge, state, rows)
+        return new_state, [(r[0], r[1], r[3], r[4]) for r in out]
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, ["seq"])
-        if df.empty:
-            return
-        n = self.count.get()[0] if self.count.exists() else 0
-        pending = list(self.pending.get()) if self.pending.exists() else []
+
+class CountWindow(_PerGaugeState):
+    """Per gauge: complete groups of three consecutive readings; the partial group (at most
+    two readings) waits in state."""
+
+    OUTPUT = "id string, window_no bigint, first_seq bigint, last_seq bigint, vc_sum bigint"
+    COLUMNS = ["id", "window_no", "first_seq", "last_seq", "vc_sum"]
+    STATE = "n bigint, seq1 bigint, vc1 bigint, seq2 bigint, vc2 bigint"
+
+    def step(self, gauge, state, rows):
+        n, s1, v1, s2, v2 = state if state is not None else (0, None, None, None, None)
+        pending = [(s, v) for s, v in ((s1, v1), (s2, v2)) if s is not None]
         out = []
-        for seq, vc in zip(df["seq"].tolist(), df["vc"].tolist()):
+        for seq, _ts, vc in rows:
             pending.append((int(seq), int(vc)))
             n += 1
-            if len(pending) == self.SIZE:
-                out.append((key[0], n // self.SIZE - 1, pending[0][0], pending[-1][0], sum(v for _, v in pending)))
+            if len(pending) == 3:
+                out.append((gauge, n // 3 - 1, pending[0][0], pending[-1][0], sum(v for _, v in pending)))
                 pending = []
-        self.count.update((n,))
-        if pending:
-            self.pending.put(pending)
-        else:
-            self.pending.clear()
-        if out:
-            yield pd.DataFrame(out, columns=["id", "window_no", "first_seq", "last_seq", "vc_sum"])
+        pending += [(None, None)] * (2 - len(pending))
+        return (n, pending[0][0], pending[0][1], pending[1][0], pending[1][1]), out
+
+
+class SlidingCountWindow(_PerGaugeState):
+    """Per gauge, at every second reading, the level sum of its last three readings."""
+
+    OUTPUT = "id string, n bigint, last_seq bigint, readings bigint, vc_sum bigint"
+    COLUMNS = ["id", "n", "last_seq", "readings", "vc_sum"]
+    STATE = "n bigint, vc1 bigint, vc2 bigint"
+
+    def step(self, gauge, state, rows):
+        n, v1, v2 = state if state is not None else (0, None, None)
+        recent = [v for v in (v1, v2) if v is not None]
+        out = []
+        for seq, _ts, vc in rows:
+            n += 1
+            recent = (recent + [int(vc)])[-3:]
+            if n % 2 == 0:
+                out.append((gauge, n, int(seq), len(recent), sum(recent)))
+        last_two = ([None, None] + recent)[-2:]
+        return (n, last_two[0], last_two[1]), out
 
 
 class RisingAlarm(StatefulProcessor):
@@ -186,65 +250,3 @@ class BucketedMatchOnce(StatefulProcessor):
                 self.waiting.removeKey((tx,))
         else:
             self.waiting.updateValue((tx,), tuple(waiting))
-
-
-class RunningLevels(StatefulProcessor):
-    """Per gauge, every running level aggregate at once, one output per reading in seq order:
-    first reading time, sum, minimum, maximum and the earliest reading holding the minimum."""
-
-    OUTPUT = (
-        "seq bigint, id string, ts bigint, first_ts bigint, vc_sum bigint, vc_min int, vc_max int, "
-        "min_seq bigint, min_ts bigint, min_vc int"
-    )
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(
-            "levels", "first_ts bigint, total bigint, lo int, hi int, min_seq bigint, min_ts bigint"
-        )
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, ["seq"])
-        if df.empty:
-            return
-        if self.state.exists():
-            first_ts, total, lo, hi, min_seq, min_ts = self.state.get()
-        else:
-            first_ts, total, lo, hi, min_seq, min_ts = int(df["ts"].iloc[0]), 0, None, None, None, None
-        out = []
-        for seq, ts, vc in zip(df["seq"].tolist(), df["ts"].tolist(), df["vc"].tolist()):
-            total += int(vc)
-            if lo is None or vc < lo:
-                lo, min_seq, min_ts = int(vc), int(seq), int(ts)
-            hi = int(vc) if hi is None else max(hi, int(vc))
-            out.append((seq, key[0], ts, first_ts, total, lo, hi, min_seq, min_ts, lo))
-        self.state.update((first_ts, total, lo, hi, min_seq, min_ts))
-        yield pd.DataFrame(
-            out, columns=["seq", "id", "ts", "first_ts", "vc_sum", "vc_min", "vc_max", "min_seq", "min_ts", "min_vc"]
-        )
-
-
-class SlidingCountWindow(StatefulProcessor):
-    """Per gauge, at every second reading, the level sum of its last three readings."""
-
-    OUTPUT = "id string, n bigint, last_seq bigint, readings bigint, vc_sum bigint"
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.count = handle.getValueState("count", "n bigint")
-        self.recent = handle.getListState("recent", "vc bigint")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        df = _rows(rows, ["seq"])
-        if df.empty:
-            return
-        n = self.count.get()[0] if self.count.exists() else 0
-        recent = [r[0] for r in self.recent.get()] if self.recent.exists() else []
-        out = []
-        for seq, vc in zip(df["seq"].tolist(), df["vc"].tolist()):
-            n += 1
-            recent = (recent + [int(vc)])[-3:]
-            if n % 2 == 0:
-                out.append((key[0], n, int(seq), len(recent), sum(recent)))
-        self.count.update((n,))
-        self.recent.put([(v,) for v in recent])
-        if out:
-            yield pd.DataFrame(out, columns=["id", "n", "last_seq", "readings", "vc_sum"])
