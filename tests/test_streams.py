@@ -250,3 +250,36 @@ def test_sliding_count_stream_matches_batch(spark, small_tables):
     run_in_two_sessions(spark, small_tables, "water_sensor", lambda s, o: jobs.append_rows(jobs.sliding_count_windows(s), o), out)
     got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").select("id", "n", "last_seq", "readings", "vc_sum")
     assert rows_of(got) == rows_of(sensors.sensor_sliding_count_3_2(spark, small_tables))
+
+
+def _land_with_closing_row(src_dir, name, closing: dict, parts: int = 3) -> str:
+    landing = tempfile.mkdtemp(prefix=f"{name}-closing-")
+    chunks = split_table(src_dir, name, parts)
+    for i, c in enumerate(chunks):
+        land(landing, name, c, i)
+    schema = chunks[0].schema
+    row = pa.table({f.name: pa.array([closing.get(f.name)], f.type) for f in schema})
+    land(landing, name, row, parts)
+    return landing
+
+
+def test_closed_windows_equal_batch_windows_once_all_are_closed(spark, small_tables):
+    # a reading far in the future closes every window; the delay exceeds any lateness in the table
+    landing = _land_with_closing_row(small_tables, "water_sensor", {"seq": 2**60, "id": "zz-closing", "ts": 2**33, "vc": 0, "arrival_ms": 2**43})
+    out = tempfile.mkdtemp(prefix="closed-")
+    rows = stream_table(spark, landing, "water_sensor", max_files_per_trigger=1)
+    jobs.run(jobs.append_rows(jobs.closed_windows(rows, delay="2 hours"), out))
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").where("id <> 'zz-closing'")
+    assert rows_of(got) == rows_of(sensors.sensor_tumbling_5s(spark, small_tables).select(got.columns))
+
+
+def test_closed_hourly_page_views_equal_batch_once_all_are_closed(spark, small_tables):
+    # a page view far in the future closes every hour; the delay exceeds any lateness in the table
+    landing = _land_with_closing_row(
+        small_tables, "user_behavior", {"seq": 2**60, "user_id": 1, "item_id": 1, "category_id": 1, "behavior": "pv", "ts": 2**33}
+    )
+    out = tempfile.mkdtemp(prefix="hourly-")
+    rows = stream_table(spark, landing, "user_behavior", max_files_per_trigger=1)
+    jobs.run(jobs.append_rows(jobs.closed_hourly_page_views(rows, delay="2 days"), out))
+    got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").where(F.col("window_start") < 2**33 - 3600)
+    assert rows_of(got) == rows_of(clicks.hourly_page_views(spark, small_tables).select(got.columns))
