@@ -73,3 +73,15 @@ def test_connect_map_maps_two_shapes_without_matching(spark):
     numbers = spark.range(1, 4)
     out = connect_map(readings, [(F.col("vc") + 1).cast("bigint").alias("v")], numbers, [(F.col("id") + 1).alias("v")])
     assert sorted(r.v for r in out.collect()) == [2, 3, 4, 11, 21]
+
+
+def test_tagged_rows_are_unchanged_and_labelled_per_task(spark, small_tables):
+    from eventlens.plans import sensors
+    from eventlens.tables import read_table
+
+    tagged = sensors.sensor_tag_with_task(spark, small_tables)
+    source = read_table(spark, small_tables, "water_sensor").select("seq", "id", "ts", "vc")
+    assert sorted(map(tuple, tagged.drop("task").collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+    per_partition = tagged.select(F.spark_partition_id().alias("p"), "task").distinct().collect()
+    assert all(r.task for r in per_partition)
+    assert len({r.p for r in per_partition}) == len(per_partition)

@@ -283,3 +283,24 @@ def test_closed_hourly_page_views_equal_batch_once_all_are_closed(spark, small_t
     jobs.run(jobs.append_rows(jobs.closed_hourly_page_views(rows, delay="2 days"), out))
     got = spark.read.parquet(f"{out}/{jobs.OUTPUT}").where(F.col("window_start") < 2**33 - 3600)
     assert rows_of(got) == rows_of(clicks.hourly_page_views(spark, small_tables).select(got.columns))
+
+
+def test_landing_ingest_with_bounded_dedupe_state(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="ingest-bounded-")
+    landing = tempfile.mkdtemp(prefix="landing-bounded-")
+    table = pq.read_table(f"{small_tables}/landing_messages.parquet").sort_by("ingest_time")
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), f"{landing}/landing_messages-000.parquet")
+    jobs.run(jobs.ingest_landing(stream_table(spark, landing, "landing_messages"), out, dedupe_delay="1 hour"))
+    # the rest, plus a redelivery of the first messages within the de-duplication delay
+    pq.write_table(table.slice(half), f"{landing}/landing_messages-001.parquet")
+    pq.write_table(table.slice(0, 40), f"{landing}/landing_messages-002.parquet")
+    jobs.run(jobs.ingest_landing(stream_table(spark, landing, "landing_messages"), out, dedupe_delay="1 hour"))
+    got = {r.topic: (r.messages, r.records) for r in jobs.ingest_summary(spark, out).collect()}
+    msgs = read_table(spark, small_tables, "landing_messages").dropDuplicates(["topic", "partition", "offset"])
+    expected = {r.topic: r.n for r in msgs.groupBy("topic").agg(F.count("*").alias("n")).collect()}
+    assert {t: m for t, (m, _) in got.items()} == expected
+    records = jobs.ingest_summary(spark, out).agg(F.sum("records")).first()[0]
+    from eventlens.sources import messages
+
+    assert records == messages.flatten_records(msgs).count()
