@@ -4,8 +4,9 @@ The table's offset column (unique, increasing with arrival) is the source offset
 split the offset range into parallel partitions; stream reads deliver the offsets between the
 last committed one and the highest one present, so a restarted query resumes from its
 checkpoint and every offset is delivered exactly once. New Parquet files appended to the table
-folder become new input. Offset bounds come from Parquet footer statistics (no data scan);
-each partition reads only the row groups overlapping its range.
+folder become new input. Offset bounds come from Parquet footer statistics (no data scan) and are
+remembered per file, so a stream reads the footers of new files only; each partition is handed
+just the files overlapping its offsets and reads only the row groups inside its range.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ FORMAT = "table_offsets"
 
 
 class OffsetRange(InputPartition):
-    def __init__(self, start: int, end: int):
-        # rows with start < offset <= end
+    def __init__(self, start: int, end: int, files: tuple[str, ...] = ()):
+        # rows with start < offset <= end, found in ``files``
         self.start = start
         self.end = end
+        self.files = files
 
 
 def _dataset(path: str):
@@ -33,40 +35,62 @@ def _dataset(path: str):
     return ds.dataset(local_path(path), format="parquet")
 
 
-def _bounds(path: str, column: str) -> tuple[int | None, int | None]:
+def _file_bounds(frag, column: str) -> tuple[int | None, int | None]:
+    meta = frag.metadata
+    idx = meta.schema.to_arrow_schema().get_field_index(column)
     lo = hi = None
-    for frag in _dataset(path).get_fragments():
-        meta = frag.metadata
-        idx = meta.schema.to_arrow_schema().get_field_index(column)
-        for rg in range(meta.num_row_groups):
-            stats = meta.row_group(rg).column(idx).statistics
-            if stats is None or not stats.has_min_max:
-                import pyarrow.compute as pc
-
-                col = frag.to_table(columns=[column]).column(0)
-                mm = pc.min_max(col).as_py()
-                fmin, fmax = mm["min"], mm["max"]
-            else:
-                fmin, fmax = stats.min, stats.max
-            if fmin is not None:
-                lo = fmin if lo is None else min(lo, fmin)
-                hi = fmax if hi is None else max(hi, fmax)
+    for rg in range(meta.num_row_groups):
+        stats = meta.row_group(rg).column(idx).statistics
+        if stats is None or not stats.has_min_max:
+            import pyarrow.compute as pc
+
+            mm = pc.min_max(frag.to_table(columns=[column]).column(0)).as_py()
+            fmin, fmax = mm["min"], mm["max"]
+        else:
+            fmin, fmax = stats.min, stats.max
+        if fmin is not None:
+            lo = fmin if lo is None else min(lo, fmin)
+            hi = fmax if hi is None else max(hi, fmax)
     return lo, hi
 
 
-def _split(start: int, end: int, parts: int) -> list[OffsetRange]:
+def _bounds(path: str, column: str, known: dict | None = None) -> dict[str, tuple[int, int]]:
+    """Offset bounds per data file; ``known`` holds bounds read earlier (files never change)."""
+    known = {} if known is None else known
+    for frag in _dataset(path).get_fragments():
+        if frag.path not in known:
+            lo, hi = _file_bounds(frag, column)
+            if lo is not None:
+                known[frag.path] = (int(lo), int(hi))
+    return known
+
+
+def _span(files: dict[str, tuple[int, int]]) -> tuple[int | None, int | None]:
+    if not files:
+        return None, None
+    return min(lo for lo, _ in files.values()), max(hi for _, hi in files.values())
+
+
+def _split(start: int, end: int, parts: int, files: dict[str, tuple[int, int]]) -> list[OffsetRange]:
     if end <= start:
         return []
     step = max(1, -(-(end - start) // parts))
-    return [OffsetRange(s, min(end, s + step)) for s in range(start, end, step)]
+    out = []
+    for s in range(start, end, step):
+        e = min(end, s + step)
+        overlapping = tuple(sorted(f for f, (lo, hi) in files.items() if lo <= e and hi > s))
+        if overlapping:
+            out.append(OffsetRange(s, e, overlapping))
+    return out
 
 
-def _read(path: str, column: str, names: list[str], part: OffsetRange) -> Iterator:
+def _read(column: str, names: list[str], part: OffsetRange) -> Iterator:
     import pyarrow.dataset as ds
 
     source_cols = [column if n == "offset" else n for n in names]
     flt = (ds.field(column) > part.start) & (ds.field(column) <= part.end)
-    for batch in _dataset(path).to_batches(columns=source_cols, filter=flt):
+    dataset = ds.dataset(list(part.files), format="parquet")
+    for batch in dataset.to_batches(columns=source_cols, filter=flt):
         if batch.num_rows:
             yield batch.rename_columns(names)
 
@@ -105,32 +129,37 @@ class _BatchReader(DataSourceReader):
         self.path, self.column, self.parts, self.names = path, column, parts, names
 
     def partitions(self):
-        lo, hi = _bounds(self.path, self.column)
+        files = _bounds(self.path, self.column)
+        lo, hi = _span(files)
         if lo is None:
             return [OffsetRange(0, 0)]
-        return _split(lo - 1, hi, self.parts)
+        return _split(lo - 1, hi, self.parts, files) or [OffsetRange(0, 0)]
 
     def read(self, partition):
-        return _read(self.path, self.column, self.names, partition)
+        if not partition.files:
+            return iter([])
+        return _read(self.column, self.names, partition)
 
 
 class _StreamReader(DataSourceStreamReader):
     def __init__(self, path: str, column: str, parts: int, names: list[str]):
         self.path, self.column, self.parts, self.names = path, column, parts, names
+        self.files: dict[str, tuple[int, int]] = {}
 
     def initialOffset(self) -> dict:
-        lo, _ = _bounds(self.path, self.column)
+        lo, _ = _span(_bounds(self.path, self.column, self.files))
         return {"offset": -1 if lo is None else int(lo) - 1}
 
     def latestOffset(self) -> dict:
-        _, hi = _bounds(self.path, self.column)
+        _, hi = _span(_bounds(self.path, self.column, self.files))
         return {"offset": -1 if hi is None else int(hi)}
 
     def partitions(self, start: dict, end: dict):
-        return _split(int(start["offset"]), int(end["offset"]), self.parts)
+        files = _bounds(self.path, self.column, self.files)
+        return _split(int(start["offset"]), int(end["offset"]), self.parts, files)
 
     def read(self, partition):
-        return _read(self.path, self.column, self.names, partition)
+        return _read(self.column, self.names, partition)
 
     def commit(self, end: dict) -> None:
         # offsets are positions in an append-only table; nothing to release
