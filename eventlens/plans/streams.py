@@ -125,3 +125,10 @@ def marketing_offset_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = offset_source.stream_offsets(spark, table_path(tables_dir, "app_marketing"), "seq")
     jobs.run(jobs.append_rows(events, out))
     return _appended(spark, out, ["offset", "user_id", "behavior", "channel", "ts_ms"])
+
+
+def sensor_latest_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reading and reading count per gauge, upserted into a keyed table per micro-batch."""
+    out = run_folder(spark, "sensor_latest_state_stream")
+    jobs.run(jobs.latest_state_upserts(stream_table(spark, tables_dir, "water_sensor"), out))
+    return jobs.current_latest_state(spark, out).select("id", "seq", "ts", "vc", "readings")

@@ -247,6 +247,48 @@ def topic_stream(landing: DataFrame, topic: str) -> DataFrame:
     return msgs.select("partition", "offset", "msg_key", "value", "ingest_time")
 
 
+def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the versions stored under ``root`` (folders named ``v=<batch id>``)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v="))
+
+
+def latest_state_upserts(readings: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
+    """Keep a table of the latest reading (greatest seq) and reading count of every gauge.
+
+    Each micro-batch is merged into the newest version written by an earlier batch and stored
+    as the version of its own batch id (one row per gauge). A replayed batch merges into the
+    same earlier version and overwrites its own, so nothing is counted twice.
+    """
+    from eventlens.plans.sensors import merge_latest
+
+    root = f"{out.rstrip('/')}/state"
+    rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [v for v in _versions(spark, root) if v < batch_id]
+        state = spark.read.parquet(f"{root}/v={earlier[-1]}") if earlier else None
+        merge_latest(state, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+
+    writer = rows.writeStream.foreachBatch(merge)
+    return _start(writer, f"{out.rstrip('/')}/{CHECKPOINT}/upserts", available_now)
+
+
+def current_latest_state(spark: SparkSession, out: str) -> DataFrame:
+    """The newest version of the table kept by ``latest_state_upserts``."""
+    root = f"{out.rstrip('/')}/state"
+    versions = _versions(spark, root)
+    if not versions:
+        raise ValueError(f"no state under {root}")
+    return spark.read.parquet(f"{root}/v={versions[-1]}")
+
+
 # --- landing-zone ingest -------------------------------------------------------------------
 
 

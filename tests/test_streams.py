@@ -304,3 +304,11 @@ def test_landing_ingest_with_bounded_dedupe_state(spark, small_tables):
     from eventlens.sources import messages
 
     assert records == messages.flatten_records(msgs).count()
+
+
+def test_latest_state_upserts_survive_restart(spark, small_tables):
+    out = tempfile.mkdtemp(prefix="upsert-")
+    run_in_two_sessions(spark, small_tables, "water_sensor", lambda s, o: jobs.latest_state_upserts(s, o), out)
+    got = jobs.current_latest_state(spark, out)
+    assert got.groupBy("id").count().where("count > 1").count() == 0
+    assert rows_of(got) == rows_of(sensors.sensor_latest_state_upsert(spark, small_tables).select(got.columns))
