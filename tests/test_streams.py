@@ -312,3 +312,29 @@ def test_latest_state_upserts_survive_restart(spark, small_tables):
     got = jobs.current_latest_state(spark, out)
     assert got.groupBy("id").count().where("count > 1").count() == 0
     assert rows_of(got) == rows_of(sensors.sensor_latest_state_upsert(spark, small_tables).select(got.columns))
+
+
+def test_text_files_batch_and_stream_word_counts(spark):
+    from collections import Counter
+
+    from eventlens.plans import streams
+
+    # made-up lines with the awkward cases: blanks, spaces only, tabs, case and two accent forms
+    lines = ["a  b ", "", "   ", " a", "x\ty A", "caf\u00e9 cafe\u0301", "a a a"]
+    folder = tempfile.mkdtemp(prefix="text-")
+    for i in range(0, len(lines), 3):
+        with open(f"{folder}/part-{i:03d}.txt", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines[i : i + 3]) + "\n")
+
+    def split_like_jvm(line):
+        if line and set(line) == {" "}:
+            return []
+        return line.rstrip(" ").split(" ")
+
+    expected = Counter(w for line in lines for w in split_like_jvm(line))
+    batch = {r.word: r["count"] for r in text.count_words_in_files(spark, folder).collect()}
+    assert batch == dict(expected)
+    out = tempfile.mkdtemp(prefix="text-out-")
+    jobs.run(streams.word_count_from_text_folder(spark, folder, out))
+    stream = {r.word: r["count"] for r in jobs.current_result(spark, out, ["word"], ["word", "count"]).collect()}
+    assert stream == dict(expected)
