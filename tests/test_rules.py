@@ -124,3 +124,27 @@ def test_tumbling_windows_on_sample(spark):
         ("s1", 20, 2, 30), ("s1", 25, 2, 110), ("s1", 30, 1, 90),
         ("s2", 20, 1, 30), ("s2", 25, 2, 110), ("s3", 25, 1, 80), ("s3", 30, 1, 100),
     ]
+
+
+def test_latest_state_is_the_same_for_any_increments(spark):
+    import random
+    import tempfile
+
+    from eventlens.plans.sensors import maintain_latest_state
+
+    rng = random.Random(5)
+    rows = [(i * 2 + 1, rng.choice(["a", "a", "b", "c "]), 100 + rng.randint(0, 9), rng.randint(0, 99)) for i in range(60)]
+    df = spark.createDataFrame(rows, SENSOR)
+    results = []
+    for parts in (1, 3, 5):
+        cuts = sorted(rng.sample(range(1, 120), parts - 1))
+        bounds = [0, *cuts, 10_000]
+        increments = [df.where((F.col("seq") >= lo) & (F.col("seq") < hi)) for lo, hi in zip(bounds, bounds[1:])]
+        table = maintain_latest_state(spark, increments, tempfile.mkdtemp(prefix="latest-"))
+        results.append(sorted(map(tuple, table.collect())))
+    assert results[0] == results[1] == results[2]
+    expected = {}
+    for seq, gauge, ts, vc in rows:
+        n = expected.get(gauge, (0, 0, 0, 0))[3] + 1
+        expected[gauge] = (seq, ts, vc, n)
+    assert results[0] == sorted((g, *v) for g, v in expected.items())
