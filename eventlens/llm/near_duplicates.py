@@ -235,3 +235,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: five-word shingles, similarity 0.85."""
     return near_duplicate_groups(documents(spark, tables_dir), 0.85)
+
+
+def keep_first_of_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-duplicates, with all its columns.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
+    groups = near_duplicate_groups(docs, similarity)
+    gone = groups.where("doc_id is not null and not kept").select("doc_id").distinct()
+    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
