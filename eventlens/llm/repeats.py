@@ -328,11 +328,14 @@ def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(docs: DataFrame, length: int) -> DataFrame:
-    digest = F.md5(F.coalesce("text", F.lit("")))
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
-    rows = docs.withColumns({"digest": digest, "doc": order}).withColumn("key", F.abs(F.xxhash64("doc", "digest") % (1 << 62)))
+    """The columns of ``docs``, renamed to their positions so that none clashes, and last the spans."""
+    columns = [f"c{i}" for i in range(len(docs.columns))]
+    text, doc_id = (F.col(columns[docs.columns.index(name)]) for name in ("text", "doc_id"))
+    order = F.coalesce(doc_id.cast("long"), F.lit((1 << 63) - 1)).alias("doc")
+    rows = docs.toDF(*columns).select("*", text.alias("text"), order, F.md5(F.coalesce(text, F.lit(""))).alias("digest"))
+    rows = rows.withColumn("key", F.abs(F.xxhash64("doc", "digest") % (1 << 62)))
     spans = repeated_spans(Workspace(docs.sparkSession, "repeats"), rows.select("doc", "key", "digest", "text"), length)
-    return rows.select(*docs.columns, "key").join(spans.hint("shuffle_hash"), "key", "left").select(*docs.columns, "spans")
+    return rows.select(*columns, "key").join(spans.hint("shuffle_hash"), "key", "left").select(*columns, "spans")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -341,7 +344,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Other columns stay; ``n_chars`` is set to the new length if there is one. A letter goes only if all its
     bytes do. Documents of which nothing is left keep their row with an empty text.
     """
-    place, count = docs.columns.index("text"), len(docs.columns)
+    names = docs.columns
+    place, count = names.index("text"), len(names)
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -359,7 +363,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 texts.append(text)
             columns = batch.columns[:count]
             columns[place] = pa.array(texts, columns[place].type)
-            yield pa.RecordBatch.from_arrays(columns, names=docs.columns)
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     kept = _with_spans(docs, length).mapInArrow(removed, docs.schema)
     if "n_chars" in docs.columns:
