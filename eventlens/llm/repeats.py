@@ -113,7 +113,7 @@ def _contexts(length: int):
 
     A context holds ``strings`` strings that start one after the other from ``start``; their anchor is ``at``
     bytes on. Of equal contexts in the group only the first goes on: the others repeat for certain, and are
-    returned without an anchor.
+    returned without an anchor, those that touch as one.
     """
 
     def contexts(texts: pa.Table, repeated: pa.Table) -> pa.Table:
@@ -131,18 +131,26 @@ def _contexts(length: int):
             place = np.minimum(np.searchsorted(known, value), len(known) - 1)
             found = known[place] == value
             value, start, end = value[found], start[found], end[found]
+            here: list[list[int]] = []
             while len(value):
                 ahead = start[:, None] + np.arange(length - ANCHOR + 1)
                 at = (hashes[ahead] == value[:, None]).argmax(axis=1)
                 stop = np.minimum(end, start + at + 1)
                 for h, a, b, c in zip(value.view(np.int64).tolist(), start.tolist(), at.tolist(), stop.tolist(), strict=True):
                     context = text[a : c + length - 1]
-                    new = (context, b) not in seen
-                    seen.add((context, b))
-                    for name, x in zip(out, (h if new else None, doc, key, a, b, c - a, context if new else None), strict=True):
-                        out[name].append(x)
+                    if (context, b) not in seen:
+                        seen.add((context, b))
+                        for name, x in zip(out, (h, doc, key, a, b, c - a, context), strict=True):
+                            out[name].append(x)
+                    elif here and a <= here[-1][1]:
+                        here[-1][1] = max(c, here[-1][1])
+                    else:
+                        here.append([a, c])
                 rest = stop < end
                 value, start, end = value[rest], stop[rest], end[rest]
+            for a, c in here:
+                for name, x in zip(out, (None, doc, key, a, 0, c - a, None), strict=True):
+                    out[name].append(x)
         types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
         return pa.table([pa.array(v, t) for v, t in zip(out.values(), types, strict=True)], names=list(out))
 
@@ -307,7 +315,8 @@ def repeated_spans(work: Workspace, rows: DataFrame, length: int) -> DataFrame:
     open_ = contexts.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor")
     spans = open_.mapInArrow(_spans(length), "key long, start long, end long")
     whole = copies.where(F.col("size") >= length).select("key", F.lit(0).alias("start"), F.col("size").alias("end"))
-    every = spans.union(here).union(whole)
+    every = work.store(spans.union(here).union(whole), "spans")
+    work.drop(contexts)
     return every.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
