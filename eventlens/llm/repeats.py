@@ -131,7 +131,7 @@ def _contexts(length: int):
             place = np.minimum(np.searchsorted(known, value), len(known) - 1)
             found = known[place] == value
             value, start, end = value[found], start[found], end[found]
-            here: list[list[int]] = []
+            here: list[dict] = []
             while len(value):
                 ahead = start[:, None] + np.arange(length - ANCHOR + 1)
                 at = (hashes[ahead] == value[:, None]).argmax(axis=1)
@@ -142,13 +142,11 @@ def _contexts(length: int):
                         seen.add((context, b))
                         for name, x in zip(out, (h, doc, key, a, b, c - a, context), strict=True):
                             out[name].append(x)
-                    elif here and a <= here[-1][1]:
-                        here[-1][1] = max(c, here[-1][1])
                     else:
-                        here.append([a, c])
+                        here.append({"start": a, "end": c})
                 rest = stop < end
                 value, start, end = value[rest], stop[rest], end[rest]
-            for a, c in here:
+            for a, c in merged(here):
                 for name, x in zip(out, (None, doc, key, a, 0, c - a, None), strict=True):
                     out[name].append(x)
         types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
