@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from eventlens.llm.storage import Workspace
 
+FEWEST_TASKS = 6
+EDGES_PER_TASK = 250_000
+
 
 def connected_components(work: Workspace, edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges(a, b)`` can reach: ``(node, root)``.
@@ -23,17 +26,15 @@ def connected_components(work: Workspace, edges: DataFrame) -> DataFrame:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or state[0] == 0:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
+        before, tasks = state, FEWEST_TASKS + state[0] // EDGES_PER_TASK
         both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = work.store(large.where("a <> b").distinct(), "large-star")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        joined = large.join(least, "a")
-        small_star = joined.select("a", F.col("m").alias("b")).unionByName(
-            joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
-        )
-        after = work.store(small_star.where("a <> b").distinct(), "small-star")
+        large = work.store(large.where("a <> b").coalesce(tasks), "large-star")
+        joined = large.join(large.groupBy("a").agg(F.min("b").alias("m")), "a")
+        tied = F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
+        small_star = joined.select(tied.alias("edge")).select("edge.a", "edge.b").where("a <> b")
+        after = work.store(small_star.distinct().coalesce(tasks), "small-star")
         work.drop(large)
         work.drop(now)
         now = after

@@ -215,7 +215,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
         .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
         .join(best, ["a", "b"], "left_anti")
     )
-    roots = connected_components(work, found.union(links(apart)))
+    grown = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links(apart))
+    roots = connected_components(work, grown)
 
     grouped = classes.join(roots, F.col("class_id") == F.col("node"), "left")
     grouped = grouped.select("digest", F.coalesce("root", "class_id").alias("component"))
