@@ -189,7 +189,7 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     total = distinct.count()
     wanted = min(PIVOTS, max(1, total // TILE_ROWS))
     sample = distinct.orderBy(F.xxhash64("vec_id"), "key").limit(wanted).select("embedding").collect()
-    pivots = np.array([r["embedding"] for r in sample], dtype=np.float64).reshape(len(sample), -1)
+    pivots = np.array([r["embedding"] for r in sample], dtype=np.float64).reshape(len(sample), size["size"] if size else 1)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     schema = "vec_id long, copies long, vector binary, home long"
     at_home = work.store(distinct.select("vec_id", "copies", "embedding").mapInArrow(_homes(pivots), schema), "homes")

@@ -122,11 +122,13 @@ def _contexts(length: int):
         known = np.unique(np.frombuffer(packed, np.uint64))
         out: dict[str, list] = {n: [] for n in ("anchor", "doc", "key", "start", "at", "strings", "text")}
         seen: set[tuple[bytes, int]] = set()
+        last = None
         rows = texts.select(["doc", "key", "text"]).combine_chunks().sort_by([("doc", "ascending"), ("key", "ascending")])
         for doc, key, text in zip(*(rows.column(i) for i in range(3)), strict=True):
             doc, key, text = doc.as_py(), key.as_py(), (text.as_py() or "").encode()
-            if key in copies or len(text) < length or not len(known):
+            if key in copies or key == last or len(text) < length or not len(known):
                 continue
+            last = key
             hashes, value, start, end, _ = anchor_runs(np.frombuffer(text, np.uint8), length)
             place = np.minimum(np.searchsorted(known, value), len(known) - 1)
             found = known[place] == value
