@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.text import split_like_java
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def record_fields(record: Column) -> Column:

@@ -18,8 +18,8 @@ def split_like_java(text: Column, sep: str) -> Column:
     if len(sep) != 1:
         raise ValueError("sep must be one character")
     esc = re.escape(sep)
-    stripped = F.regexp_replace(text, f"{esc}+$", "")
-    only_separators = F.regexp_like(text, F.lit(f"^({esc})+$"))
+    stripped = F.regexp_replace(text, rf"{esc}+\z", "")
+    only_separators = F.regexp_like(text, F.lit(rf"^({esc})+\z"))
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(stripped, esc, -1))
 
 

@@ -38,7 +38,7 @@ def parse_and_quarantine(spark: SparkSession, tables_dir: str, topic: str) -> Da
     parsed = messages.parse_topic(landing(spark, tables_dir), topic)
     out = run_folder(spark, f"parsed-{topic}")
     sinks.write_with_quarantine(parsed, out)
-    return sinks.read_routed(spark, out, PARSED_COLUMNS[topic])
+    return sinks.read_routed(spark, out, parsed, PARSED_COLUMNS[topic])
 
 
 def parse_sensor_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,8 +66,9 @@ def sensor_high_side_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """High readings on a side output, the rest as text on the main output; each route is
     written to its own folder in one pass and read back."""
     out = run_folder(spark, "sensor_high_side_output")
-    sinks.write_routed(high_side_output(readings(spark, tables_dir)), out, "route")
-    return sinks.read_routed(spark, out, ["seq", "route", "id", "ts", "vc", "text"])
+    routed = high_side_output(readings(spark, tables_dir))
+    sinks.write_routed(routed, out, "route")
+    return sinks.read_routed(spark, out, routed, ["seq", "route", "id", "ts", "vc", "text"])
 
 
 SENSOR_HIGH_SIDE_OUTPUT_SQL = """

@@ -13,9 +13,12 @@ def write_routed(df: DataFrame, path: str, route_col: str, mode: str = "overwrit
     df.write.mode(mode).partitionBy(route_col).parquet(path)
 
 
-def read_routed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a routed table back with the route column in its original place."""
-    return spark.read.parquet(path).select(*columns)
+def read_routed(spark: SparkSession, path: str, written: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Read a routed table back with the route column in its original place.
+
+    ``written`` is what was stored there; its schema also fits a table without any file.
+    """
+    return spark.read.schema(written.schema).parquet(path).select(*columns)
 
 
 def write_with_quarantine(parsed: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -149,7 +149,7 @@ def match_payments(orders: DataFrame, receipts: DataFrame, state_buckets: int =
         "tx_id", F.lit(0).alias("side"), "seq", "ts", "order_id", F.lit(None).cast("string").alias("pay_channel")
     )
     r = receipts.where(F.col("tx_id") != "").select(
-        "tx_id", F.lit(1).alias("side"), "seq", "ts", F.lit(None).cast("bigint").alias("order_id"), "pay_channel"
+        "tx_id", F.lit(1).alias("side"), "seq", "ts", F.lit(0).cast("bigint").alias("order_id"), "pay_channel"
     )
     both = o.unionByName(r).withColumn("_bucket", F.pmod(F.xxhash64("tx_id"), F.lit(state_buckets)))
     return _tws(both, ["_bucket"], processors.BucketedMatchOnce(), processors.BucketedMatchOnce.OUTPUT)
@@ -248,13 +248,14 @@ def topic_stream(landing: DataFrame, topic: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the versions stored under ``root`` (folders named ``v=<batch id>``)."""
+    """Batch ids of the complete versions stored under ``root`` (folders named ``v=<batch id>``)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    folders = [status.getPath() for status in fs.listStatus(path)]
+    names = [f.getName() for f in folders if fs.exists(jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
     return sorted(int(n[2:]) for n in names if n.startswith("v="))
 
 
@@ -292,26 +293,45 @@ def current_latest_state(spark: SparkSession, out: str) -> DataFrame:
 # --- landing-zone ingest -------------------------------------------------------------------
 
 
+def _unseen(batch: DataFrame, batch_id: int, root: str, delay: str) -> DataFrame:
+    """The messages of a micro-batch whose position no earlier one had within ``delay`` of ingest time.
+
+    Late messages stay: positions are remembered in a table, not in state that a watermark closes.
+    """
+    spark, log = batch.sparkSession, f"{root}/positions"
+    fresh = batch.dropDuplicates(messages.POSITION)
+    paths = [f"{log}/v={v}" for v in _versions(spark, log) if v < batch_id]
+    if paths:
+        oldest = batch.agg(F.min("ingest_time").alias("oldest"))
+        seen = spark.read.schema(batch.select(*messages.POSITION, "ingest_time").schema).parquet(*paths)
+        seen = seen.join(F.broadcast(oldest), F.expr(f"ingest_time >= oldest - INTERVAL {delay}"))
+        fresh = fresh.join(seen.select(*messages.POSITION).distinct(), messages.POSITION, "left_anti")
+    fresh.select(*messages.POSITION, "ingest_time").write.mode("overwrite").parquet(f"{log}/v={batch_id}")
+    return fresh
+
+
 def ingest_landing(landing: DataFrame, out: str, available_now: bool = True, dedupe_delay: str | None = None) -> StreamingQuery:
     """Parse every topic of the landing zone into one typed table per topic and a quarantine.
 
     A position (topic, partition, offset) is kept once across the whole run: the streaming
-    de-duplication state remembers seen positions (bounded by ``dedupe_delay`` of ingest time
-    when given). Each micro-batch writes under its batch id, so a replayed batch overwrites its
+    de-duplication state remembers seen positions. With ``dedupe_delay`` only positions that recent
+    in ingest time are looked up, and late messages are kept too. Each micro-batch writes under its batch id, so a replayed batch overwrites its
     own files instead of adding rows twice.
 
     Output: ``<out>/typed/<topic>/batch_id=N`` with the topic's typed columns and
-    ``<out>/quarantine/batch_id=N`` with topic, position and record text of bad records.
+    ``<out>/quarantine/batch_id=N`` with topic, position and record text of bad records and of all
+    records of topics that have no typed table.
     """
-    if dedupe_delay:
-        fresh = landing.withWatermark("ingest_time", dedupe_delay).dropDuplicatesWithinWatermark(messages.POSITION)
-    else:
-        fresh = landing.dropDuplicates(messages.POSITION)
+    fresh = landing if dedupe_delay else landing.dropDuplicates(messages.POSITION)
     root = out.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if dedupe_delay:
+            batch = _unseen(batch, batch_id, root, dedupe_delay)
         records = messages.flatten_records(batch, keep=["topic", "partition", "offset"]).persist()
-        bad_parts, cached = [], [records]
+        typed_topic = F.coalesce(F.col("topic").isin(*messages.TOPIC_FIELDS), F.lit(False))
+        bad_parts = [records.where(~typed_topic).select("topic", "partition", "offset", "record_no", "record")]
+        cached = [records]
         for topic, fields in messages.TOPIC_FIELDS.items():
             parsed = messages.parse_records(records.where(F.col("topic") == topic), topic).persist()
             cached.append(parsed)

@@ -36,11 +36,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table folder as a file stream; every Parquet file that lands there is new input.
+    """Read a table as a file stream; every Parquet file that lands is new input.
 
-    ``tables_dir`` may hold other tables, so only files named after ``name`` are picked up.
+    The table is ``<name>.parquet``, one file or a folder of part files, or loose files ``<name>-*.parquet``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}{{,-*}}.parquet")

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from eventlens.functions.text import tokens
+from eventlens.plans.messages import parse_order_messages
 from eventlens.sources import messages
 
 LANDING = "topic string, partition int, offset bigint, msg_key string, value string, ingest_time timestamp"
@@ -55,3 +59,19 @@ def test_flatten_keeps_empty_pieces(spark):
     df = landing(spark, [("receipt", 0, 0, "a\n\nb\n")])
     got = [(r.record_no, r.record) for r in messages.flatten_records(messages.distinct_messages(df)).orderBy("record_no").collect()]
     assert got == [(0, "a"), (1, ""), (2, "b"), (3, "")]
+
+
+def test_line_terminator_is_part_of_a_field(spark):
+    df = landing(spark, [("sensor", 0, 0, "a,1,5\r"), ("sensor", 0, 1, "a\r,1,5")])
+    got = {r.offset: (r.status, r.id) for r in messages.parse_topic(df, "sensor").collect()}
+    assert got == {0: ("bad", None), 1: ("ok", "a\r")}
+
+
+def test_words_that_end_in_a_line_terminator(spark):
+    df = spark.createDataFrame([("a \r",), (" \r",), ("a  ",)], "line string").select(tokens(F.col("line")).alias("words"))
+    assert [r.words for r in df.collect()] == [["a", "\r"], ["", "\r"], ["a"]]
+
+
+def test_parse_job_on_an_empty_topic(spark, tmp_path):
+    landing(spark, []).write.parquet(f"{tmp_path}/landing_messages.parquet")
+    assert parse_order_messages(spark, str(tmp_path)).collect() == []

@@ -3,6 +3,7 @@ and across a stop and restart from the checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pyarrow as pa
@@ -338,3 +339,33 @@ def test_text_files_batch_and_stream_word_counts(spark):
     jobs.run(streams.word_count_from_text_folder(spark, folder, out))
     stream = {r.word: r["count"] for r in jobs.current_result(spark, out, ["word"], ["word", "count"]).collect()}
     assert stream == dict(expected)
+
+
+def test_stream_reads_one_file_part_files_and_loose_files(spark, small_tables, tmp_path):
+    table = read_table(spark, small_tables, "water_sensor")
+    table.repartition(3).write.parquet(f"{tmp_path}/parts/water_sensor.parquet")
+    for i, part in enumerate(table.randomSplit([0.5, 0.5], seed=1)):
+        pq.write_table(part.toArrow(), _made(tmp_path / "loose") / f"water_sensor-{i:03d}.parquet")
+    for folder in (small_tables, f"{tmp_path}/parts", f"{tmp_path}/loose"):
+        out = tempfile.mkdtemp(prefix="read-")
+        jobs.run(jobs.append_rows(stream_table(spark, folder, "water_sensor"), out))
+        assert spark.read.parquet(f"{out}/{jobs.OUTPUT}").count() == table.count()
+
+
+def _made(folder):
+    folder.mkdir(exist_ok=True)
+    return folder
+
+
+def test_ingest_keeps_unlisted_topics_and_late_messages(spark, tmp_path):
+    schema = SCHEMAS["landing_messages"]
+    noon = dt.datetime(2025, 1, 1, 12)
+    first = [("refund", 0, 0, None, "x,1", noon), ("sensor", 0, 5, "a", "a,1,2", noon)]
+    late = [("sensor", 0, 1, "a", "a,0,2", noon - dt.timedelta(hours=9)), ("sensor", 0, 5, "a", "a,1,2", noon)]
+    for i, rows in enumerate((first, late)):
+        pq.write_table(spark.createDataFrame(rows, schema).toArrow(), tmp_path / f"landing_messages-{i}.parquet")
+        stream = stream_table(spark, str(tmp_path), "landing_messages")
+        jobs.run(jobs.ingest_landing(stream, f"{tmp_path}/out", dedupe_delay="1 hour"))
+    typed = jobs.typed_records(spark, f"{tmp_path}/out", "sensor").select("offset").collect()
+    assert sorted(r.offset for r in typed) == [1, 5]
+    assert [r.topic for r in jobs.quarantined_records(spark, f"{tmp_path}/out").collect()] == ["refund"]
