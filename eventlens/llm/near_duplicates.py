@@ -27,6 +27,7 @@ RING = 1 << 20
 COORDINATES = 256
 COMPARED_ROWS = 512
 BEST_PARTNERS = 4
+CELL_ROWS = 2048
 
 
 def band_rows(similarity: float, coordinates: int = COORDINATES, missed: float = 1e-4) -> int:
@@ -94,13 +95,21 @@ def _sketch(rows: int):
     return sketches
 
 
-def _likely_pairs(least: float):
-    """Pairs of documents in one band bucket whose signatures suggest a similarity of ``least`` or more.
+def _alike(signs: np.ndarray, sign: np.ndarray) -> np.ndarray:
+    """Estimated similarity to each row; of every coordinate only the low byte is kept."""
+    return (np.count_nonzero(signs == sign, axis=1) / COORDINATES - 1 / 256) / (1 - 1 / 256)
 
-    The rows come sorted by bucket and signature. Each is compared with the rows before it in its
-    bucket, ``COMPARED_ROWS`` at most, and keeps its best partners, so memory and output stay in
-    proportion to the rows. A larger bucket loses nothing that counts: its rows lie in order of their
-    signatures, which differs from band to band.
+
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
+
+
+def _best_partners(least: float):
+    """For each document of a band bucket its best partners among those just before it.
+
+    The rows come sorted by bucket and signature, so alike documents lie close together, in an order that
+    differs from band to band. What this finds ties most groups together at a cost in proportion to the
+    rows; ``_pairs_across`` finds the links that are left.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +117,7 @@ def _likely_pairs(least: float):
         for batch in batches:
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             docs = batch.column(1).to_numpy(zero_copy_only=False)
-            rows = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            rows = _signatures(batch.column(2))
             out_a, out_b, out_s = [], [], []
             edges = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
             for start, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
@@ -120,8 +129,7 @@ def _likely_pairs(least: float):
                 ids, signs = np.concatenate([ids, docs[start:end]]), np.concatenate([signs, rows[start:end]])
                 for i in range(max(before, 1), len(ids)):
                     lo = max(0, i - COMPARED_ROWS)
-                    same = np.count_nonzero(signs[lo:i] == signs[i], axis=1)
-                    alike = (same / COORDINATES - 1 / 256) / (1 - 1 / 256)
+                    alike = _alike(signs[lo:i], signs[i])
                     near = np.flatnonzero(alike >= least)
                     if len(near) > BEST_PARTNERS:
                         near = near[np.argpartition(-alike[near], BEST_PARTNERS)[:BEST_PARTNERS]]
@@ -137,6 +145,86 @@ def _likely_pairs(least: float):
     return pairs
 
 
+def _pairs_across(least: float, most: int):
+    """Likely pairs of documents whose groups are still apart, from rows sorted by cell.
+
+    Every searching row of a cell is compared with all rows of the cell. It keeps ``most`` partners in each
+    other group, the best ones; ``more`` tells that there were others.
+    """
+
+    def compared(cells: pa.Table) -> pa.RecordBatch:
+        cell, doc, root, searching = (cells.column(i).to_numpy() for i in range(4))
+        signs = _signatures(cells.column(4))
+        out_a, out_b, more = [], [], []
+        edges = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]]).tolist()
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            for i in (start + np.flatnonzero(searching[start:end])).tolist():
+                alike = _alike(signs[start:end], signs[i])
+                near = np.flatnonzero((alike >= least) & (root[start:end] != root[i]))
+                found = len(near)
+                if found > most:
+                    near = near[np.lexsort((-alike[near], root[start + near]))]
+                    groups = root[start + near]
+                    near = near[np.arange(found) - np.searchsorted(groups, groups) < most]
+                out_a += [int(doc[i])] * len(near)
+                out_b += doc[start + near].tolist()
+                more += [found > len(near)] * len(near)
+        columns = [pa.array(out_a, pa.int64()), pa.array(out_b, pa.int64()), pa.array(more, pa.bool_())]
+        return pa.RecordBatch.from_arrays(columns, names=["x", "y", "more"])
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            cell = batch.column(0).to_numpy()
+            if not len(cell):
+                continue
+            last = int(np.searchsorted(cell, cell[-1]))
+            if last or (waiting and waiting[-1].column(0)[0].as_py() != cell[0]):
+                yield compared(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield compared(pa.Table.from_batches(waiting))
+
+    return pairs
+
+
+def _cells(entries: DataFrame, roots: DataFrame) -> DataFrame:
+    """``(cell, doc_id, root, searching)``: the comparisons that buckets with several groups still need.
+
+    Documents outside a bucket's largest group search the whole bucket. Both the searching and the
+    searched rows are dealt into parts of about ``CELL_ROWS``, and a cell is one part of each, so no task
+    holds a whole bucket and the largest group is not compared with itself.
+    """
+    rooted = entries.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    rooted = rooted.select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    largest = (
+        rooted.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "root")).alias("top"))
+        .where("size > top.count")
+        .select(
+            "bucket",
+            F.col("top.root").alias("top"),
+            F.ceil(F.col("size") / CELL_ROWS).cast("int").alias("parts"),
+            F.ceil((F.col("size") - F.col("top.count")) / CELL_ROWS).cast("int").alias("searches"),
+        )
+    )
+    mixed = rooted.join(largest, "bucket")
+
+    def dealt(rows: DataFrame, own: str, other: str, searching: bool) -> DataFrame:
+        spread = rows.select(
+            "*",
+            F.pmod(F.xxhash64("doc_id"), F.col(own)).cast("int").alias("own"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"),
+        )
+        part, search = ("other", "own") if searching else ("own", "other")
+        return spread.select(F.xxhash64("bucket", part, search).alias("cell"), "doc_id", "root", F.lit(searching).alias("searching"))
+
+    return dealt(mixed, "parts", "searches", False).union(dealt(mixed.where("root <> top"), "searches", "parts", True))
+
+
 def _confirm(percent: int):
     """Keep the pairs whose full shingle sets share at least ``percent`` hundredths of their union."""
 
@@ -161,7 +249,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
     and link with nothing. Rows that repeat an id count as one document with several texts.
 
     Equal sets are one class before anything is compared, so large groups of copies cost one grouped
-    minimum. Pairs are confirmed best partner first; the others only where their groups are still apart.
+    minimum. Each document's best partner is confirmed first. Then all likely pairs are confirmed whose groups
+    are still apart, at first a few for each document and group, then more, until none is left.
     """
     percent = round(100 * similarity)
     spark = docs.sparkSession
@@ -181,24 +270,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
 
     entries = first.select("doc_id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    crowded = entries.join(shared.select("bucket"), "bucket", "left_semi")
-    signed = crowded.join(first.select("doc_id", "signature"), "doc_id").select("bucket", "doc_id", "signature")
-    spread = 3.5 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
+    crowded = work.store(entries.join(shared.select("bucket"), "bucket", "left_semi"), "crowded")
+    signs = first.select("doc_id", "signature")
+    least = similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / COORDINATES)
     likely = (
-        signed.repartitionByRange("bucket", "signature")
+        crowded.join(signs, "doc_id")
+        .select("bucket", "doc_id", "signature")
+        .repartitionByRange("bucket", "signature")
         .sortWithinPartitions("bucket", "signature", "doc_id")
-        .mapInArrow(_likely_pairs(similarity - spread), "x long, y long, alike double")
+        .mapInArrow(_best_partners(least), "x long, y long, alike double")
+        .where("x <> y")
     )
-    likely = (
-        likely.where("x <> y")
-        .groupBy(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
-        .agg(F.max("alike").alias("alike"))
-    )
-    likely = work.store(likely, "likely-pairs")
-
-    involved = likely.select(F.col("a").alias("doc_id")).union(likely.select(F.col("b"))).distinct()
-    compared = first.select("doc_id").join(involved, "doc_id", "left_semi").distinct()
-    compared = work.store(texts.join(compared.hint("shuffle_hash"), "doc_id", "left_semi"), "compared-texts")
+    a, b = F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")
+    best = likely.select(a, b, "alike").groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
+    involved = crowded.select("doc_id").distinct()
+    compared = work.store(texts.join(involved.hint("shuffle_hash"), "doc_id", "left_semi"), "compared-texts")
 
     def links(pairs: DataFrame) -> DataFrame:
         left = compared.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
@@ -206,17 +292,22 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
         joined = pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
         return work.store(joined.mapInArrow(_confirm(percent), "a long, b long"), "links")
 
-    best = likely.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("b"))
-    found = links(best)
-    roots = connected_components(work, found)
-    apart = (
-        likely.join(roots.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
-        .join(roots.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left")
-        .where(F.coalesce("ra", "a") != F.coalesce("rb", "b"))
-        .join(best, ["a", "b"], "left_anti")
-    )
-    grown = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links(apart))
-    roots = connected_components(work, grown)
+    roots = connected_components(work, links(best))
+    most = BEST_PARTNERS
+    while True:
+        cells = _cells(crowded, roots).join(signs, "doc_id").select("cell", "doc_id", "root", "searching", "signature")
+        across = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_pairs_across(least, most), "x long, y long, more boolean")
+        across = work.store(across.groupBy(a, b).agg(F.max("more").alias("more")), "pairs-across")
+        more = across.agg(F.max("more")).first()[0]
+        if more is None:
+            break
+        found = links(across)
+        if not found.isEmpty():
+            grown = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
+            roots = connected_components(work, grown)
+        if not more:
+            break
+        most *= 16
 
     grouped = classes.join(roots, F.col("class_id") == F.col("node"), "left")
     grouped = grouped.select("digest", F.coalesce("root", "class_id").alias("component"))

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from eventlens.llm import near_duplicates
 from eventlens.llm.near_duplicates import band_rows, keep_first_of_groups, near_duplicate_groups
 from tests.llm.rows import DOCUMENTS, documents
 
@@ -55,3 +56,21 @@ def test_bands_miss_few_pairs():
     for similarity in (0.8, 0.85, 0.95):
         rows = band_rows(similarity)
         assert (1 - similarity**rows) ** (256 // rows) <= 1e-4
+
+
+def test_links_beyond_the_best_partners_are_found(spark, monkeypatch):
+    """Made-up texts: two tight groups, and one pair between them that is just similar enough."""
+    monkeypatch.setattr(near_duplicates, "BEST_PARTNERS", 1)
+    monkeypatch.setattr(near_duplicates, "CELL_ROWS", 4)
+    base = [f"w{i}" for i in range(400)]
+    rows = []
+    for i in range(24):  # text i has its first 4 * i words changed: only neighbours are alike enough
+        rows.append((i * 7 % 24, " ".join([f"x{j}" for j in range(4 * i)] + base[4 * i :])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {i: shingles(t) for i, t in rows}
+
+    def linked(a, b):
+        return 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])
+
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 0.85).collect()}
+    assert got == smallest_reachable(list(sets), linked)
