@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from eventlens.session import run_folder
 from eventlens.sources import sinks
+from eventlens.sources.offset_source import read_offsets
 from eventlens.tables import read_table
 
 
@@ -57,11 +58,7 @@ MARKETING_CHANNEL_BEHAVIOR_COUNTS_SQL = (
 
 def marketing_offset_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Marketing events served by the offset-addressed table source (offset = seq), batch read."""
-    from eventlens.sources.offset_source import read_offsets
-    from eventlens.tables import table_path
-
-    df = read_offsets(spark, table_path(tables_dir, "app_marketing"), offset_column="seq")
-    return df.select("offset", "user_id", "behavior", "channel", "ts_ms")
+    return read_offsets(spark, tables_dir, "app_marketing").select("offset", "user_id", "behavior", "channel", "ts_ms")
 
 
 MARKETING_OFFSET_SOURCE_SQL = "SELECT seq AS offset, user_id, behavior, channel, ts_ms FROM app_marketing"

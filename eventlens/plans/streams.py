@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.session import run_folder
 from eventlens.sources import offset_source
 from eventlens.streaming import jobs
-from eventlens.tables import stream_table, table_path
+from eventlens.tables import stream_table
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def downloads_by_channel_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """Running downloads per channel read through the offset-addressed marketing source; every
     raw event is also appended to a second output."""
     out = run_folder(spark, "downloads_by_channel_stream")
-    events = offset_source.stream_offsets(spark, table_path(tables_dir, "app_marketing"), "seq")
+    events = offset_source.stream_offsets(spark, tables_dir, "app_marketing")
     jobs.run_all(
         [
             lambda: jobs.append_rows(events.withColumn("tag", F.lit("raw_events")), out, "raw_events"),
@@ -122,7 +122,7 @@ def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def marketing_offset_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every marketing event delivered once through a stream read of the offset source."""
     out = run_folder(spark, "marketing_offset_stream")
-    events = offset_source.stream_offsets(spark, table_path(tables_dir, "app_marketing"), "seq")
+    events = offset_source.stream_offsets(spark, tables_dir, "app_marketing")
     jobs.run(jobs.append_rows(events, out))
     return _appended(spark, out, ["offset", "user_id", "behavior", "channel", "ts_ms"])
 

@@ -1,188 +1,32 @@
-"""An offset-addressed, partitioned source over a Parquet table (a Python data source).
+"""Event tables addressed by offset: a row's arrival position in its feed.
 
-The table's offset column (unique, increasing with arrival) is the source offset. Batch reads
-split the offset range into parallel partitions; stream reads deliver the offsets between the
-last committed one and the highest one present, so a restarted query resumes from its
-checkpoint and every offset is delivered exactly once. New Parquet files appended to the table
-folder become new input. Offset bounds come from Parquet footer statistics (no data scan) and are
-remembered per file, so a stream reads the footers of new files only; each partition is handed
-just the files overlapping its offsets and reads only the row groups inside its range.
+Spark's own Parquet source does the reading. So partitions follow the table's size, any path that Spark
+can open works, and a range of offsets is a filter that reaches the scan. A stream takes every file that
+lands once and goes on from its checkpoint after a restart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
-
-FORMAT = "table_offsets"
-
-
-class OffsetRange(InputPartition):
-    def __init__(self, start: int, end: int, files: tuple[str, ...] = ()):
-        # rows with start < offset <= end, found in ``files``
-        self.start = start
-        self.end = end
-        self.files = files
-
-
-def _dataset(path: str):
-    import pyarrow.dataset as ds
-
-    from eventlens.session import local_path
-
-    return ds.dataset(local_path(path), format="parquet")
-
-
-def _file_bounds(frag, column: str) -> tuple[int | None, int | None]:
-    meta = frag.metadata
-    idx = meta.schema.to_arrow_schema().get_field_index(column)
-    lo = hi = None
-    for rg in range(meta.num_row_groups):
-        stats = meta.row_group(rg).column(idx).statistics
-        if stats is None or not stats.has_min_max:
-            import pyarrow.compute as pc
-
-            mm = pc.min_max(frag.to_table(columns=[column]).column(0)).as_py()
-            fmin, fmax = mm["min"], mm["max"]
-        else:
-            fmin, fmax = stats.min, stats.max
-        if fmin is not None:
-            lo = fmin if lo is None else min(lo, fmin)
-            hi = fmax if hi is None else max(hi, fmax)
-    return lo, hi
-
-
-def _bounds(path: str, column: str, known: dict | None = None) -> dict[str, tuple[int, int]]:
-    """Offset bounds per data file; ``known`` holds bounds read earlier (files never change)."""
-    known = {} if known is None else known
-    for frag in _dataset(path).get_fragments():
-        if frag.path not in known:
-            lo, hi = _file_bounds(frag, column)
-            if lo is not None:
-                known[frag.path] = (int(lo), int(hi))
-    return known
-
-
-def _span(files: dict[str, tuple[int, int]]) -> tuple[int | None, int | None]:
-    if not files:
-        return None, None
-    return min(lo for lo, _ in files.values()), max(hi for _, hi in files.values())
-
-
-def _split(start: int, end: int, parts: int, files: dict[str, tuple[int, int]]) -> list[OffsetRange]:
-    if end <= start:
-        return []
-    step = max(1, -(-(end - start) // parts))
-    out = []
-    for s in range(start, end, step):
-        e = min(end, s + step)
-        overlapping = tuple(sorted(f for f, (lo, hi) in files.items() if lo <= e and hi > s))
-        if overlapping:
-            out.append(OffsetRange(s, e, overlapping))
-    return out
-
-
-def _read(column: str, names: list[str], part: OffsetRange) -> Iterator:
-    import pyarrow.dataset as ds
-
-    source_cols = [column if n == "offset" else n for n in names]
-    flt = (ds.field(column) > part.start) & (ds.field(column) <= part.end)
-    dataset = ds.dataset(list(part.files), format="parquet")
-    for batch in dataset.to_batches(columns=source_cols, filter=flt):
-        if batch.num_rows:
-            yield batch.rename_columns(names)
-
-
-class TableOffsetSource(DataSource):
-    """Options: ``path`` (Parquet file or folder), ``offsetColumn`` (default ``seq``),
-    ``partitions`` (parallel splits per read, default 8)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return FORMAT
-
-    def _opts(self):
-        return self.options["path"], self.options.get("offsetColumn", "seq"), int(self.options.get("partitions", "8"))
-
-    def schema(self) -> str:
-        from pyspark.sql.pandas.types import from_arrow_type
-
-        path, column, _ = self._opts()
-        arrow = _dataset(path).schema
-        fields = ["offset bigint"]
-        for f in arrow:
-            if f.name != column:
-                fields.append(f"`{f.name}` {from_arrow_type(f.type).simpleString()}")
-        return ", ".join(fields)
-
-    def reader(self, schema) -> DataSourceReader:
-        return _BatchReader(*self._opts(), schema.names)
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _StreamReader(*self._opts(), schema.names)
-
-
-class _BatchReader(DataSourceReader):
-    def __init__(self, path: str, column: str, parts: int, names: list[str]):
-        self.path, self.column, self.parts, self.names = path, column, parts, names
-
-    def partitions(self):
-        files = _bounds(self.path, self.column)
-        lo, hi = _span(files)
-        if lo is None:
-            return [OffsetRange(0, 0)]
-        return _split(lo - 1, hi, self.parts, files) or [OffsetRange(0, 0)]
-
-    def read(self, partition):
-        if not partition.files:
-            return iter([])
-        return _read(self.column, self.names, partition)
-
-
-class _StreamReader(DataSourceStreamReader):
-    def __init__(self, path: str, column: str, parts: int, names: list[str]):
-        self.path, self.column, self.parts, self.names = path, column, parts, names
-        self.files: dict[str, tuple[int, int]] = {}
-
-    def initialOffset(self) -> dict:
-        lo, _ = _span(_bounds(self.path, self.column, self.files))
-        return {"offset": -1 if lo is None else int(lo) - 1}
-
-    def latestOffset(self) -> dict:
-        _, hi = _span(_bounds(self.path, self.column, self.files))
-        return {"offset": -1 if hi is None else int(hi)}
-
-    def partitions(self, start: dict, end: dict):
-        files = _bounds(self.path, self.column, self.files)
-        return _split(int(start["offset"]), int(end["offset"]), self.parts, files)
-
-    def read(self, partition):
-        return _read(self.column, self.names, partition)
-
-    def commit(self, end: dict) -> None:
-        # offsets are positions in an append-only table; nothing to release
-        return None
-
+from pyspark.sql import functions as F
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(TableOffsetSource)
+from eventlens.tables import read_table, stream_table
 
 
-def read_offsets(spark: SparkSession, path: str, offset_column: str = "seq", partitions: int = 8) -> DataFrame:
-    register(spark)
-    return (
-        spark.read.format(FORMAT).option("path", path).option("offsetColumn", offset_column).option("partitions", partitions).load()
-    )
+def read_offsets(
+    spark: SparkSession, tables_dir: str, name: str, after: int | None = None, up_to: int | None = None
+) -> DataFrame:
+    """The rows of a table with their ``offset``: those above ``after`` and up to ``up_to``, where given."""
+    events = read_table(spark, tables_dir, name)
+    if after is not None:
+        events = events.where(F.col("seq") > after)
+    if up_to is not None:
+        events = events.where(F.col("seq") <= up_to)
+    return events.withColumnRenamed("seq", "offset")
 
 
-def stream_offsets(spark: SparkSession, path: str, offset_column: str = "seq", partitions: int = 8) -> DataFrame:
-    register(spark)
-    return (
-        spark.readStream.format(FORMAT)
-        .option("path", path)
-        .option("offsetColumn", offset_column)
-        .option("partitions", partitions)
-        .load()
-    )
+def stream_offsets(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The rows of a table as a stream, each with its ``offset``."""
+    return stream_table(spark, tables_dir, name, max_files_per_trigger).withColumnRenamed("seq", "offset")

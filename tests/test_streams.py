@@ -71,16 +71,19 @@ def test_offset_source_delivers_each_offset_once(spark, small_tables):
     out = tempfile.mkdtemp(prefix="mk-out-")
     chunks = split_table(small_tables, "app_marketing", 3)
     land(landing, "app_marketing", chunks[0], 0)
-    jobs.run(jobs.append_rows(offset_source.stream_offsets(spark, landing, partitions=3), out))
+    jobs.run(jobs.append_rows(offset_source.stream_offsets(spark, landing, "app_marketing"), out))
     land(landing, "app_marketing", chunks[1], 1)
     land(landing, "app_marketing", chunks[2], 2)
-    jobs.run(jobs.append_rows(offset_source.stream_offsets(spark, landing, partitions=3), out))
+    jobs.run(jobs.append_rows(offset_source.stream_offsets(spark, landing, "app_marketing"), out))
     got = spark.read.parquet(f"{out}/{jobs.OUTPUT}")
     expected = read_table(spark, small_tables, "app_marketing").withColumnRenamed("seq", "offset")
     cols = ["offset", "user_id", "behavior", "channel", "ts_ms"]
     assert rows_of(got.select(cols)) == rows_of(expected.select(cols))
-    batch = offset_source.read_offsets(spark, landing, partitions=4)
-    assert rows_of(batch.select(cols)) == rows_of(expected.select(cols))
+    cut = expected.approxQuantile("offset", [0.5], 0.1)[0]
+    before = offset_source.read_offsets(spark, small_tables, "app_marketing", up_to=int(cut))
+    after = offset_source.read_offsets(spark, small_tables, "app_marketing", after=int(cut))
+    assert before.count() and after.count()
+    assert rows_of(before.union(after).select(cols)) == rows_of(expected.select(cols))
 
 
 def test_landing_ingest_counts_each_message_once(spark, small_tables):
