@@ -148,8 +148,8 @@ def _best_partners(least: float):
 def _pairs_across(least: float, most: int):
     """Likely pairs of documents whose groups are still apart, from rows sorted by cell.
 
-    Every searching row of a cell is compared with all rows of the cell. It keeps ``most`` partners in each
-    other group, the best ones; ``more`` tells that there were others.
+    Every searching row of a cell is compared with all rows of the cell. It keeps its ``most`` best partners in
+    other groups; ``more`` tells that there were others.
     """
 
     def compared(cells: pa.Table) -> pa.RecordBatch:
@@ -163,9 +163,7 @@ def _pairs_across(least: float, most: int):
                 near = np.flatnonzero((alike >= least) & (root[start:end] != root[i]))
                 found = len(near)
                 if found > most:
-                    near = near[np.lexsort((-alike[near], root[start + near]))]
-                    groups = root[start + near]
-                    near = near[np.arange(found) - np.searchsorted(groups, groups) < most]
+                    near = near[np.argpartition(-alike[near], most)[:most]]
                 out_a += [int(doc[i])] * len(near)
                 out_b += doc[start + near].tolist()
                 more += [found > len(near)] * len(near)
@@ -250,7 +248,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
 
     Equal sets are one class before anything is compared, so large groups of copies cost one grouped
     minimum. Each document's best partner is confirmed first. Then all likely pairs are confirmed whose groups
-    are still apart, at first a few for each document and group, then more, until none is left.
+    are still apart, at first one for each document and bucket, then more, until none is left.
     """
     percent = round(100 * similarity)
     spark = docs.sparkSession
@@ -293,7 +291,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
         return work.store(joined.mapInArrow(_confirm(percent), "a long, b long"), "links")
 
     roots = connected_components(work, links(best))
-    most = BEST_PARTNERS
+    most = 1
     while True:
         cells = _cells(crowded, roots).join(signs, "doc_id").select("cell", "doc_id", "root", "searching", "signature")
         across = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_pairs_across(least, most), "x long, y long, more boolean")

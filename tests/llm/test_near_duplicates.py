@@ -59,8 +59,7 @@ def test_bands_miss_few_pairs():
 
 
 def test_links_beyond_the_best_partners_are_found(spark, monkeypatch):
-    """Made-up texts: two tight groups, and one pair between them that is just similar enough."""
-    monkeypatch.setattr(near_duplicates, "BEST_PARTNERS", 1)
+    """Made-up texts in a chain, each alike enough only to its neighbours."""
     monkeypatch.setattr(near_duplicates, "CELL_ROWS", 4)
     base = [f"w{i}" for i in range(400)]
     rows = []
