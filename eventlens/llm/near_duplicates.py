@@ -60,6 +60,8 @@ _SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, bands
 
 
 def _sketch(rows: int):
+    """Signatures, of which the low byte of every coordinate is kept, and their band buckets: a bucket's last
+    eight bits are the number of its band, the others a hash of the band's bytes."""
     weights = np.random.default_rng(72).integers(1, 1 << 63, rows, dtype=np.uint64) | np.uint64(1)
     bands = COORDINATES // rows
     numbers = np.arange(bands, dtype=np.uint64)
@@ -75,10 +77,10 @@ def _sketch(rows: int):
                     continue
                 digest = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                 if digest not in seen:
-                    full = signature(shingles)
+                    full = signature(shingles).astype(np.uint8)
                     parts = full[: bands * rows].reshape(bands, rows).astype(np.uint64)
-                    band = mix((parts * weights).sum(axis=1, dtype=np.uint64) + numbers).view(np.int64)
-                    seen[digest] = (full.astype(np.uint8).tobytes(), band)
+                    band = mix((parts * weights).sum(axis=1, dtype=np.uint64)) >> np.uint64(8) << np.uint64(8)
+                    seen[digest] = (full.tobytes(), (band | numbers).view(np.int64))
                 digests.append(digest)
                 low.append(seen[digest][0]), keys.append(seen[digest][1])
             yield pa.RecordBatch.from_arrays(
@@ -145,27 +147,34 @@ def _best_partners(least: float):
     return pairs
 
 
-def _pairs_across(least: float, most: int):
+def _pairs_across(least: float, most: int, rows: int):
     """Likely pairs of documents whose groups are still apart, from rows sorted by cell.
 
-    Every searching row of a cell is compared with all rows of the cell. It keeps its ``most`` best partners in
-    other groups; ``more`` tells that there were others.
+    Every searching row of a cell is compared with the other rows. It keeps its ``most`` best partners in
+    other groups; ``more`` tells that there were others. A pair counts only in the first band that it
+    shares, and only once where both documents search.
     """
+    bands = COORDINATES // rows
 
     def compared(cells: pa.Table) -> pa.RecordBatch:
-        cell, doc, root, searching = (cells.column(i).to_numpy() for i in range(4))
-        signs = _signatures(cells.column(4))
+        cell, doc, root, searching, outside, band = (cells.column(i).to_numpy() for i in range(6))
+        signs = _signatures(cells.column(6))
         out_a, out_b, more = [], [], []
         edges = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]]).tolist()
         for start, end in zip(edges[:-1], edges[1:], strict=True):
+            others = start + np.flatnonzero(~searching[start:end])
+            other_signs = signs[others]
             for i in (start + np.flatnonzero(searching[start:end])).tolist():
-                alike = _alike(signs[start:end], signs[i])
-                near = np.flatnonzero((alike >= least) & (root[start:end] != root[i]))
+                alike = _alike(other_signs, signs[i])
+                asked = (root[others] != root[i]) & (~outside[others] | (doc[others] < doc[i]))
+                near = np.flatnonzero((alike >= least) & asked)
+                same = (other_signs[near, : bands * rows] == signs[i, : bands * rows]).reshape(-1, bands, rows).all(axis=2)
+                near = near[same[:, band[i]] & ~same[:, : band[i]].any(axis=1)]
                 found = len(near)
                 if found > most:
                     near = near[np.argpartition(-alike[near], most)[:most]]
                 out_a += [int(doc[i])] * len(near)
-                out_b += doc[start + near].tolist()
+                out_b += doc[others[near]].tolist()
                 more += [found > len(near)] * len(near)
         columns = [pa.array(out_a, pa.int64()), pa.array(out_b, pa.int64()), pa.array(more, pa.bool_())]
         return pa.RecordBatch.from_arrays(columns, names=["x", "y", "more"])
@@ -188,9 +197,9 @@ def _pairs_across(least: float, most: int):
 
 
 def _cells(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """``(cell, doc_id, root, searching)``: the comparisons that buckets with several groups still need.
+    """The comparisons that buckets with several groups still need: ``(cell, doc_id, root, searching, outside, band)``.
 
-    Documents outside a bucket's largest group search the whole bucket. Both the searching and the
+    Documents ``outside`` a bucket's largest group search the whole bucket. Both the searching and the
     searched rows are dealt into parts of about ``CELL_ROWS``, and a cell is one part of each, so no task
     holds a whole bucket and the largest group is not compared with itself.
     """
@@ -218,7 +227,14 @@ def _cells(entries: DataFrame, roots: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("other"),
         )
         part, search = ("other", "own") if searching else ("own", "other")
-        return spread.select(F.xxhash64("bucket", part, search).alias("cell"), "doc_id", "root", F.lit(searching).alias("searching"))
+        return spread.select(
+            F.xxhash64("bucket", part, search).alias("cell"),
+            "doc_id",
+            "root",
+            F.lit(searching).alias("searching"),
+            (F.col("root") != F.col("top")).alias("outside"),
+            F.col("bucket").bitwiseAND(255).cast("int").alias("band"),
+        )
 
     return dealt(mixed, "parts", "searches", False).union(dealt(mixed.where("root <> top"), "searches", "parts", True))
 
@@ -293,8 +309,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
     roots = connected_components(work, links(best))
     most = 1
     while True:
-        cells = _cells(crowded, roots).join(signs, "doc_id").select("cell", "doc_id", "root", "searching", "signature")
-        across = cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_pairs_across(least, most), "x long, y long, more boolean")
+        cells = _cells(crowded, roots).join(signs, "doc_id")
+        cells = cells.select("cell", "doc_id", "root", "searching", "outside", "band", "signature").repartition("cell")
+        across = cells.sortWithinPartitions("cell").mapInArrow(_pairs_across(least, most, rows), "x long, y long, more boolean")
         across = work.store(across.groupBy(a, b).agg(F.max("more").alias("more")), "pairs-across")
         more = across.agg(F.max("more")).first()[0]
         if more is None:
