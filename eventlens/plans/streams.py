@@ -2,8 +2,9 @@
 drained (``availableNow``), then returns the job's current result. The same jobs run
 continuously when started with ``available_now=False`` through ``eventlens.streaming.jobs``.
 
-Tables folders may receive new Parquet files named ``<table>*.parquet``; a restarted job picks up
-only what it has not processed yet.
+Tables folders may receive new Parquet files named ``<table>*.parquet``. ``out`` is the job's own
+folder: a later call with the same one resumes the job and takes in only what is new. Without it each
+call is a run of its own. An input without rows gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from eventlens.streaming import jobs
 from eventlens.tables import stream_table
 
 
-def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_count_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Word totals over lines landing in the tables folder, kept across restarts."""
-    out = run_folder(spark, "word_count_stream")
-    jobs.run(jobs.publish_updates(jobs.word_counts(stream_table(spark, tables_dir, "text_lines")), out))
-    return jobs.current_result(spark, out, ["word"], ["word", "count"])
+    out = out or run_folder(spark, "word_count_stream")
+    counts = jobs.word_counts(stream_table(spark, tables_dir, "text_lines"))
+    jobs.run(jobs.publish_updates(counts, out))
+    return jobs.current_result(spark, out, ["word"], ["word", "count"], counts.schema)
 
 
 def word_count_from_text_folder(spark: SparkSession, landing_dir: str, out: str, available_now: bool = True):
@@ -30,105 +32,109 @@ def word_count_from_text_folder(spark: SparkSession, landing_dir: str, out: str,
     return jobs.publish_updates(jobs.word_counts(lines, "value"), out, available_now)
 
 
-def page_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def page_views_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running page-view total over the click stream."""
-    out = run_folder(spark, "page_views_stream")
-    jobs.run(jobs.publish_updates(jobs.page_view_count(stream_table(spark, tables_dir, "user_behavior")), out))
-    return jobs.current_result(spark, out, [], ["pv"])
+    out = out or run_folder(spark, "page_views_stream")
+    counts = jobs.page_view_count(stream_table(spark, tables_dir, "user_behavior"))
+    jobs.run(jobs.publish_updates(counts, out))
+    return jobs.current_result(spark, out, [], ["pv"], counts.schema)
 
 
-def unique_visitors_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running exact distinct visitors; seen users live in checkpointed state."""
-    out = run_folder(spark, "unique_visitors_stream")
-    jobs.run(jobs.publish_updates(jobs.unique_visitor_count(stream_table(spark, tables_dir, "user_behavior")), out))
-    return jobs.current_result(spark, out, [], ["uv"])
+    out = out or run_folder(spark, "unique_visitors_stream")
+    counts = jobs.unique_visitor_count(stream_table(spark, tables_dir, "user_behavior"))
+    jobs.run(jobs.publish_updates(counts, out))
+    return jobs.current_result(spark, out, [], ["uv"], counts.schema)
 
 
-def ad_clicks_by_province_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ad_clicks_by_province_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running clicks per province and ad."""
-    out = run_folder(spark, "ad_clicks_by_province_stream")
-    jobs.run(jobs.publish_updates(jobs.ad_click_counts(stream_table(spark, tables_dir, "ad_click_log")), out))
-    return jobs.current_result(spark, out, ["province", "ad_id"], ["province", "ad_id", "clicks"])
+    out = out or run_folder(spark, "ad_clicks_by_province_stream")
+    counts = jobs.ad_click_counts(stream_table(spark, tables_dir, "ad_click_log"))
+    jobs.run(jobs.publish_updates(counts, out))
+    return jobs.current_result(spark, out, ["province", "ad_id"], ["province", "ad_id", "clicks"], counts.schema)
 
 
-def downloads_by_channel_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def downloads_by_channel_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running downloads per channel read through the offset-addressed marketing source; every
     raw event is also appended to a second output."""
-    out = run_folder(spark, "downloads_by_channel_stream")
+    out = out or run_folder(spark, "downloads_by_channel_stream")
     events = offset_source.stream_offsets(spark, tables_dir, "app_marketing")
+    counts = jobs.download_counts(events)
     jobs.run_all(
         [
             lambda: jobs.append_rows(events.withColumn("tag", F.lit("raw_events")), out, "raw_events"),
-            lambda: jobs.publish_updates(jobs.download_counts(events), out),
+            lambda: jobs.publish_updates(counts, out),
         ]
     )
-    return jobs.current_result(spark, out, ["channel"], ["channel", "downloads"])
+    return jobs.current_result(spark, out, ["channel"], ["channel", "downloads"], counts.schema)
 
 
-def _appended(spark: SparkSession, out: str, columns) -> DataFrame:
-    return spark.read.parquet(f"{out}/{jobs.OUTPUT}").select(*columns)
+def _append(rows: DataFrame, out: str) -> DataFrame:
+    """Run a row-producing job and return all rows in its folder."""
+    jobs.run(jobs.append_rows(rows, out))
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/{jobs.OUTPUT}")
 
 
-def sensor_running_sum_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_running_sum_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-reading running level sums per gauge, computed incrementally."""
-    out = run_folder(spark, "sensor_running_sum_stream")
-    jobs.run(jobs.append_rows(jobs.running_level_sums(stream_table(spark, tables_dir, "water_sensor")), out))
-    return _appended(spark, out, ["seq", "id", "ts", "vc_sum"])
+    out = out or run_folder(spark, "sensor_running_sum_stream")
+    rows = jobs.running_level_sums(stream_table(spark, tables_dir, "water_sensor"))
+    return _append(rows, out).select("seq", "id", "ts", "vc_sum")
 
 
-def sensor_count_window_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_count_window_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each complete group of three readings per gauge, emitted as the stream delivers it."""
-    out = run_folder(spark, "sensor_count_window_stream")
-    jobs.run(jobs.append_rows(jobs.count_windows_of_three(stream_table(spark, tables_dir, "water_sensor")), out))
-    return _appended(spark, out, ["id", "window_no", "first_seq", "last_seq", "vc_sum"])
+    out = out or run_folder(spark, "sensor_count_window_stream")
+    rows = jobs.count_windows_of_three(stream_table(spark, tables_dir, "water_sensor"))
+    return _append(rows, out).select("id", "window_no", "first_seq", "last_seq", "vc_sum")
 
 
-def order_reconciliation_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_reconciliation_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Payments and receipts matched once as two live streams."""
-    out = run_folder(spark, "order_reconciliation_stream")
+    out = out or run_folder(spark, "order_reconciliation_stream")
     matched = jobs.match_payments(stream_table(spark, tables_dir, "order_log"), stream_table(spark, tables_dir, "receipt_log"))
-    jobs.run(jobs.append_rows(matched, out))
-    return _appended(spark, out, ["tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts", "pay_channel"])
+    return _append(matched, out).select("tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts", "pay_channel")
 
 
-def rising_level_alarm_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rising_level_alarm_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Rising-level alarms from live readings using per-gauge event-time timers."""
-    out = run_folder(spark, "rising_level_alarm_stream")
-    jobs.run(jobs.append_rows(jobs.rising_level_alarms(stream_table(spark, tables_dir, "water_sensor")), out))
-    return _appended(spark, out, ["id", "run_start_seq", "run_start_ts", "alarm_ts"])
+    out = out or run_folder(spark, "rising_level_alarm_stream")
+    rows = jobs.rising_level_alarms(stream_table(spark, tables_dir, "water_sensor"))
+    return _append(rows, out).select("id", "run_start_seq", "run_start_ts", "alarm_ts")
 
 
-def sensor_window_stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_window_stream_watermark(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """5-second gauge windows emitted once the 5-second-delay watermark closes them."""
-    out = run_folder(spark, "sensor_window_stream_watermark")
-    jobs.run(jobs.append_rows(jobs.closed_windows(stream_table(spark, tables_dir, "water_sensor")), out))
-    return _appended(spark, out, ["id", "window_start", "window_end", "readings", "vc_sum"])
+    out = out or run_folder(spark, "sensor_window_stream_watermark")
+    rows = jobs.closed_windows(stream_table(spark, tables_dir, "water_sensor"))
+    return _append(rows, out).select("id", "window_start", "window_end", "readings", "vc_sum")
 
 
-def hourly_page_views_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_page_views_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hourly page views appended once the one-hour-delay watermark closes each hour."""
-    out = run_folder(spark, "hourly_page_views_stream")
-    jobs.run(jobs.append_rows(jobs.closed_hourly_page_views(stream_table(spark, tables_dir, "user_behavior")), out))
-    return _appended(spark, out, ["window_start", "window_end", "pv"])
+    out = out or run_folder(spark, "hourly_page_views_stream")
+    rows = jobs.closed_hourly_page_views(stream_table(spark, tables_dir, "user_behavior"))
+    return _append(rows, out).select("window_start", "window_end", "pv")
 
 
-def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_stream_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Ingest the landing zone into typed per-topic tables and a quarantine; per-topic totals."""
-    out = run_folder(spark, "landing_stream_ingest")
+    out = out or run_folder(spark, "landing_stream_ingest")
     jobs.run(jobs.ingest_landing(stream_table(spark, tables_dir, "landing_messages"), out))
     return jobs.ingest_summary(spark, out).select("topic", "messages", "records", "ok", "bad")
 
 
-def marketing_offset_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def marketing_offset_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every marketing event delivered once through a stream read of the offset source."""
-    out = run_folder(spark, "marketing_offset_stream")
+    out = out or run_folder(spark, "marketing_offset_stream")
     events = offset_source.stream_offsets(spark, tables_dir, "app_marketing")
-    jobs.run(jobs.append_rows(events, out))
-    return _appended(spark, out, ["offset", "user_id", "behavior", "channel", "ts_ms"])
+    return _append(events, out).select("offset", "user_id", "behavior", "channel", "ts_ms")
 
 
-def sensor_latest_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sensor_latest_state_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Latest reading and reading count per gauge, upserted into a keyed table per micro-batch."""
-    out = run_folder(spark, "sensor_latest_state_stream")
+    out = out or run_folder(spark, "sensor_latest_state_stream")
     jobs.run(jobs.latest_state_upserts(stream_table(spark, tables_dir, "water_sensor"), out))
     return jobs.current_latest_state(spark, out).select("id", "seq", "ts", "vc", "readings")

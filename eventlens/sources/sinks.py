@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_routed(df: DataFrame, path: str, route_col: str, mode: str = "overwrite") -> None:
@@ -41,9 +42,17 @@ def write_batch_changelog(batch: DataFrame, batch_id: int, path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
-def latest_from_changelog(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The newest version of every key in a changelog written by ``write_batch_changelog``."""
-    log = spark.read.parquet(path)
+def latest_from_changelog(
+    spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """The newest version of every key in a changelog written by ``write_batch_changelog``.
+
+    ``schema`` is that of the rows written; with it a changelog without any row can be read too.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(StructType([*schema.fields, StructField("batch_id", LongType())]))
+    log = reader.parquet(path)
     if not keys:
         newest = log.agg(F.max("batch_id").alias("batch_id"))
         return log.join(newest, on="batch_id").select(*columns)

@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from eventlens.functions.text import tokens
 from eventlens.session import ensure_stream_state_store
@@ -26,6 +27,8 @@ CHANGELOG = "changelog"
 CHECKPOINT = "_checkpoint"
 OUTPUT = "output"
 
+LATEST_STATE = "id string, seq bigint, ts bigint, vc int, readings bigint"
+
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -54,9 +57,11 @@ def publish_updates(counts: DataFrame, out: str, available_now: bool = True) ->
     return _start(writer, f"{out.rstrip('/')}/{CHECKPOINT}/updates", available_now)
 
 
-def current_result(spark: SparkSession, out: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def current_result(
+    spark: SparkSession, out: str, keys: Sequence[str], columns: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
     """The newest published row per key."""
-    return sinks.latest_from_changelog(spark, f"{out.rstrip('/')}/{CHANGELOG}", keys, columns)
+    return sinks.latest_from_changelog(spark, f"{out.rstrip('/')}/{CHANGELOG}", keys, columns, schema)
 
 
 def word_counts(lines: DataFrame, column: str = "line") -> DataFrame:
@@ -274,7 +279,7 @@ def latest_state_upserts(readings: DataFrame, out: str, available_now: bool = Tr
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = [v for v in _versions(spark, root) if v < batch_id]
-        state = spark.read.parquet(f"{root}/v={earlier[-1]}") if earlier else None
+        state = spark.read.schema(LATEST_STATE).parquet(f"{root}/v={earlier[-1]}") if earlier else None
         merge_latest(state, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
 
     writer = rows.writeStream.foreachBatch(merge)
@@ -287,7 +292,7 @@ def current_latest_state(spark: SparkSession, out: str) -> DataFrame:
     versions = _versions(spark, root)
     if not versions:
         raise ValueError(f"no state under {root}")
-    return spark.read.parquet(f"{root}/v={versions[-1]}")
+    return spark.read.schema(LATEST_STATE).parquet(f"{root}/v={versions[-1]}")
 
 
 # --- landing-zone ingest -------------------------------------------------------------------
@@ -315,8 +320,8 @@ def ingest_landing(landing: DataFrame, out: str, available_now: bool = True, ded
 
     A position (topic, partition, offset) is kept once across the whole run: the streaming
     de-duplication state remembers seen positions. With ``dedupe_delay`` only positions that recent
-    in ingest time are looked up, and late messages are kept too. Each micro-batch writes under its batch id, so a replayed batch overwrites its
-    own files instead of adding rows twice.
+    in ingest time are looked up, and late messages are kept too. Each micro-batch writes under its batch
+    id, so a replayed batch overwrites its own files instead of adding rows twice.
 
     Output: ``<out>/typed/<topic>/batch_id=N`` with the topic's typed columns and
     ``<out>/quarantine/batch_id=N`` with topic, position and record text of bad records and of all
@@ -353,12 +358,15 @@ def ingest_landing(landing: DataFrame, out: str, available_now: bool = True, ded
 
 def typed_records(spark: SparkSession, out: str, topic: str) -> DataFrame:
     """The typed table of one topic written by ``ingest_landing``."""
-    return spark.read.parquet(f"{out.rstrip('/')}/typed/{topic}").drop("batch_id")
+    fields = ", ".join(f"{f.name} {f.kind}" for f in messages.TOPIC_FIELDS[topic])
+    schema = f"partition int, offset bigint, record_no int, record string, {fields}"
+    return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/typed/{topic}").drop("batch_id")
 
 
 def quarantined_records(spark: SparkSession, out: str) -> DataFrame:
     """Bad records of every topic written by ``ingest_landing``."""
-    return spark.read.parquet(f"{out.rstrip('/')}/quarantine").drop("batch_id")
+    schema = "topic string, partition int, offset bigint, record_no int, record string"
+    return spark.read.schema(schema).parquet(f"{out.rstrip('/')}/quarantine").drop("batch_id")
 
 
 def ingest_summary(spark: SparkSession, out: str) -> DataFrame:

@@ -8,9 +8,10 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import clicks, sensors, text
+from eventlens.plans import clicks, sensors, streams, text
 from eventlens.sources import offset_source
 from eventlens.streaming import jobs
 from eventlens.tables import SCHEMAS, read_table, stream_table
@@ -372,3 +373,45 @@ def test_ingest_keeps_unlisted_topics_and_late_messages(spark, tmp_path):
     typed = jobs.typed_records(spark, f"{tmp_path}/out", "sensor").select("offset").collect()
     assert sorted(r.offset for r in typed) == [1, 5]
     assert [r.topic for r in jobs.quarantined_records(spark, f"{tmp_path}/out").collect()] == ["refund"]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.word_count_stream,
+        streams.page_views_stream,
+        streams.unique_visitors_stream,
+        streams.ad_clicks_by_province_stream,
+        streams.downloads_by_channel_stream,
+        streams.sensor_running_sum_stream,
+        streams.sensor_count_window_stream,
+        streams.order_reconciliation_stream,
+        streams.rising_level_alarm_stream,
+        streams.sensor_window_stream_watermark,
+        streams.hourly_page_views_stream,
+        streams.landing_stream_ingest,
+        streams.marketing_offset_stream,
+        streams.sensor_latest_state_stream,
+    ],
+)
+def test_stream_over_tables_without_rows_gives_no_rows(spark, tmp_path, job):
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = job(spark, str(tmp_path)).collect()
+    assert all(set(r) == {0} for r in got)  # grand totals may be one row of zero
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "batch"),
+    [
+        (streams.page_views_stream, "user_behavior", clicks.page_views),
+        (streams.sensor_running_sum_stream, "water_sensor", sensors.sensor_running_sum),
+    ],
+)
+def test_second_call_with_the_same_folder_continues_the_job(spark, small_tables, tmp_path, job, table, batch):
+    landing, out = tmp_path / "tables", str(tmp_path / "job")
+    landing.mkdir()
+    for i, chunk in enumerate(split_table(small_tables, table, 2)):
+        land(str(landing), table, chunk, i)
+        got = job(spark, str(landing), out)
+    assert rows_of(got) == rows_of(batch(spark, small_tables).select(*got.columns))
