@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from eventlens.llm.contamination import benchmark_leaks, tile, without_leaks
 from eventlens.llm.language import identify_languages, keep_identified, learn_languages
-from eventlens.llm.licenses import scan_licenses
+from eventlens.llm.licenses import SIMILARITY, TEMPLATES, LicenseTemplates, scan_licenses
 from eventlens.llm.toxicity import FuzzyLexicon, ToxicityModel, score_toxicity
 from tests.llm.rows import DOCUMENTS, documents, words
 
@@ -75,6 +76,46 @@ def test_licences(spark):
     assert scan_licenses(documents(spark)).where("license is not null").count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:"""
+GNU = """This {} is free software; you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation; either version {} of the License, or
+(at your option) any later version."""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution."""
+BSD_3 = f"""{BSD_2}
+3. Neither the name of the University nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission."""
+NOTICES = [
+    ("MIT", MIT),
+    ("GPL-2.0", GNU.format("program", "", "2")),
+    ("GPL-3.0", GNU.format("program", "", "3")),
+    ("LGPL-2.1", GNU.format("library", "Lesser ", "2.1")),
+    ("LGPL-3.0", GNU.format("library", "Lesser ", "3")),
+    ("AGPL-3.0", GNU.format("program", "Affero ", "3")),
+    ("BSD-2-Clause", BSD_2),
+    ("BSD-3-Clause", BSD_3),
+]
+
+
+@pytest.mark.parametrize(("name", "notice"), NOTICES)
+def test_standard_notices_in_full(name, notice):
+    found = LicenseTemplates(TEMPLATES, SIMILARITY).scan(f"Copyright (c) 2020 A. Writer\n\n{notice}\n\nMore text.")
+    assert [f[0] for f in found] == [name]
+
+
 def test_reordered_benchmark_items_are_found(spark):
     rng = random.Random(2)
     item = [f"w{i}" for i in range(40)]
