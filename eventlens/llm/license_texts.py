@@ -50,6 +50,11 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
 
+_MPL_1 = """
+The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not use this
+file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/
+"""
+
 # Name in full, short name, version and date of the text.
 _GNU = {
     "GPL-1.0": ("GNU General Public License", "GPL", "1", "February 1989"),
@@ -70,6 +75,8 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+_VERBS = ("licensed", "released", "distributed")
+
 _NAMES = {
     "MIT": ["MIT License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
@@ -84,7 +91,7 @@ def _templates() -> dict[str, list[str]]:
     names = dict(_NAMES)
     for license_, (full, short, version, date) in _GNU.items():
         kind = "library" if short == "LGPL" else "program"
-        names[license_] = [f"{full}, version {version}", f"{full} v{version}", f"GNU {short} v{version}"]
+        names[license_] = [f"GNU {short} v{version}"]
         start = f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the {full}"
         out[license_] += [
             f"{start} as published by the Free Software Foundation, either version {version} of the License, or (at your "
@@ -92,10 +99,12 @@ def _templates() -> dict[str, list[str]]:
             f"{start} as published by the Free Software Foundation, version {version} of the License.",
             f"{start} version {version} as published by the Free Software Foundation.",
             f"This work is licensed under the {full}, version {version}.",
+            # With "is", a mere mention of these long names stays unlike the notice.
+            *(f"is {verb} under the {full} {v}{version}" for verb in _VERBS for v in ("version ", "v")),
             f"{full} Version {version}, {date}",
         ]
     for license_, known in names.items():
-        out[license_] += [f"{verb} under the {name}." for name in known for verb in ("Licensed", "Released", "Distributed")]
+        out[license_] += [f"{verb} under the {name}." for name in known for verb in _VERBS]
     for short, full in _CREATIVE_COMMONS.items():
         for version, area in (("4.0", "International"), ("3.0", "Unported")):
             out[f"CC-{short}-{version}"] += [
@@ -109,6 +118,7 @@ def _templates() -> dict[str, list[str]]:
         out["BSD-3-Clause"].append(_BSD + _BSD_CONDITIONS + _BSD_ENDORSEMENT + disclaimer)
     out["BSD-3-Clause"].append(_BSD)
     out["MPL-2.0"] += ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", _MPL]
+    out["MPL-1.1"].append(_MPL_1)
     out["CC0-1.0"] += ["Licensed under CC0 1.0.", "Dedicated to the public domain under CC0 1.0 Universal."]
     out["Proprietary"] += ["All rights reserved.", "Copyright. All rights reserved."]
     return dict(out)

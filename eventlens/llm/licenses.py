@@ -1,16 +1,18 @@
 """Licence notices in documents.
 
-Lines, paragraphs and whole texts are normalised and compared with licence templates by the Dice
-coefficient of their word bigrams. A template is only compared with passages of a size at which the
-coefficient can reach the threshold.
+The words of a text are compared with licence templates by the Dice coefficient of their word pairs. A notice may
+stand anywhere: in a longer line, over several lines or behind comment marks. Each template is compared with every run
+of words of a size at which the coefficient can reach the threshold, around pairs that such a run cannot do without.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,76 +21,124 @@ from eventlens.llm.license_texts import TEMPLATES
 from eventlens.llm.storage import documents
 
 SIMILARITY = 0.8
-
-_WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
-_PARAGRAPH = re.compile(r"\n[ \t]*\n")
-
-
-def bigrams(text: str) -> Counter:
-    """The word pairs of a normalised text: lower case, marks dropped, a mark for either end."""
-    words = ["", *_WORD.findall(text.lower()), ""]
-    return Counter(zip(words, words[1:])) if len(words) > 2 else Counter()
-
-
-def dice(a: Counter, b: Counter) -> float:
-    return 2 * sum((a & b).values()) / max(sum(a.values()) + sum(b.values()), 1)
+RESERVED = "Proprietary"
+HEADER_WORDS = 20
+_STARTS = 1024  # passages compared at once begin at so many words
+
+_WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
+
+
+def _words(text: str) -> list[str]:
+    return " ".join(_WORD.findall(text)).lower().split()
+
+
+class Template:
+    """One wording of a notice. Its size, like a passage's, is the number of word pairs and a mark for either end."""
+
+    def __init__(self, license_: str, words: list[str], similarity: float):
+        self.license, self.words, self.similarity = license_, words, similarity
+        self.pairs = Counter(zip(words, words[1:]))
+        self.size = len(words) + 1
+        self.longest = int(self.size * (2 - similarity) / similarity + 1e-9)
+        self.least = math.ceil(self.size * similarity / (2 - similarity) - 1e-9)
+
+    def signs(self) -> list[tuple[str, ...]]:
+        """Pairs of which every similar passage has at least one, long words first: without them, too few are left."""
+        if len(self.words) == 1:
+            return [tuple(self.words)]
+        spare, out = self.least - 3, []
+        for pair in sorted(self.pairs, key=lambda p: (len(p[0]) + len(p[1]), p)):
+            spare -= self.pairs[pair]
+            if spare < 0:
+                out.append(pair)
+        return out
+
+    def passages(self, words: list[str], places: list[int]) -> Iterator[tuple[int, float, int, int]]:
+        """``(weight, similarity, first word, last word)`` of similar passages around these places, the best one for each
+        first word. The weight is the number of shared pairs less those that only one side has."""
+        low = high = 0
+        for place in places:
+            if place - self.longest > high:
+                yield from self._compare(words, low, high)
+                low = place - self.longest
+            elif not high:
+                low = max(place - self.longest, 0)
+            high = min(place + self.longest, len(words))
+        yield from self._compare(words, low, high)
+
+    def _compare(self, words: list[str], low: int, high: int) -> Iterator[tuple[int, float, int, int]]:
+        part = words[low:high]
+        # A pair counts as often as the template has it: only in passages that begin after this earlier place.
+        earlier = np.full(len(part) + self.longest, len(part))
+        last = {pair: deque([-1] * count, count) for pair, count in self.pairs.items()}
+        for k, pair in enumerate(zip(part, part[1:])):
+            if pair in last:
+                earlier[k] = last[pair][0]
+                last[pair].append(k)
+        if (earlier < len(part)).sum() < self.least - 2:
+            return
+        opens, shuts = np.zeros((2, len(earlier)), dtype=np.int64)
+        opens[: len(part)] = [w == self.words[0] for w in part]
+        shuts[: len(part)] = [w == self.words[-1] for w in part]
+        starts, sizes = np.flatnonzero((earlier < len(part)) | (opens > 0)), np.arange(2, self.longest + 1)
+        for i in range(0, len(starts), _STARTS):
+            start = starts[i : i + _STARTS, None]
+            ends = start + sizes - 2
+            shared = opens[start] + shuts[ends]
+            shared[:, 1:] += np.cumsum(earlier[ends[:, :-1]] < start, axis=1)
+            alike = 2 * shared / (self.size + sizes)
+            best = alike.argmax(axis=1)
+            for row in np.flatnonzero(alike.max(axis=1) >= self.similarity - 1e-9):
+                n = best[row]
+                weight = 3 * shared[row, n] - self.size - sizes[n]
+                yield int(weight), float(alike[row, n]), low + int(start[row, 0]), low + int(ends[row, n])
 
 
 class LicenseTemplates:
-    """Templates grouped by size, with the words that all templates use."""
+    """Templates by the pairs that lead to them."""
 
     def __init__(self, templates: dict[str, list[str]], similarity: float):
-        self.similarity = similarity
-        self.known = [(name, grams) for name, texts in templates.items() for grams in map(bigrams, texts) if grams]
-        self.by_size: dict[int, list[tuple[str, Counter]]] = defaultdict(list)
-        for name, grams in self.known:
-            size = sum(grams.values())
-            low, high = size * similarity / (2 - similarity), size * (2 - similarity) / similarity
-            for n in range(int(-(-low // 1)), int(high) + 1):
-                self.by_size[n].append((name, grams))
-        owners: dict[str, int] = Counter(w for _, grams in self.known for w in {x for pair in grams for x in pair if x})
-        # Every notice has one of these; a passage with none of them needs no closer look.
-        self.signs = self._signs(owners)
-
-    def _signs(self, owners: dict[str, int]) -> re.Pattern:
-        """A few words that together occur in every template, taken most frequent first."""
-        open_, chosen = [{x for pair in grams for x in pair if len(x) > 3} for _, grams in self.known], []
-        while any(open_):
-            best = max({w for words in open_ for w in words}, key=lambda w: (sum(w in x for x in open_), len(w), w))
-            chosen.append(best)
-            open_ = [words for words in open_ if best not in words]
-            open_ = [words for words in open_ if words]
-        return re.compile("|".join(map(re.escape, chosen)) or r"(?!)", re.IGNORECASE)
-
-    def match(self, passage: str) -> tuple[str, float] | None:
-        grams = bigrams(passage)
-        best = max(
-            ((dice(grams, template), name) for name, template in self.by_size.get(sum(grams.values()), ())), default=None
-        )
-        return (best[1], best[0]) if best and best[0] >= self.similarity else None
+        known = {(name, *_words(text)) for name, texts in templates.items() for text in texts}
+        self.signs: dict[tuple[str, ...], list[Template]] = defaultdict(list)
+        for name, *words in sorted(known):
+            if words:
+                template = Template(name, words, similarity)
+                for sign in template.signs():
+                    self.signs[sign].append(template)
+        self.signs = dict(self.signs)
+        self.single = any(len(sign) == 1 for sign in self.signs)
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
-        """``(licence, similarity, start, end)`` of every notice: the passage most like each licence."""
+        """``(licence, similarity, start, end)`` of every licence's notice, the most similar one if it has several.
+
+        Where passages overlap, the one with the greatest weight counts, so that a notice is not taken for another
+        version's. A reservation of all rights next to a licence is part of that licence's header.
+        """
+        words, near = _words(text), defaultdict(list)
+        places = [(k, pair) for k, pair in enumerate(zip(words, words[1:])) if pair in self.signs]
+        if self.single:
+            places += [(k, (w,)) for k, w in enumerate(words) if (w,) in self.signs]
+        if not places:
+            return []
+        for k, sign in places:
+            for template in self.signs[sign]:
+                near[template].append(k)
+        alike = [(*p, t.license) for t, at in near.items() for p in t.passages(words, at)]
+        taken, notices = bytearray(len(words)), []
+        for _, similarity, first, last, name in sorted(alike, key=lambda p: (-p[0], -p[1], p[2:])):
+            if taken.find(1, first, last + 1) < 0:
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                notices.append((name, similarity, first, last))
+        granted = [(first, last) for name, _, first, last in notices if name != RESERVED]
         found: dict[str, tuple[float, int, int]] = {}
-        lines, seen = set(), None
-        for sign in self.signs.finditer(text):
-            start, end = text.rfind("\n", 0, sign.start()) + 1, text.find("\n", sign.end())
-            lines.add((start, len(text) if end < 0 else end))
-        if not lines:
+        for name, similarity, first, last in sorted(notices, key=lambda p: p[2]):
+            header = any(a - last <= HEADER_WORDS and first - b <= HEADER_WORDS for a, b in granted)
+            if not (name == RESERVED and header) and (name not in found or similarity > found[name][0]):
+                found[name] = (similarity, first, last)
+        if not found:
             return []
-        blocks, last = {(0, len(text))}, 0
-        for gap in _PARAGRAPH.finditer(text):
-            blocks.add((last, gap.start()))
-            last = gap.end()
-        blocks.add((last, len(text)))
-        first, final = min(lines)[0], max(lines)[1]
-        longest = 12 * max(self.by_size)  # characters; a much longer passage is above every template's size bound
-        blocks = {b for b in blocks if b[0] <= final and b[1] >= first and b[1] - b[0] <= 4 * longest}
-        for start, end in sorted(lines | blocks):
-            seen = self.match(text[start:end])
-            if seen and (seen[0] not in found or seen[1] > found[seen[0]][0]):
-                found[seen[0]] = (seen[1], start, end)
-        return [(name, *rest) for name, rest in sorted(found.items())]
+        spans = [m.span() for m in _WORD.finditer(text)]
+        return [(name, s, spans[first][0], spans[last][1]) for name, (s, first, last) in sorted(found.items())]
 
 
 _SCHEMA = "doc_id long, license string, similarity double, start int, end int"

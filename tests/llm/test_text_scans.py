@@ -116,6 +116,42 @@ def test_standard_notices_in_full(name, notice):
     assert [f[0] for f in found] == [name]
 
 
+APACHE = """# Copyright 2020 A. Writer. All rights reserved.
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#     http://www.apache.org/licenses/LICENSE-2.0
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS.
+import os"""
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (APACHE, ["Apache-2.0"]),
+        ("The tool was Released under the MIT License. It reads tables and writes them again.", ["MIT"]),
+        *((f"first line\n{notice}\nnext line".replace("\n", "\n// "), [name]) for name, notice in NOTICES),
+        (f"{NOTICES[1][1]} And then:\n{NOTICES[2][1]}", ["GPL-2.0", "GPL-3.0"]),
+        ("All rights reserved. " + "Some more words. " * 20 + "Licensed under CC BY 4.0.", ["CC-BY-4.0", "Proprietary"]),
+        ("It was made available under the GNU Lesser General Public License, version 2.1, last year.", ["LGPL-2.1"]),
+        ("An essay about the GNU Lesser General Public License, version 2.1, and others.", []),
+        ("The licence of the poet is under the general terms of the public.", []),
+    ],
+)
+def test_notices_within_other_text(text, names):
+    found = LicenseTemplates(TEMPLATES, SIMILARITY).scan(text)
+    assert [f[0] for f in found] == names
+
+
+def test_passage_of_a_notice():
+    text = "İstanbul: the tool was released\n * under the MIT License, then sold."
+    [(name, similarity, start, end)] = LicenseTemplates(TEMPLATES, SIMILARITY).scan(text)
+    assert (name, similarity, text[start:end]) == ("MIT", 1.0, "released\n * under the MIT License")
+    assert LicenseTemplates({"X": ["xyzzy"]}, SIMILARITY).scan("say xyzzy now") == [("X", 1.0, 4, 9)]
+
+
 def test_reordered_benchmark_items_are_found(spark):
     rng = random.Random(2)
     item = [f"w{i}" for i in range(40)]
