@@ -18,7 +18,7 @@ from eventlens.llm.storage import documents, held_out
 
 DIMENSIONS = 512
 UNKNOWN = "und"
-JUDGED_CHARS = 200
+UNJUDGED_TRIGRAMS = 16
 _CODES = 128  # letter codes; 0 stands for everything between words
 
 
@@ -109,11 +109,22 @@ class LanguageModel:
         self.prototypes = (prototypes / np.where(norms == 0, 1, norms)).astype(np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        profiles = _profiles()
-        trigrams = profiles.trigrams(text or "")
+        return self._nearest(_profiles().trigrams(text or ""))
+
+    def knows(self, text: str | None, least: float) -> bool:
+        """Whether a text is in one of the languages: its cosine reaches ``least``, or less if the text is short.
+
+        The fewer trigrams a text has, the lower its cosine with its own language. The limit is at ``least`` from
+        176 trigrams on and falls to 0 at ``UNJUDGED_TRIGRAMS``, where texts of any language score alike.
+        """
+        trigrams = _profiles().trigrams(text or "")
+        language, score = self._nearest(trigrams)
+        return language != UNKNOWN and score >= least * min(1.0, 1.1 * (1 - UNJUDGED_TRIGRAMS / len(trigrams)))
+
+    def _nearest(self, trigrams: np.ndarray) -> tuple[str, float]:
         if not len(trigrams) or not self.languages:
             return UNKNOWN, 0.0
-        vector = profiles.bundle(trigrams)
+        vector = _profiles().bundle(trigrams)
         alike = self.prototypes @ vector / max(float(np.linalg.norm(vector)), 1e-9)
         best = int(np.argmax(alike))
         return self.languages[best], min(max(float(alike[best]), 0.0), 1.0)
@@ -162,17 +173,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.2) -> DataFrame:
     """Keep the rows of ``docs`` whose text is in one of the learned languages.
 
-    Texts without letters go, and so do texts of ``JUDGED_CHARS`` or more whose cosine is below ``least``.
-    A shorter text has too few trigrams for a low cosine to mean anything, so it stays.
+    Texts without letters go, and so do texts whose cosine is too low for their length (``LanguageModel.knows``).
     """
     place = docs.columns.index("text")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for text in batch.column(place).to_pylist():
-                lang, score = model.predict(text)
-                keep.append(lang != UNKNOWN and (score >= least or len(text) < JUDGED_CHARS))
+            keep = [model.knows(text, least) for text in batch.column(place).to_pylist()]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)

@@ -34,6 +34,18 @@ def test_held_out_languages(spark):
     assert learn_languages(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_short_texts_in_other_languages_go(spark):
+    rng = random.Random(6)
+    own = [(i, made_up(rng, lang, 4 + i % 20), lang, None, None) for i, lang in enumerate(list(SYLLABLES) * 40)]
+    foreign = [
+        "Вчера вечером мы долго гуляли по набережной и говорили о книгах, которые прочитали этим летом.",
+        "Wczoraj wieczorem długo spacerowaliśmy nad rzeką i rozmawialiśmy o książkach, a potem o domu.",
+    ]
+    docs = spark.createDataFrame([*own, *((1000 + i, t, None, None, None) for i, t in enumerate(foreign))], DOCUMENTS)
+    kept = keep_identified(docs, learn_languages(docs)).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(120))
+
+
 def one_edit(a, b):
     if a == b or abs(len(a) - len(b)) > 1:
         return a == b
