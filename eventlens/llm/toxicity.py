@@ -30,13 +30,32 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
-_QUOTES = np.zeros(256, dtype=bool)
-_QUOTES[ord('"')] = True
+# Marks that open and close a quotation in each style. A curly apostrophe closes only what a single mark opened.
+_QUOTES = (('"', '"'), ("“”„‟", "“”„‟"), ("«»‹›", "«»‹›"), ("‘‚", "’‘"))
+_FIXED_SPACES = "\u00a0\u202f"  # between French quotation marks and the words
+_MARKS = sorted({mark for style in _QUOTES for marks in style for mark in marks} | set(_FIXED_SPACES))
 EXACT, MISSPELLED, QUOTED = 2, 1, 2
 KINDS = ("misspelled", "exact", "misspelled in quotes", "exact in quotes")
 _PRIOR = np.array([0.7, 0.9, 0.3, 0.4])
 
 
+def _mark_places(data: np.ndarray) -> dict[str, np.ndarray]:
+    """Where each quotation mark and fixed space begins in UTF-8 text."""
+    leads = {lead: np.flatnonzero(data == lead) for lead in {mark.encode()[0] for mark in _MARKS}}
+    out = {}
+    for mark in _MARKS:
+        lead, *rest = mark.encode()
+        places = leads[lead][leads[lead] < len(data) - len(rest)]
+        for i, byte in enumerate(rest, 1):
+            places = places[data[places + i] == byte]
+        out[mark] = places
+    return out
+
+
+def _any_between(places: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.searchsorted(places, high) > np.searchsorted(places, low)
+
+
 class FuzzyLexicon:
     """Recognises words within one edit of a term, and words that begin with a stem.
 
@@ -110,6 +129,10 @@ class FuzzyLexicon:
         """The text, the kind (a place in ``KINDS``) and the final state of every hit in a block."""
         inside = np.zeros(len(data) + 2, dtype=bool)
         inside[1:-1] = _IN_WORD[data]
+        marks = _mark_places(data)
+        for mark, places in marks.items():
+            for i in range(len(mark.encode())):
+                inside[1 + places + i] = False
         begins, ends = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         cuts = offsets[1:-1]
         cuts = cuts[(cuts > 0) & (cuts < len(data))]
@@ -125,10 +148,13 @@ class FuzzyLexicon:
             alive = alive[state[alive] > 0]
         hit = np.sort(np.concatenate(found))
         text = np.searchsorted(offsets, start[hit], "right") - 1
-        quotes = np.concatenate([[0], np.cumsum(_QUOTES[data])])
-        opened = quotes[start[hit]] > quotes[np.maximum(start[hit] - CONTEXT_BYTES, offsets[text])]
-        shut = quotes[np.minimum(end[hit] + CONTEXT_BYTES, offsets[text + 1])] > quotes[end[hit]]
-        return text, self.accept[state[hit]] - 1 + QUOTED * (opened & shut), state[hit]
+        before = np.maximum(start[hit] - CONTEXT_BYTES, offsets[text])
+        after = np.minimum(end[hit] + CONTEXT_BYTES, offsets[text + 1])
+        quoted = np.zeros(len(hit), dtype=bool)
+        for opening, closing in _QUOTES:
+            opened = np.any([_any_between(marks[m], before, start[hit]) for m in opening], axis=0)
+            quoted |= opened & np.any([_any_between(marks[m], end[hit], after) for m in closing], axis=0)
+        return text, self.accept[state[hit]] - 1 + QUOTED * quoted, state[hit]
 
 
 def _hit_counts(lexicon: FuzzyLexicon, column: pa.Array) -> np.ndarray:

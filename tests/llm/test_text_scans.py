@@ -76,6 +76,21 @@ def test_toxicity_scores(spark):
     assert score_toxicity(documents(spark), model).where("predicted = 1").count() == 0
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "””", "«»", "»«", "‹›", "‘’", "‚‘", ("«\u00a0", "\u00a0»")])
+def test_reported_insults_in_any_quotation_marks(marks):
+    opening, closing = marks
+    model = ToxicityModel(["grumbleface"])  # a made-up insult
+    scores = model.scores(
+        pa.array([f"they wrote {opening}{said}{closing} there" for said in ("grumbleface", "you grumbleface, go")])
+    )
+    assert ((scores > 0.03) & (scores < 0.5)).all()
+
+
+def test_apostrophes_do_not_quote():
+    model = ToxicityModel(["grumbleface"])  # a made-up insult
+    assert (model.scores(pa.array(["You don’t see it, grumbleface, it’s over", '"Yes". You grumbleface, it’s over'])) > 0.5).all()
+
+
 def test_licences(spark):
     rows = [
         (1, "Some text.\nReleased under the MIT license", None, None, None),
