@@ -21,14 +21,34 @@ from eventlens.llm.words import mix, text_blocks, word_hashes
 from eventlens.operators.ordered import bucketing
 
 COORDINATES = 128
-_AT_ONCE = 16
-_BLOCK_BYTES = 2 << 20
+_AT_ONCE = 8
+_BLOCK_BYTES = 8 << 20
+_CELLS = 1 << 16
 _LOW = np.uint64((1 << 32) - 1)
 
 
-def _uniform(bits: np.ndarray) -> np.ndarray:
-    """Numbers strictly between 0 and 1 from the lower 32 bits."""
-    return ((bits & _LOW).astype(np.float64) + 0.5) / (1 << 32)
+def _gamma_quantiles(shares: np.ndarray) -> np.ndarray:
+    """Where the Gamma(2, 1) distribution reaches the given shares: solve 1 - (1 + x) * exp(-x) = share."""
+    x = np.sqrt(2 * shares)
+    for _ in range(60):  # Newton's method
+        x -= (1 - shares - (1 + x) * np.exp(-x)) / (x * np.exp(-x))
+    return x
+
+
+_GAMMA = _gamma_quantiles((np.arange(_CELLS) + 0.5) / _CELLS)
+_LOG_GAMMA, _GAMMA = np.log(_GAMMA).astype(np.float32), _GAMMA.astype(np.float32)
+
+
+def _log_gamma(bits: np.ndarray) -> np.ndarray:
+    """The logarithm of Gamma(2, 1) numbers from 32 random bits, of which the upper 16 choose a quantile.
+
+    Among the lowest quantiles, where the least of many samples lies, it is worked out from all bits.
+    """
+    out = _LOG_GAMMA.take(bits >> 16)
+    low = np.flatnonzero(bits < 256 << 16)
+    root = np.sqrt((2 * bits.ravel()[low].astype(np.float64) + 1) / _CELLS**2)
+    out.ravel()[low] = np.log(root + root**2 / 3 + root**3 * 11 / 72)
+    return out
 
 
 def _samples(terms: np.ndarray, weights: np.ndarray, coordinates: np.ndarray) -> np.ndarray:
@@ -38,17 +58,15 @@ def _samples(terms: np.ndarray, weights: np.ndarray, coordinates: np.ndarray) ->
     t = floor(log(weight) / r + b). The term with the least c / exp(r * (t - b + 1)) is the document's sample.
     """
     seeds = mix((coordinates + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-    one = mix(terms[:, None] ^ seeds)
-    two = mix(one + np.uint64(0xD1B54A32D192ED03))
-    three = mix(two + np.uint64(0x8CB92BA72F3D8DD7))
-    r = -np.log(_uniform(one) * _uniform(one >> np.uint64(32)))
-    c = -np.log(_uniform(two) * _uniform(two >> np.uint64(32)))
-    b = _uniform(three)
-    t = np.floor(np.log(weights)[:, None] / r + b)
-    off = (np.log(c) - r * (t - b + 1)).astype(np.float32).view(np.int32).astype(np.int64)
-    order = np.where(off < 0, ~off, off | (1 << 31)) & int(_LOW)
-    identity = mix(one + t.astype(np.int64).view(np.uint64)) >> np.uint64(32)
-    return (order.view(np.uint64) << np.uint64(32)) | identity
+    bits = mix(terms[:, None] ^ seeds)
+    low = (bits & _LOW).view(np.int64)
+    r = _GAMMA.take(low & 0xFFFF)
+    b = (low >> 16).astype(np.float32) / np.float32(_CELLS)
+    t = np.floor(np.log(weights).astype(np.float32)[:, None] / r + b)
+    off = (_log_gamma((bits >> np.uint64(32)).view(np.int64)) - r * (t - b + 1)).view(np.int32)
+    order = off ^ ((off >> 31) | np.int32(-(1 << 31)))  # sorts as the numbers do when read as unsigned
+    identity = (bits + t.astype(np.int32).astype(np.uint64)) * np.uint64(0xD1B54A32D192ED03) >> np.uint64(32)
+    return (order.view(np.uint32).astype(np.uint64) << np.uint64(32)) | identity
 
 
 def _block_fingerprints(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
@@ -69,7 +87,7 @@ def _block_fingerprints(data: np.ndarray, offsets: np.ndarray, size: int) -> np.
     for at in range(0, size, _AT_ONCE):
         coordinates = np.arange(at, min(at + _AT_ONCE, size), dtype=np.uint64)
         samples = np.concatenate([_samples(terms[i : i + 4096], weights[i : i + 4096], coordinates) for i in range(0, len(terms), 4096)])
-        out[filled, at : at + len(coordinates)] = np.minimum.reduceat(samples[place], starts, axis=0) & np.uint64(0xFFFF)
+        out[filled, at : at + len(coordinates)] = np.minimum.reduceat(samples.take(place, axis=0), starts, axis=0) & np.uint64(0xFFFF)
     return out
 
 
@@ -137,8 +155,10 @@ def _compared(size: int, names: list[str]):
         for _, text, following in rows[:upto]:
             cut = len(text) // 3
             edited.append(text[: len(text) - cut] + (following or "")[:cut])
-        own = text_fingerprints(pa.array([x[1] for x in rows], pa.large_string()), size)
-        new = text_fingerprints(pa.array(edited, pa.large_string()), size)
+        # a text beside its copy: they share most terms, which are then sampled once
+        texts = [x for pair in zip((x[1] for x in rows), edited) for x in pair] + [x[1] for x in rows[upto:]]
+        found = text_fingerprints(pa.array(texts, pa.large_string()), size)
+        own, new = np.concatenate([found[: 2 * upto : 2], found[2 * upto :]]), found[1 : 2 * upto : 2]
         follows = np.array([x[2] is not None for x in rows[:upto]], dtype=bool)
         alike = np.where(follows, likeness(own[:upto], own[1 : upto + 1] if len(own) > upto else own[:upto]), 0.0)
         columns = [
