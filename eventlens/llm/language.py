@@ -20,6 +20,10 @@ DIMENSIONS = 512
 UNKNOWN = "und"
 UNJUDGED_TRIGRAMS = 16
 _CODES = 128  # letter codes; 0 stands for everything between words
+_STORED = 1 << 15  # trigram vectors held at a time
+_AT_ONCE = 1 << 12
+_TRIGRAMS = 1 << 18
+_ROWS = 256
 
 
 def _letter_codes() -> np.ndarray:
@@ -37,13 +41,13 @@ def _letter_codes() -> np.ndarray:
 
 
 class Profiles:
-    """Trigram vectors, made when they are first needed."""
+    """Trigram vectors, made when they are first needed. Only so many are held; then they are made anew."""
 
     def __init__(self):
         self._letters = np.random.default_rng(5).choice(np.array([-1, 1], np.int8), (_CODES, DIMENSIONS))
         self._codes = _letter_codes()
         self._row = np.full(_CODES**3, -1, dtype=np.int32)
-        self._vectors = np.empty((0, DIMENSIONS), dtype=np.float32)
+        self._vectors = np.empty((_STORED, DIMENSIONS), dtype=np.float32)
         self._used = 0
 
     def trigrams(self, text: str) -> np.ndarray:
@@ -61,19 +65,23 @@ class Profiles:
     def bundle(self, trigrams: np.ndarray) -> np.ndarray:
         """The sum of the vectors of these trigrams."""
         kinds, counts = np.unique(trigrams, return_counts=True)
-        new = kinds[self._row[kinds] < 0]
+        total = np.zeros(DIMENSIONS, dtype=np.float32)
+        for at in range(0, len(kinds), _AT_ONCE):
+            part = kinds[at : at + _AT_ONCE]
+            self._hold(part[self._row[part] < 0], part)
+            total += counts[at : at + _AT_ONCE].astype(np.float32) @ self._vectors[self._row[part]]
+        return total
+
+    def _hold(self, new: np.ndarray, needed: np.ndarray) -> None:
+        if self._used + len(new) > _STORED:
+            self._row[:] = -1
+            self._used, new = 0, needed
         if len(new):
             a, b, c = new // _CODES**2, new // _CODES % _CODES, new % _CODES
             bound = np.roll(self._letters[a], 2, axis=1) * np.roll(self._letters[b], 1, axis=1) * self._letters[c]
-            need = self._used + len(new)
-            if need > len(self._vectors):
-                grown = np.empty((max(need, 2 * len(self._vectors), 4096), DIMENSIONS), dtype=np.float32)
-                grown[: self._used] = self._vectors[: self._used]
-                self._vectors = grown
-            self._vectors[self._used : need] = bound
-            self._row[new] = np.arange(self._used, need)
-            self._used = need
-        return counts.astype(np.float32) @ self._vectors[self._row[kinds]]
+            self._vectors[self._used : self._used + len(new)] = bound
+            self._row[new] = np.arange(self._used, self._used + len(new))
+            self._used += len(new)
 
 
 _SHARED: list[Profiles] = []
@@ -85,15 +93,26 @@ def _profiles() -> Profiles:
     return _SHARED[0]
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _ROWS) for at in range(0, len(batch), _ROWS))
+
+
 def _bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One vector for each language of a task."""
-    profiles, sums = _profiles(), {}
+    """One vector for each language of a task. Trigrams are added up in blocks, so that no batch is held whole."""
+    profiles, sums, waiting = _profiles(), {}, {}
+
+    def add(lang: str) -> None:
+        trigrams = np.concatenate(waiting.pop(lang))
+        sums[lang] = sums.get(lang, 0) + profiles.bundle(trigrams).astype(np.float64)
+
     for batch in batches:
-        grouped: dict[str, list[np.ndarray]] = {}
-        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            grouped.setdefault(lang, []).append(profiles.trigrams(text))
-        for lang, trigrams in grouped.items():
-            sums[lang] = sums.get(lang, 0) + profiles.bundle(np.concatenate(trigrams)).astype(np.float64)
+        for part in _slices(batch):
+            for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                waiting.setdefault(lang, []).append(profiles.trigrams(text))
+            for lang in [k for k, v in waiting.items() if sum(map(len, v)) > _TRIGRAMS]:
+                add(lang)
+    for lang in list(waiting):
+        add(lang)
     yield pa.RecordBatch.from_arrays(
         [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
         names=["lang", "vector"],
@@ -149,7 +168,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
 def _predictions(model: LanguageModel):
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             found = [model.predict(text) for text in batch.column(2).to_pylist()]
             arrays = [
                 *batch.columns[:2],
@@ -178,7 +197,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.2) -
     place = docs.columns.index("text")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _slices(whole)):
             keep = [model.knows(text, least) for text in batch.column(place).to_pylist()]
             yield batch.filter(pa.array(keep, pa.bool_()))
 
