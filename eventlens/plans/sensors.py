@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.labels import ALARM_LEVEL, level_label
-from eventlens.operators import lateness, running, transforms, windows
+from eventlens.operators import folds, lateness, running, transforms, windows
 from eventlens.operators.alarms import rising_alarms
 from eventlens.operators.ordered import bucketing
 from eventlens.session import run_folder
@@ -248,6 +248,33 @@ FROM (SELECT id, vc, unnest(range(ts - 4, ts + 1)) AS s FROM water_sensor WHERE
 """
 
 
+LEVEL_VARIANCE = folds.Aggregate(
+    create=lambda: (0, 0, 0),
+    add=lambda total, vc: (total[0] + 1, total[1] + vc, total[2] + vc * vc),
+    merge=lambda a, b: (a[0] + b[0], a[1] + b[1], a[2] + b[2]),
+    # whole numbers up to the division, so equal levels give exactly 0
+    result=lambda total: (total[0], total[1], (total[0] * total[2] - total[1] ** 2) / total[0] ** 2),
+    state="n bigint, total bigint, squares bigint",
+    output="readings bigint, vc_sum bigint, vc_variance double",
+)
+
+
+def sensor_window_user_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, sum and population variance of the levels of each gauge and three-second window.
+
+    An example of ``operators.folds.aggregate_by`` with an aggregate of its own.
+    """
+    rows = windows.tumbling(readings(spark, tables_dir), "ts", 3)
+    return folds.aggregate_by(rows, ["id", "window_start", "window_end"], ["vc"], LEVEL_VARIANCE)
+
+
+SENSOR_WINDOW_USER_AGGREGATE_SQL = """
+SELECT id, (ts // 3) * 3 AS window_start, (ts // 3) * 3 + 3 AS window_end, count(*) AS readings,
+       CAST(sum(vc) AS BIGINT) AS vc_sum, var_pop(vc) AS vc_variance
+FROM water_sensor WHERE vc IS NOT NULL GROUP BY ALL
+"""
+
+
 def sensor_hourly_level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per gauge and hour: reading count, level range and sum, and alarm-level readings."""
     df = windows.tumbling(readings(spark, tables_dir), "ts", 3600)
@@ -376,6 +403,31 @@ FROM water_sensor WHERE vc IS NOT NULL
 """
 
 
+def _risen(earlier: tuple, later: tuple) -> tuple:
+    """Join two stretches of readings: first level, last level and how far the level rose in between."""
+    return earlier[0], later[1], earlier[2] + later[2] + max(later[0] - earlier[1], 0)
+
+
+def sensor_running_user_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After every reading, how far the gauge's level has risen in all so far; falls don't count.
+
+    An example of ``operators.folds.running_fold`` with a merge function for which order matters.
+    """
+    level = F.col("vc").cast("bigint")
+    rows = readings(spark, tables_dir).select("seq", "id", "ts", "vc")
+    risen = folds.running_fold(
+        rows, ["id"], ["seq"], [level, level, F.lit(0)], "first_vc bigint, last_vc bigint, rise bigint", _risen
+    )
+    return risen.select("seq", "id", "ts", "rise")
+
+
+SENSOR_RUNNING_USER_FOLD_SQL = """
+WITH r AS (SELECT seq, id, ts, greatest(vc - lag(vc, 1, vc) OVER (PARTITION BY id ORDER BY seq), 0) AS up
+           FROM water_sensor WHERE vc IS NOT NULL)
+SELECT seq, id, ts, CAST(sum(up) OVER (PARTITION BY id ORDER BY seq ROWS UNBOUNDED PRECEDING) AS BIGINT) AS rise FROM r
+"""
+
+
 # --- count windows -------------------------------------------------------------------------
 
 

@@ -53,6 +53,8 @@ CASES = {
     "sensor_running_min": (sensors.sensor_running_min, sensors.SENSOR_RUNNING_MIN_SQL),
     "sensor_running_max": (sensors.sensor_running_max, sensors.SENSOR_RUNNING_MAX_SQL),
     "sensor_running_min_by": (sensors.sensor_running_min_by, sensors.SENSOR_RUNNING_MIN_BY_SQL),
+    "sensor_running_user_fold": (sensors.sensor_running_user_fold, sensors.SENSOR_RUNNING_USER_FOLD_SQL),
+    "sensor_window_user_aggregate": (sensors.sensor_window_user_aggregate, sensors.SENSOR_WINDOW_USER_AGGREGATE_SQL),
     "sensor_running_reduce": (sensors.sensor_running_reduce, sensors.SENSOR_RUNNING_REDUCE_SQL),
     "sensor_count_window_3": (sensors.sensor_count_window_3, sensors.SENSOR_COUNT_WINDOW_3_SQL),
     "sensor_sliding_count_3_2": (sensors.sensor_sliding_count_3_2, sensors.SENSOR_SLIDING_COUNT_3_2_SQL),
