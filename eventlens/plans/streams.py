@@ -12,18 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.ordered import bucketing
 from eventlens.session import run_folder
 from eventlens.sources import offset_source
-from eventlens.streaming import jobs
-from eventlens.tables import stream_table
+from eventlens.streaming import jobs, keyed
+from eventlens.tables import read_table, stream_table
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Word totals over lines landing in the tables folder, kept across restarts."""
     out = out or run_folder(spark, "word_count_stream")
     counts = jobs.word_counts(stream_table(spark, tables_dir, "text_lines"))
-    jobs.run(jobs.publish_updates(counts, out))
-    return jobs.current_result(spark, out, ["word"], ["word", "count"], counts.schema)
+    jobs.run(keyed.publish(counts, ["word"], out))
+    return keyed.published(spark, out, ["word"], counts.schema)
 
 
 def word_count_from_text_folder(spark: SparkSession, landing_dir: str, out: str, available_now: bool = True):
@@ -36,24 +37,24 @@ def page_views_stream(spark: SparkSession, tables_dir: str, out: str | None = No
     """Running page-view total over the click stream."""
     out = out or run_folder(spark, "page_views_stream")
     counts = jobs.page_view_count(stream_table(spark, tables_dir, "user_behavior"))
-    jobs.run(jobs.publish_updates(counts, out))
-    return jobs.current_result(spark, out, [], ["pv"], counts.schema)
+    jobs.run(keyed.publish(counts, [], out))
+    return keyed.published(spark, out, [], counts.schema)
 
 
 def unique_visitors_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running exact distinct visitors; seen users live in checkpointed state."""
     out = out or run_folder(spark, "unique_visitors_stream")
     counts = jobs.unique_visitor_count(stream_table(spark, tables_dir, "user_behavior"))
-    jobs.run(jobs.publish_updates(counts, out))
-    return jobs.current_result(spark, out, [], ["uv"], counts.schema)
+    jobs.run(keyed.publish(counts, [], out))
+    return keyed.published(spark, out, [], counts.schema)
 
 
 def ad_clicks_by_province_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Running clicks per province and ad."""
     out = out or run_folder(spark, "ad_clicks_by_province_stream")
     counts = jobs.ad_click_counts(stream_table(spark, tables_dir, "ad_click_log"))
-    jobs.run(jobs.publish_updates(counts, out))
-    return jobs.current_result(spark, out, ["province", "ad_id"], ["province", "ad_id", "clicks"], counts.schema)
+    jobs.run(keyed.publish(counts, ["province", "ad_id"], out))
+    return keyed.published(spark, out, ["province", "ad_id"], counts.schema)
 
 
 def downloads_by_channel_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -65,10 +66,10 @@ def downloads_by_channel_stream(spark: SparkSession, tables_dir: str, out: str |
     jobs.run_all(
         [
             lambda: jobs.append_rows(events.withColumn("tag", F.lit("raw_events")), out, "raw_events"),
-            lambda: jobs.publish_updates(counts, out),
+            lambda: keyed.publish(counts, ["channel"], out),
         ]
     )
-    return jobs.current_result(spark, out, ["channel"], ["channel", "downloads"], counts.schema)
+    return keyed.published(spark, out, ["channel"], counts.schema)
 
 
 def _append(rows: DataFrame, out: str) -> DataFrame:
@@ -80,22 +81,42 @@ def _append(rows: DataFrame, out: str) -> DataFrame:
 def sensor_running_sum_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-reading running level sums per gauge, computed incrementally."""
     out = out or run_folder(spark, "sensor_running_sum_stream")
-    rows = jobs.running_level_sums(stream_table(spark, tables_dir, "water_sensor"))
-    return _append(rows, out).select("seq", "id", "ts", "vc_sum")
+    jobs.run(keyed.running_sums(stream_table(spark, tables_dir, "water_sensor"), out))
+    return keyed.results(spark, out, keyed.SUMS)
 
 
 def sensor_count_window_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Each complete group of three readings per gauge, emitted as the stream delivers it."""
     out = out or run_folder(spark, "sensor_count_window_stream")
-    rows = jobs.count_windows_of_three(stream_table(spark, tables_dir, "water_sensor"))
-    return _append(rows, out).select("id", "window_no", "first_seq", "last_seq", "vc_sum")
+    jobs.run(keyed.count_windows(stream_table(spark, tables_dir, "water_sensor"), out))
+    return keyed.results(spark, out, keyed.COUNT_WINDOWS)
 
 
 def order_reconciliation_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Payments and receipts matched once as two live streams."""
     out = out or run_folder(spark, "order_reconciliation_stream")
-    matched = jobs.match_payments(stream_table(spark, tables_dir, "order_log"), stream_table(spark, tables_dir, "receipt_log"))
-    return _append(matched, out).select("tx_id", "order_id", "order_seq", "receipt_seq", "pay_ts", "receipt_ts", "pay_channel")
+    jobs.run(keyed.matched_payments(stream_table(spark, tables_dir, "order_log"), stream_table(spark, tables_dir, "receipt_log"), out))
+    return keyed.results(spark, out, keyed.MATCHES)
+
+
+def order_reconciliation_stream_replay(spark: SparkSession, tables_dir: str, slices: int = 3) -> DataFrame:
+    """Payments and receipts matched once while both logs are replayed as streams in event-time order.
+
+    Both logs land slice by slice of their time, cut at the same moments. The job is started again for each
+    slice and goes on from its checkpoint; rows without a partner wait in its state.
+    """
+    out = run_folder(spark, "order_reconciliation_replay")
+    logs = {name: read_table(spark, tables_dir, name) for name in ("order_log", "receipt_log")}
+    times = logs["order_log"].select("ts").unionByName(logs["receipt_log"].select("ts"))
+    cuts = [None, *bucketing(times, "ts", slices).splits, None]
+    for i, (since, until) in enumerate(zip(cuts, cuts[1:])):
+        for name, log in logs.items():
+            log = log if since is None else log.where(F.col("ts") >= since)
+            log = log if until is None else log.where(F.col("ts") < until)
+            log.write.parquet(f"{out}/landing/{name}-{i:03d}.parquet")
+        streams = [stream_table(spark, f"{out}/landing", name) for name in logs]
+        jobs.run(keyed.matched_payments(*streams, f"{out}/job"))
+    return keyed.results(spark, f"{out}/job", keyed.MATCHES)
 
 
 def rising_level_alarm_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

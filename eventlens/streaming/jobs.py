@@ -267,32 +267,28 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 def latest_state_upserts(readings: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
     """Keep a table of the latest reading (greatest seq) and reading count of every gauge.
 
-    Each micro-batch is merged into the newest version written by an earlier batch and stored
-    as the version of its own batch id (one row per gauge). A replayed batch merges into the
-    same earlier version and overwrites its own, so nothing is counted twice.
+    Each micro-batch stores only the gauges that it has readings of (``streaming.keyed.KeyedTable``). A replayed
+    batch starts from the same earlier state and overwrites its own rows, so nothing is counted twice.
     """
     from eventlens.plans.sensors import merge_latest
+    from eventlens.streaming.keyed import KeyedTable
 
-    root = f"{out.rstrip('/')}/state"
     rows = readings.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
+    table = KeyedTable(readings.sparkSession, f"{out.rstrip('/')}/state", ["id"], LATEST_STATE)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, root) if v < batch_id]
-        state = spark.read.schema(LATEST_STATE).parquet(f"{root}/v={earlier[-1]}") if earlier else None
-        merge_latest(state, batch).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        known = table.read(before=batch_id).join(batch.select("id").distinct(), "id", "left_semi")
+        table.write(batch_id, merge_latest(known, batch))
 
     writer = rows.writeStream.foreachBatch(merge)
     return _start(writer, f"{out.rstrip('/')}/{CHECKPOINT}/upserts", available_now)
 
 
 def current_latest_state(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of the table kept by ``latest_state_upserts``."""
-    root = f"{out.rstrip('/')}/state"
-    versions = _versions(spark, root)
-    if not versions:
-        raise ValueError(f"no state under {root}")
-    return spark.read.schema(LATEST_STATE).parquet(f"{root}/v={versions[-1]}")
+    """The table kept by ``latest_state_upserts``."""
+    from eventlens.streaming.keyed import KeyedTable
+
+    return KeyedTable(spark, f"{out.rstrip('/')}/state", ["id"], LATEST_STATE).read()
 
 
 # --- landing-zone ingest -------------------------------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import ads, clicks, marketing, messages, payments, sensors, text
+from eventlens.plans import ads, clicks, marketing, messages, payments, sensors, streams, text
 from tests.conftest import duck, rows_of, sql_columns, sql_rows
 
 CASES = {
@@ -30,6 +30,7 @@ CASES = {
     "ad_clicks_by_province": (ads.ad_clicks_by_province, ads.AD_CLICKS_BY_PROVINCE_SQL),
     "ad_clicks_by_province_hourly": (ads.ad_clicks_by_province_hourly, ads.AD_CLICKS_BY_PROVINCE_HOURLY_SQL),
     "order_reconciliation": (payments.order_reconciliation, payments.ORDER_RECONCILIATION_SQL),
+    "order_reconciliation_stream_replay": (streams.order_reconciliation_stream_replay, payments.ORDER_RECONCILIATION_SQL),
     "reconciliation_unmatched": (payments.reconciliation_unmatched, payments.RECONCILIATION_UNMATCHED_SQL),
     "reconciliation_summary_by_channel": (payments.reconciliation_summary_by_channel, payments.RECONCILIATION_SUMMARY_BY_CHANNEL_SQL),
     "order_receipt_inner_join": (payments.order_receipt_inner_join, payments.ORDER_RECEIPT_INNER_JOIN_SQL),
