@@ -3,11 +3,13 @@
 Documents and benchmark items that share a run of five words are tiled: the longest matches that do not
 overlap are marked one after the other. The share of an item's words under tiles shows how much of it a
 document holds, whatever the order of its parts.
+
+Both tables stay in Spark. A bitmap of fixed size tells each task which three-word runs the benchmark may
+hold; of a document, only the words under such runs are joined with the items. Equal texts are compared once.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,159 +17,229 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.storage import documents
+from eventlens.llm.storage import Workspace, documents
 from eventlens.llm.words import mix, text_blocks, word_hashes
 from eventlens.tables import table_path
 
 SEED_WORDS = 5
 TILE_WORDS = 3
 COVERAGE = 0.8
-BLOCK_WORDS = 2_000_000
-_STEP = np.uint64(0x5851F42D4C957F2D)
+BITMAP_BITS = 1 << 23
+_STEP = 0x5851F42D4C957F2D
+_STEP_INVERSE = pow(_STEP, -1, 1 << 64)
+_GAP = np.zeros(1, np.uint64)  # stands for the words between two runs
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+class RunHashes:
+    """Karp-Rabin hashes of the runs of a word sequence, for runs of any size."""
+
+    def __init__(self, words: np.ndarray):
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * _powers(_STEP, len(words)), out=self.sums[1:])
+        self.inverses = _powers(_STEP_INVERSE, len(words))
 
+    def of(self, size: int) -> np.ndarray:
+        count = max(len(self.sums) - size, 0)
+        return mix((self.sums[size:] - self.sums[:count]) * self.inverses[:count])
 
-def rolling_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """Karp-Rabin hashes of all runs of ``size`` words."""
-    count = max(len(words) - size + 1, 0)
-    out = np.zeros(count, dtype=np.uint64)
-    for i in range(size if count else 0):
-        out = out * _STEP + words[i : i + count]
-    return mix(out)
+
+def _free_runs(used: np.ndarray, size: int) -> np.ndarray:
+    """Starts of the runs of ``size`` words of which none is used."""
+    sums = np.concatenate([[0], np.cumsum(used)])
+    return np.flatnonzero(sums[size:] == sums[: max(len(sums) - size, 0)])
 
 
 def tile(document: np.ndarray, item: np.ndarray, least: int = TILE_WORDS) -> list[tuple[int, int, int]]:
     """Greedy string tiling of two word sequences: ``(place in item, place in document, words)``.
 
-    Equal runs of ``least`` words that follow each other on one diagonal are one match. The longest match
-    is taken first; what an earlier tile covers is cut away from the others.
+    The longest match of at least ``least`` free words is marked first; of several, the first in the item and
+    then in the document. Its length is found by halving, so that matches are never listed in pairs.
     """
-    runs, wanted = rolling_hashes(document, least), rolling_hashes(item, least)
-    order = np.argsort(wanted, kind="stable")
-    low = np.searchsorted(wanted[order], runs, "left")
-    high = np.searchsorted(wanted[order], runs, "right")
-    pairs = [(int(order[k]), j) for j in np.flatnonzero(high > low).tolist() for k in range(low[j], high[j])]
-    pairs.sort(key=lambda p: (p[1] - p[0], p[0]))
-    matches: list[tuple[int, int, int]] = []
-    for i, j in pairs:
-        if matches and matches[-1][1] - matches[-1][2] == i - j and i == matches[-1][1] - matches[-1][0] - least + 1:
-            matches[-1] = (matches[-1][0] - 1, matches[-1][1], matches[-1][2])
-        else:
-            matches.append((-least, i, j))
-    heap = matches
-    heapq.heapify(heap)
-    used_item, used_doc, tiles = np.zeros(len(item), bool), np.zeros(len(document), bool), []
-    while heap:
-        size, i, j = heapq.heappop(heap)
-        free = ~(used_item[i : i - size] | used_doc[j : j - size])
-        if free.all():
-            used_item[i : i - size] = used_doc[j : j - size] = True
-            tiles.append((i, j, -size))
-            continue
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], free, [False]]).astype(np.int8)))
-        for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-            if b - a >= least:
-                heapq.heappush(heap, (a - b, i + a, j + a))
+    hashes, wanted = RunHashes(document), RunHashes(item)
+    used_doc, used_item, tiles = np.zeros(len(document), bool), np.zeros(len(item), bool), []
+
+    def common(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Free runs of the item and the document whose hash the other side has too, and the hashes."""
+        mine, theirs = _free_runs(used_item, size), _free_runs(used_doc, size)
+        own, other = wanted.of(size)[mine], hashes.of(size)[theirs]
+        held = np.isin(other, own)
+        theirs, other = theirs[held], other[held]
+        held = np.isin(own, other)
+        return mine[held], own[held], theirs, other
+
+    longest = min(len(document), len(item))
+    while longest >= least:
+        low, high = least - 1, longest
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if len(common(middle)[0]) else (low, middle - 1)
+        if low < least:
+            break
+        size = low
+        mine, own, theirs, other = common(size)
+        order = np.argsort(other, kind="stable")
+        theirs, other = theirs[order], other[order]
+        begin, end = np.searchsorted(other, own, "left"), np.searchsorted(other, own, "right")
+        reached: dict[int, int] = {}  # where the search for a free run of each hash goes on
+        for i, a, b in zip(mine.tolist(), begin.tolist(), end.tolist(), strict=True):
+            if used_item[i : i + size].any():
+                continue
+            k = reached.get(a, a)
+            while k < b and used_doc[theirs[k] : theirs[k] + size].any():
+                k += 1
+            reached[a] = k
+            if k < b:
+                j = int(theirs[k])
+                used_item[i : i + size] = used_doc[j : j + size] = True
+                tiles.append((i, j, size))
+        longest = size - 1
     return tiles
 
 
-class Benchmark:
-    """A bounded block of benchmark items with the hashes of their five-word seeds."""
-
-    def __init__(self, ids: list[int], texts: list[str]):
-        self.ids, self.items = ids, []
-        seeds, owners = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for _, data, offsets in text_blocks(pa.array(texts, pa.string())):
-            words, first = word_hashes(data, offsets)
-            self.items += [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        for number, words in enumerate(self.items):
-            seeds.append(np.unique(rolling_hashes(words, SEED_WORDS)))
-            owners.append(np.full(len(seeds[-1]), number))
-        self.seeds, self.owners = np.concatenate(seeds), np.concatenate(owners)
-        order = np.argsort(self.seeds, kind="stable")
-        self.seeds, self.owners = self.seeds[order], self.owners[order]
-        self.near = np.zeros(1 << 22, dtype=bool)
-        self.near[self.seeds >> np.uint64(42)] = True
-
-    def leaks(self, column: pa.Array, coverage: float) -> Iterator[tuple[int, int, float, int]]:
-        """``(row, item id, share of the item's words, tiles)`` of every leak in a column of texts."""
-        for row, data, offsets in text_blocks(column):
-            words, first = word_hashes(data, offsets)
-            runs = rolling_hashes(words, SEED_WORDS)
-            places = np.flatnonzero(self.near[runs >> np.uint64(42)])
-            low, high = (np.searchsorted(self.seeds, runs[places], side) for side in ("left", "right"))
-            found = set()
-            for place, a, b in zip(places[high > low], low[high > low], high[high > low], strict=True):
-                doc = int(np.searchsorted(first, place, "right")) - 1
-                if place + SEED_WORDS <= first[doc + 1]:
-                    found.update((doc, int(owner)) for owner in self.owners[a:b])
-            for doc, number in sorted(found):
-                item = self.items[number]
-                tiles = tile(words[first[doc] : first[doc + 1]], item)
+def _whole(words: np.ndarray) -> np.ndarray:
+    """One hash for a sequence that is shorter than a seed."""
+    return mix(RunHashes(words).of(len(words)) + np.uint64(len(words)))
+
+
+def _item_runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An item's words, distinct seeds and distinct runs that a tile may start with."""
+    if len(words) < SEED_WORDS:
+        return words, _whole(words), _whole(words)
+    hashes = RunHashes(words)
+    return words, np.unique(hashes.of(SEED_WORDS)), np.unique(hashes.of(TILE_WORDS))
+
+
+def _found_runs(words: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A document's words that the benchmark may hold, with a gap after each stretch of them, and its seeds."""
+    none = words[:0]
+    if len(words) < SEED_WORDS:
+        whole = _whole(words)
+        return (words, whole, none) if known[whole % BITMAP_BITS].all() else (none, none, none)
+    hashes = RunHashes(words)
+    near = known[hashes.of(TILE_WORDS) % BITMAP_BITS]
+    steps = SEED_WORDS - TILE_WORDS + 1
+    seeds = np.logical_and.reduce([near[k : len(near) - steps + 1 + k] for k in range(steps)])
+    if not seeds.any():
+        return none, none, none
+    covered = np.zeros(len(words) + 1, bool)
+    for k in range(TILE_WORDS):
+        covered[k : k + len(near)] |= near
+    kept = covered.copy()
+    kept[1:] |= covered[:-1]
+    shown = np.where(covered, np.concatenate([words, _GAP]), _GAP)[kept]
+    return shown, np.unique(hashes.of(SEED_WORDS)[seeds]), none
+
+
+_LISTS = pa.list_(pa.int64())
+
+
+def _run_table(runs):
+    """Map rows of a key and a text to the key and three lists of hashes; rows without seeds are left out."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch.column(1)):
+                words, first = word_hashes(data, offsets)
+                found = [
+                    (row + t, *runs(words[a:b])) for t, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)) if b > a
+                ]
+                found = [f for f in found if len(f[2])]
+                lists = [pa.array([f[c].view(np.int64) for f in found], _LISTS) for c in (1, 2, 3)]
+                size = pa.array([int(np.count_nonzero(f[1])) for f in found], pa.int64())
+                keys = batch.column(0).take(pa.array([f[0] for f in found], pa.int64()))
+                yield pa.RecordBatch.from_arrays([keys, size, *lists], names=["key", "size", "words", "seeds", "runs"])
+
+    return mapped
+
+
+_RUNS = "key binary, size long, words array<long>, seeds array<long>, runs array<long>"
+
+
+def _bitmap(runs: DataFrame) -> np.ndarray:
+    """Which hashes, by their remainder, a table holds. Its size does not depend on the table's."""
+    place = F.col("run").bitwiseAND(BITMAP_BITS - 1) + 1
+    places = runs.select(F.explode("runs").alias("run")).select(place.alias("place"))
+    parts = places.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
+    )
+    out = np.zeros(BITMAP_BITS // 8, np.uint8)
+    for row in parts.collect():
+        bits = np.frombuffer(bytes(row["bits"]), np.uint8)
+        out[(row["part"] - 1) * len(bits) : row["part"] * len(bits)] = bits
+    return np.unpackbits(out, bitorder="little").view(bool)
+
+
+def _tiled(coverage: float):
+    def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in range(len(batch)):
+                text, item = (batch.column(c)[row].values.to_numpy().view(np.uint64) for c in (2, 3))
+                tiles = [(0, 0, len(item))] if len(item) < SEED_WORDS else tile(text, item)
                 share = sum(t[2] for t in tiles) / len(item)
                 if share >= coverage:
-                    yield row + doc, self.ids[number], share, len(tiles)
+                    found.append((row, share, len(tiles)))
+            rows = pa.array([f[0] for f in found], pa.int64())
+            columns = [batch.column(0).take(rows), batch.column(1).take(rows)]
+            columns += [pa.array([f[1] for f in found], pa.float64()), pa.array([f[2] for f in found], pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, names=["text_key", "item_key", "coverage", "tiles"])
 
+    return tiled
 
-def benchmark_blocks(benchmark: DataFrame, words: int = BLOCK_WORDS) -> Iterator[Benchmark]:
-    """Read the benchmark in blocks of about ``words`` words, so that a block fits in every task."""
-    ids, texts, size = [], [], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").toLocalIterator():
-        ids.append(row["item_id"]), texts.append(row["text"])
-        size += len(row["text"]) // 4 + 1
-        if size >= words:
-            yield Benchmark(ids, texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield Benchmark(ids, texts)
 
+def _text_key(text: str = "text"):
+    return F.unhex(F.md5(F.col(text).cast("string")))
 
-def _leaks(block: Benchmark, coverage: float):
-    def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(block.leaks(batch.column(1), coverage))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array([x[0] for x in found], pa.int64())),
-                    pa.array([x[1] for x in found], pa.int64()),
-                    pa.array([x[2] for x in found], pa.float64()),
-                    pa.array([x[3] for x in found], pa.int32()),
-                ],
-                names=["doc_id", "item_id", "coverage", "tiles"],
-            )
 
-    return leaks
+def leaking_texts(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
+    """``text_key``, ``item_key``, ``coverage`` and ``tiles`` for each text and item that match.
+
+    The keys are MD5 sums. A pair is tiled only if it shares a seed and the text has enough words that occur
+    in benchmark runs at all, which rules out most pairs with a common phrase.
+    """
+    work = Workspace(docs.sparkSession, "benchmark-leaks")
+    texts = benchmark.select(_text_key().alias("key"), F.col("text").cast("string")).where("text is not null")
+    items = work.store(texts.dropDuplicates(["key"]).mapInArrow(_run_table(_item_runs), _RUNS), "items")
+    known = _bitmap(items)
+    texts = docs.select(_text_key().alias("key"), F.col("text").cast("string")).where("text is not null")
+    found = texts.mapInArrow(_run_table(lambda words: _found_runs(words, known)), _RUNS)
+    found = work.store(found.drop("runs").dropDuplicates(["key"]), "texts")
+
+    seeds = items.select(F.col("key").alias("item_key"), F.col("size").alias("wanted"), F.explode("seeds").alias("seed"))
+    pairs = found.select(F.col("key").alias("text_key"), "size", F.explode("seeds").alias("seed")).join(seeds, "seed")
+    pairs = pairs.where(F.col("size") >= coverage * F.col("wanted")).select("text_key", "item_key").distinct()
+    pairs = pairs.join(found.select(F.col("key").alias("text_key"), F.col("words").alias("text_words")), "text_key")
+    pairs = pairs.join(items.select(F.col("key").alias("item_key"), F.col("words").alias("item_words")), "item_key")
+    pairs = pairs.select("text_key", "item_key", "text_words", "item_words")
+    return pairs.mapInArrow(_tiled(coverage), "text_key binary, item_key binary, coverage double, tiles int")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """Pairs of documents and benchmark items of which the document holds ``coverage`` or more.
 
-    Returns ``doc_id``, ``item_id``, ``coverage`` and the number of ``tiles``. Null and empty texts hold
-    nothing. An item of fewer than five words is too short to tell a leak from chance and matches nothing.
+    Returns ``doc_id``, ``item_id``, ``coverage`` and the number of ``tiles``, once for each row of ``docs``;
+    repeated rows of ``benchmark`` count once. Null and empty texts hold nothing. An item of fewer than five
+    words occurs by chance within longer texts, so it matches only texts that consist of it.
     """
-    schema = "doc_id long, item_id long, coverage double, tiles int"
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = docs.sparkSession.createDataFrame([], schema)
-    for block in benchmark_blocks(benchmark):
-        found = found.union(texts.mapInArrow(_leaks(block, coverage), schema))
-    return found
+    found = leaking_texts(docs, benchmark, coverage)
+    ids = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _text_key().alias("item_key")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key().alias("text_key"))
+    return texts.join(found.join(ids, "item_key"), "text_key").select("doc_id", "item_id", "coverage", "tiles")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
-    """Keep the rows of ``docs`` that hold no benchmark item."""
-    place = docs.columns.index("text")
+    """Keep the rows of ``docs`` that hold no benchmark item, with all their columns; see ``benchmark_leaks``.
 
-    def clean(block: Benchmark):
-        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                keep = np.ones(len(batch), dtype=bool)
-                keep[[x[0] for x in block.leaks(batch.column(place), coverage)]] = False
-                yield batch.filter(pa.array(keep))
-
-        return kept
-
-    for block in benchmark_blocks(benchmark):
-        docs = docs.mapInArrow(clean(block), docs.schema)
-    return docs
+    Rows without a text stay, and so do all copies of a row that stays.
+    """
+    leaks = leaking_texts(docs, benchmark, coverage).select(F.col("text_key").alias("_leaking_text")).distinct()
+    return docs.join(leaks, _text_key() == F.col("_leaking_text"), "left_anti")
 
 
 def corpus_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -197,13 +198,60 @@ def test_reordered_benchmark_items_are_found(spark):
     assert benchmark_leaks(documents(spark), benchmark).collect() == []
 
 
-def test_tiles_do_not_overlap():
-    rng = np.random.default_rng(1)
-    for _ in range(50):
-        a, b = (rng.integers(0, 3, n).astype(np.uint64) for n in (40, 25))
-        tiles = tile(a, b)
-        for i, j, n in tiles:
-            assert (b[i : i + n] == a[j : j + n]).all()
-        for side in (0, 1):
-            places = [p for t in tiles for p in range(t[side], t[side] + t[2])]
-            assert len(places) == len(set(places))
+def greedy_tiles(document, item, least):
+    """Greedy tiling by comparing every pair of places again for every tile."""
+    document, item, tiles = list(document), list(item), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(document)):
+                n = 0
+                while i + n < len(item) and j + n < len(document) and item[i + n] is not None and item[i + n] == document[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < least:
+            return tiles
+        item[i : i + n], document[j : j + n] = [None] * n, [None] * n
+        tiles.append((i, j, n))
+
+
+@pytest.mark.parametrize("letters", [1, 2, 3, 6])
+def test_tiles_equal_a_comparison_of_all_places(letters):
+    rng = np.random.default_rng(letters)
+    for _ in range(20):
+        a, b = (rng.integers(1, letters + 1, rng.integers(1, n)).astype(np.uint64) for n in (40, 25))
+        assert tile(a, b) == greedy_tiles(a.tolist(), b.tolist(), 3)
+
+
+def test_many_repeated_words_are_tiled_quickly():
+    document, item = np.full(100_000, 5, np.uint64), np.full(400, 5, np.uint64)
+    document[::97] = 6
+    began = time.perf_counter()
+    assert sum(t[2] for t in tile(document, item)) == 400
+    assert time.perf_counter() - began < 1
+
+
+def test_leaks_equal_tiling_of_every_pair(spark):
+    """Every document is tiled with every item here; only those with a common run of five words may match."""
+    rng = random.Random(5)
+    items = {i: words(rng, rng.randint(5, 30)) for i in range(12)} | {12: ["ka", "lo"], 13: words(rng, 4)}
+    texts = {100: items[12], 101: [*items[12], "mi"], 102: items[13]}
+    for i in range(60):
+        parts = [items[rng.randrange(12)] for _ in range(2)]
+        cut = rng.randint(0, len(parts[0]))
+        texts[i] = [*parts[0][cut:], *words(rng, rng.randint(0, 9)), *parts[0][:cut], *parts[1][: rng.randint(0, 30)]]
+    number = {w: n for n, w in enumerate({w for text in [*items.values(), *texts.values()] for w in text})}
+    expected = set()
+    for doc_id, text in texts.items():
+        for item_id, item in items.items():
+            seeds = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (text, item)]
+            tiles = greedy_tiles([number[w] for w in text], [number[w] for w in item], 3) if seeds[0] & seeds[1] else []
+            if text == item or sum(t[2] for t in tiles) >= 0.8 * len(item):
+                expected.add((doc_id, item_id, len(tiles) or 1))
+    docs = spark.createDataFrame([(i, " ".join(t).encode().upper().decode(), None, None, None) for i, t in texts.items()], DOCUMENTS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()] * 2, "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.tiles) for r in benchmark_leaks(docs, benchmark).collect()) == sorted(expected)
+    left = {r.doc_id for r in without_leaks(docs, benchmark).collect()}
+    assert left == texts.keys() - {e[0] for e in expected} and left
+    assert benchmark_leaks(docs.limit(0), benchmark).collect() == benchmark_leaks(docs, benchmark.limit(0)).collect() == []
