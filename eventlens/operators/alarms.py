@@ -14,31 +14,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import bucketing, ordered_scan
-from eventlens.session import materialize
+from eventlens.operators.runs import runs
 
 
 def rising_alarms(
     df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str, hold_s: int = 5
 ) -> DataFrame:
     """One row per alarm: keys, ``run_start_seq``, ``run_start_ts``, ``alarm_ts``."""
-    keys = list(keys)
-    order = [ts, seq]
-    b = bucketing(df, ts)
-    prev = ordered_scan(df, keys, order, previous={"_pv": F.col(value)}, bucket=b)
-    rising = materialize(
-        prev.select(*keys, ts, seq, (F.col(value) > F.coalesce(F.col("_pv"), F.lit(0))).alias("_rising"))
+    values = {"seq": F.col(seq), "ts": F.col(ts), "level": F.col(value)}
+    rising = runs(
+        df, keys, [ts, seq], values, lambda before, row: row["level"] > before["level"], F.col(value),
+        inner=lambda first, second: second.isNotNull(),
     )
-    flagged = ordered_scan(rising, keys, order, previous={"_prev_rising": F.col("_rising")}, bucket=b)
-    was = F.coalesce(F.col("_prev_rising"), F.lit(False))
-    # rows where the rising flag changes: run starts and the first non-rising row after a run
-    changes = materialize(flagged.where(F.col("_rising") != was).select(*keys, ts, seq, "_rising"))
-    paired = ordered_scan(changes, keys, order, following={"_end_ts": F.col(ts)}, bucket=b)
-    deadline = F.col(ts) + F.lit(hold_s)
-    fired = paired.where(F.col("_rising") & (F.col("_end_ts").isNull() | (F.col("_end_ts") > deadline)))
+    # the row before the rise belongs to the run, unless the key begins with a level above 0
+    start = F.when(F.col("opening") & (F.col("first.level") > 0), F.col("first")).otherwise(F.col("second"))
+    deadline = (F.col("start.ts") + hold_s).cast("bigint")
+    fired = rising.withColumn("start", start).where(F.col("start").isNotNull())
+    fired = fired.where(F.col("after").isNull() | (F.col("after.ts") > deadline))
     return fired.select(
-        *keys,
-        F.col(seq).alias("run_start_seq"),
-        F.col(ts).alias("run_start_ts"),
-        deadline.cast("bigint").alias("alarm_ts"),
+        *keys, F.col("start.seq").alias("run_start_seq"), F.col("start.ts").alias("run_start_ts"), deadline.alias("alarm_ts")
+    )
+
+
+def runs_above(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str, level: int) -> DataFrame:
+    """Each unbroken run of rows with a value of ``level`` or more: keys, ``run_start_seq``, ``run_start_ts``,
+    ``run_end_ts`` and ``peak``."""
+    values = {"seq": F.col(seq), "ts": F.col(ts), "high": F.col(value) >= level}
+    found = runs(
+        df, keys, [ts, seq], values, lambda before, row: row["high"] == before["high"], F.col(value),
+        inner=lambda first, second: first["high"],
+    )
+    return found.where("first.high").select(
+        *keys, F.col("first.seq").alias("run_start_seq"), F.col("first.ts").alias("run_start_ts"),
+        F.col("last.ts").alias("run_end_ts"), "peak",
     )

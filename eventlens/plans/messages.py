@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from eventlens.operators import transforms
 from eventlens.session import run_folder
 from eventlens.sources import messages, sinks
-from eventlens.tables import read_table
+from eventlens.streaming import jobs
+from eventlens.tables import read_table, stream_table
 
 # Output columns of each topic's parse job.
 PARSED_COLUMNS = {
@@ -82,9 +83,16 @@ WHERE string_split(record, ',')[4] = 'pv'
 """
 
 
-def topic_lines_source(spark: SparkSession, tables_dir: str, topic: str = "sensor") -> DataFrame:
-    """A topic read from its earliest offsets: each message once, values unchanged."""
-    return messages.topic_messages(landing(spark, tables_dir), topic)
+def topic_lines_source(spark: SparkSession, tables_dir: str, topic: str = "sensor", out: str | None = None) -> DataFrame:
+    """A topic read as a stream from its earliest offsets: each message once, values unchanged.
+
+    ``out`` keeps the position that the reader has committed and the messages read so far: a later call with the
+    same folder goes on from there. Without it each call reads the whole topic.
+    """
+    out = out or run_folder(spark, "topic_lines_source")
+    rows = jobs.topic_stream(stream_table(spark, tables_dir, "landing_messages"), topic)
+    jobs.run(jobs.append_rows(rows, out))
+    return spark.read.schema(rows.schema).parquet(f"{out}/{jobs.OUTPUT}")
 
 
 TOPIC_LINES_SOURCE_SQL = """

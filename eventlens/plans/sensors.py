@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.labels import ALARM_LEVEL, level_label
 from eventlens.operators import folds, lateness, running, transforms, windows
-from eventlens.operators.alarms import rising_alarms
+from eventlens.operators.alarms import rising_alarms, runs_above
 from eventlens.operators.ordered import bucketing
 from eventlens.session import run_folder
 from eventlens.sources import sinks
@@ -91,15 +91,24 @@ FROM water_sensor WHERE vc IS NOT NULL
 """
 
 
-def sensor_lines(df: DataFrame) -> DataFrame:
-    """``id,ts,vc`` text per reading; a null level leaves the third field empty."""
+def sensor_lines(df: DataFrame, *more: str) -> DataFrame:
+    """``id,ts,vc`` text per reading, with the columns ``more``; a null level leaves the third field empty."""
     value = F.concat(F.col("id"), F.lit(","), F.col("ts").cast("string"), F.lit(","), F.coalesce(F.col("vc").cast("string"), F.lit("")))
-    return df.select("seq", value.alias("value"))
+    return df.select("seq", value.alias("value"), *more)
 
 
-def sensor_lines_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The message values a publisher sends for every reading (see ``publish_sensor_lines``)."""
-    return sensor_lines(read_table(spark, tables_dir, "water_sensor"))
+def sensor_lines_to_topic(spark: SparkSession, tables_dir: str, root: str | None = None, topic: str = "sensor") -> DataFrame:
+    """Publish every reading as one text message to ``topic`` and return the values that were sent.
+
+    The topic is stored below ``root`` (a fresh run folder by default) with the gauge as the message key; for a
+    Kafka topic see ``publish_sensor_lines``.
+    """
+    from eventlens.sources.topic_log import TopicLog
+
+    readings = read_table(spark, tables_dir, "water_sensor")
+    log = TopicLog(spark, root or run_folder(spark, "sensor_lines_to_topic"), topic)
+    log.publish(sensor_lines(readings, "id"), F.col("value"), "seq", F.col("id"))
+    return sensor_lines(readings)
 
 
 def publish_sensor_lines(df: DataFrame, servers: str, topic: str) -> None:
@@ -634,3 +643,20 @@ SELECT id, window_start, window_start + 5 AS window_end, readings,
        (SELECT min(w) FROM steps WHERE w >= (win.window_start + 5) * 1000 - 1) AS fire_watermark_ms
 FROM win
 """
+
+
+def sensor_alarm_level_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unbroken run of alarm-level readings of a gauge in event-time order, with its end and peak level."""
+    found = runs_above(readings(spark, tables_dir), ["id"], "ts", "seq", "vc", ALARM_LEVEL)
+    return found.withColumnRenamed("peak", "peak_vc")
+
+
+SENSOR_ALARM_LEVEL_RUNS_SQL = """
+WITH r AS (
+  SELECT id, seq, ts, vc, row_number() OVER (PARTITION BY id ORDER BY ts, seq)
+    - row_number() OVER (PARTITION BY id, vc >= 80 ORDER BY ts, seq) AS run
+  FROM water_sensor WHERE vc IS NOT NULL
+)
+SELECT id, arg_min(seq, (ts, seq)) AS run_start_seq, min(ts) AS run_start_ts, max(ts) AS run_end_ts, max(vc) AS peak_vc
+FROM r WHERE vc >= 80 GROUP BY id, run
+"""

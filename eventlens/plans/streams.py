@@ -133,6 +133,14 @@ def sensor_window_stream_watermark(spark: SparkSession, tables_dir: str, out: st
     return _append(rows, out).select("id", "window_start", "window_end", "readings", "vc_sum")
 
 
+def sensor_tumbling_5s_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """5-second gauge windows of a stream that has ended: those that the watermark closed and the last ones, which
+    no later reading will close."""
+    out = out or run_folder(spark, "sensor_tumbling_5s_stream")
+    closed = _append(jobs.closed_windows(stream_table(spark, tables_dir, "water_sensor")), out)
+    return closed.unionByName(jobs.open_windows(spark, out, ["id"], ["readings", "vc_sum"]))
+
+
 def hourly_page_views_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hourly page views appended once the one-hour-delay watermark closes each hour."""
     out = out or run_folder(spark, "hourly_page_views_stream")

@@ -187,6 +187,23 @@ def closed_windows(readings: DataFrame, size: str = "5 seconds", delay: str = "5
     )
 
 
+def open_windows(spark: SparkSession, out: str, keys: Sequence[str], values: Sequence[str], name: str = OUTPUT) -> DataFrame:
+    """The windows that a stopped ``append_rows`` job of windowed counts and sums still holds open.
+
+    They are read from the job's checkpoint, which stays as it is: a job that goes on later closes them itself.
+    ``values`` names the aggregates in their order. With the closed windows they cover a stream that has ended.
+    """
+    state = spark.read.format("statestore").load(f"{out.rstrip('/')}/{CHECKPOINT}/{name}")
+    held = [f.name for f in state.schema["value"].dataType.fields]
+    window = next(f.name for f in state.schema["key"].dataType.fields if isinstance(f.dataType, StructType))
+    return state.select(
+        *[F.col(f"key.{k}").alias(k) for k in keys],
+        F.unix_seconds(f"key.{window}.start").alias("window_start"),
+        F.unix_seconds(f"key.{window}.end").alias("window_end"),
+        *[F.col("value")[field].alias(v) for field, v in zip(held, values, strict=True)],
+    )
+
+
 def closed_hourly_page_views(clicks: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Hourly page views appended once the watermark passes each hour."""
     pv = clicks.where(F.col("behavior") == "pv").withColumn("event_time", F.timestamp_seconds("ts"))

@@ -61,6 +61,8 @@ CASES = {
     "sensor_sliding_count_3_2": (sensors.sensor_sliding_count_3_2, sensors.SENSOR_SLIDING_COUNT_3_2_SQL),
     "sensor_latest_state_upsert": (sensors.sensor_latest_state_upsert, sensors.SENSOR_LATEST_STATE_UPSERT_SQL),
     "rising_level_alarm": (sensors.rising_level_alarm, sensors.RISING_LEVEL_ALARM_SQL),
+    "sensor_alarm_level_runs": (sensors.sensor_alarm_level_runs, sensors.SENSOR_ALARM_LEVEL_RUNS_SQL),
+    "sensor_tumbling_5s_stream": (streams.sensor_tumbling_5s_stream, sensors.SENSOR_TUMBLING_5S_SQL),
     "lateness_audit_ascending": (sensors.lateness_audit_ascending, sensors.LATENESS_AUDIT_ASCENDING_SQL),
     "lateness_audit_bounded": (sensors.lateness_audit_bounded, sensors.LATENESS_AUDIT_BOUNDED_SQL),
     "lateness_audit_zero_delay": (sensors.lateness_audit_zero_delay, sensors.LATENESS_AUDIT_ZERO_DELAY_SQL),
