@@ -30,15 +30,19 @@ def watermark_audit(
     ts: str = "ts",
     seq: str = "seq",
     bucket: Cut | None = None,
+    seen_ms: int | None = None,
 ) -> DataFrame:
     """Add ``window_start`` (s), ``watermark_ms``, ``max_seen_ms`` (inclusive) and ``class``.
 
-    ``bucket`` is the cut of ``seq`` when the caller already has it.
+    ``bucket`` is the cut of ``seq`` when the caller already has it, ``seen_ms`` the highest event time of rows
+    that arrived before all of these.
     """
     t = F.col(ts) * F.lit(1000)
     scanned = ordered_scan(
         df.withColumn("_t", t), [], [seq], running={"_prev_max": ("max", F.col("_t"))}, exclusive=True, bucket=bucket
     )
+    if seen_ms is not None:
+        scanned = scanned.withColumn("_prev_max", F.greatest("_prev_max", F.lit(seen_ms)))
     wm = F.col("_prev_max") - F.lit(delay_ms)
     start = tumbling_start(F.col(ts), window_s)
     last = (start + F.lit(window_s)) * F.lit(1000) - F.lit(1)

@@ -3,7 +3,8 @@ early-firing windows. All are keyed; time windows are epoch-aligned and half-ope
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ def sliding_seconds(df: DataFrame, ts: str, size: int, slide: int) -> DataFrame:
     ).drop("_w")
 
 
+def sliding_sums(
+    df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Sums over every ``[s, s + size)`` window, ``s`` a multiple of ``slide``, that holds a row of the key.
+
+    Rows are added up in panes first, the longest stretches that no window bound cuts. Only a pane's sums are
+    copied to the windows that hold it, not its rows.
+    """
+    width = gcd(size, slide)
+    pane = tumbling_start(F.col(ts), width)
+    panes = df.groupBy(*keys, pane.alias("_pane")).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    first = F.ceil((F.col("_pane") + width - size) / slide) * slide
+    starts = F.explode(F.when(first <= F.col("_pane"), F.sequence(first, F.col("_pane"), F.lit(slide).cast("bigint"))))
+    held = panes.select(*keys, starts.alias("window_start"), *sums)
+    return held.groupBy(*keys, "window_start", (F.col("window_start") + size).alias("window_end")).agg(*[F.sum(n).alias(n) for n in sums])
+
+
 def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Tag each row with ``session_start``: rows of a key at most ``gap`` apart share a session.
 

@@ -245,10 +245,7 @@ FROM water_sensor WHERE vc IS NOT NULL GROUP BY ALL
 
 def sensor_sliding_5s_1s(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Level sum per gauge over 5-second windows sliding every second."""
-    df = windows.sliding_seconds(readings(spark, tables_dir), "ts", 5, 1)
-    return df.groupBy("id", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("readings"), F.sum("vc").cast("bigint").alias("vc_sum")
-    )
+    return windows.sliding_sums(readings(spark, tables_dir), ["id"], "ts", 5, 1, {"readings": F.lit(1), "vc_sum": F.col("vc")})
 
 
 SENSOR_SLIDING_5S_1S_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.ordered import bucketing
 from eventlens.session import run_folder
 from eventlens.sources import offset_source
-from eventlens.streaming import jobs, keyed
+from eventlens.streaming import jobs, keyed, late_windows
 from eventlens.tables import read_table, stream_table
 
 
@@ -141,6 +141,13 @@ def sensor_tumbling_5s_stream(spark: SparkSession, tables_dir: str, out: str | N
     return closed.unionByName(jobs.open_windows(spark, out, ["id"], ["readings", "vc_sum"]))
 
 
+def tumbling_allowed_lateness_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """5-second gauge windows of a stream, with one more result for each reading up to two seconds late."""
+    out = out or run_folder(spark, "tumbling_allowed_lateness_stream")
+    jobs.run(late_windows.late_windows(stream_table(spark, tables_dir, "water_sensor"), out))
+    return late_windows.late_window_results(spark, out)
+
+
 def hourly_page_views_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hourly page views appended once the one-hour-delay watermark closes each hour."""
     out = out or run_folder(spark, "hourly_page_views_stream")

@@ -75,3 +75,26 @@ def test_a_waiting_payment_is_replaced_and_then_served(spark, tmp_path):
             jobs.run(keyed.matched_payments(*logs, f"{tmp_path}/out"))
     got = keyed.results(spark, f"{tmp_path}/out", keyed.MATCHES).select("order_seq", "receipt_seq", F.col("pay_channel"))
     assert sorted(tuple(r) for r in got.collect()) == [(3, 1, "wallet"), (4, 2, "points")]
+
+
+@pytest.mark.parametrize("cuts", [(3,), (1, 2, 5), (2, 4, 6)])
+def test_late_rows_count_the_same_however_the_stream_is_cut(spark, tmp_path, cuts):
+    """The window from 100 closes with two readings and gets a third; the last reading of it is too late."""
+    times = [101, 106, 102, 107, 103, 109, 104]
+    rows = [(i, "a", t, 1, 0) for i, t in enumerate(times)]
+    for i, (a, b) in enumerate(zip((0, *cuts), (*cuts, len(rows)))):
+        part = spark.createDataFrame(rows[a:b], "seq bigint, id string, ts bigint, vc int, arrival_ms bigint")
+        part.coalesce(1).write.parquet(f"{tmp_path}/in/water_sensor-{i}.parquet")
+        got = streams.tumbling_allowed_lateness_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        got = sorted((r.window_start, r.emission, r.readings, r.trigger_seq) for r in got.collect())
+    assert got == [(100, 0, 2, None), (100, 1, 3, 4), (105, 0, 3, None)]
+
+
+def test_late_windows_equal_the_batch_form_in_several_batches(spark, small_tables, tmp_path):
+    readings = sensors.readings(spark, small_tables)
+    cut = readings.approxQuantile("seq", [0.3, 0.7], 0.0)
+    parts = [F.col("seq") < cut[0], F.col("seq").between(cut[0], cut[1] - 1), F.col("seq") >= cut[1]]
+    for i, part in enumerate(parts):
+        readings.where(part).coalesce(1).write.parquet(f"{tmp_path}/in/water_sensor-{i}.parquet")
+        got = streams.tumbling_allowed_lateness_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows_of(got) == rows_of(sensors.tumbling_allowed_lateness(spark, small_tables))

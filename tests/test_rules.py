@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import tokens
@@ -148,3 +149,12 @@ def test_latest_state_is_the_same_for_any_increments(spark):
         n = expected.get(gauge, (0, 0, 0, 0))[3] + 1
         expected[gauge] = (seq, ts, vc, n)
     assert results[0] == sorted((g, *v) for g, v in expected.items())
+
+
+@pytest.mark.parametrize(("size", "slide"), [(5, 1), (6, 4), (4, 6), (3, 3)])
+def test_sliding_sums_equal_a_sum_for_each_window(spark, size, slide):
+    times = [-7, -1, 0, 3, 3, 4, 11, 12, 30]
+    df = spark.createDataFrame([("a", t, 2**i) for i, t in enumerate(times)], "id string, ts bigint, v bigint")
+    got = windows.sliding_sums(df, ["id"], "ts", size, slide, {"v": F.col("v")})
+    held = {s: sum(2**i for i, t in enumerate(times) if s <= t < s + size) for s in range(-24, 40, slide) if s % slide == 0}
+    assert {r.window_start: r.v for r in got.collect()} == {s: v for s, v in held.items() if v}

@@ -67,6 +67,7 @@ CASES = {
     "lateness_audit_bounded": (sensors.lateness_audit_bounded, sensors.LATENESS_AUDIT_BOUNDED_SQL),
     "lateness_audit_zero_delay": (sensors.lateness_audit_zero_delay, sensors.LATENESS_AUDIT_ZERO_DELAY_SQL),
     "tumbling_allowed_lateness": (sensors.tumbling_allowed_lateness, sensors.TUMBLING_ALLOWED_LATENESS_SQL),
+    "tumbling_allowed_lateness_stream": (streams.tumbling_allowed_lateness_stream, sensors.TUMBLING_ALLOWED_LATENESS_SQL),
     "sensor_window_watermark_report": (sensors.sensor_window_watermark_report, sensors.SENSOR_WINDOW_WATERMARK_REPORT_SQL),
     "flatten_landing_records": (messages.flatten_landing_records, messages.FLATTEN_LANDING_RECORDS_SQL),
     "page_view_lines_count": (messages.page_view_lines_count, messages.PAGE_VIEW_LINES_COUNT_SQL),
