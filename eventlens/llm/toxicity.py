@@ -21,7 +21,6 @@ from eventlens.llm.words import text_blocks, text_shingles
 from eventlens.tables import table_path
 
 LEARNED_DOCUMENTS = 10_000
-LEXICON_TERMS = 200
 FUZZY_LETTERS = 5
 CONTEXT_BYTES = 60
 STEM_LETTERS = range(4, 9)
@@ -197,8 +196,8 @@ def _without_copies(rows: DataFrame) -> DataFrame:
     return rows.join(later, F.xxhash64("text") == F.col("id"), "left_anti")
 
 
-def _choose_terms(counts: dict[str, int], terms: int) -> list[str]:
-    """The most frequent words and stems. A stem is a term of its own only if no single longer stem or
+def _choose_terms(counts: dict[str, int]) -> list[str]:
+    """Words and stems, the most frequent first. A stem is a term of its own only if no single longer stem or
     word accounts for most of its documents, and words that a chosen stem covers are left out."""
     longest_share: dict[str, int] = {}
     for term, count in counts.items():
@@ -208,7 +207,7 @@ def _choose_terms(counts: dict[str, int], terms: int) -> list[str]:
             longest_share[stem] = max(longest_share.get(stem, 0), count)
     own = {t: c for t, c in counts.items() if not t.endswith("*") or longest_share.get(t, 0) < 0.8 * c}
     covered = {t for t in own if any(t != (s := t[:n] + "*") and s in own for n in STEM_LETTERS)}
-    return sorted(own.keys() - covered, key=lambda t: (-own[t], t))[:terms]
+    return sorted(own.keys() - covered, key=lambda t: (-own[t], t))
 
 
 def _common_neighbours(harmless: DataFrame, lexicon: FuzzyLexicon) -> list[str]:
@@ -227,11 +226,12 @@ def _common_neighbours(harmless: DataFrame, lexicon: FuzzyLexicon) -> list[str]:
     return [r["term"] for r in found.where(F.col("count") > harmless.count() / 1000).collect()]
 
 
-def learn_toxicity(labelled: DataFrame, terms: int = LEXICON_TERMS) -> ToxicityModel:
+def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
     """Learn the lexicon and the worth of hits from rows with ``text`` and ``toxic`` (0 or 1).
 
     A term, a word or the stem of several, is in at least five toxic documents and one in a hundred of
-    them, and next to never in others; the ``terms`` most frequent ones are kept.
+    them, and next to never in others. Copies, null texts and other labels teach nothing; without any toxic
+    document the lexicon is empty.
     """
     rows = labelled.where("text is not null and toxic in (0, 1)").select("text", "toxic").distinct()
     rows = Workspace(labelled.sparkSession, "toxicity").store(_without_copies(rows), "labelled")
@@ -247,7 +247,7 @@ def learn_toxicity(labelled: DataFrame, terms: int = LEXICON_TERMS) -> ToxicityM
     for r in elsewhere.agg(F.countDistinct("id").alias("good")).collect():
         if r["good"] > 0.02 * often[r["term"]]:
             del often[r["term"]]
-    found = _choose_terms(often, terms)
+    found = _choose_terms(often)
     strict = _common_neighbours(rows.where("toxic = 0"), FuzzyLexicon(found))
     lexicon = FuzzyLexicon(found, strict)
 

@@ -12,7 +12,7 @@ import pytest
 from eventlens.llm.contamination import benchmark_leaks, tile, without_leaks
 from eventlens.llm.language import identify_languages, keep_identified, learn_languages
 from eventlens.llm.licenses import SIMILARITY, TEMPLATES, LicenseTemplates, scan_licenses
-from eventlens.llm.toxicity import FuzzyLexicon, ToxicityModel, score_toxicity
+from eventlens.llm.toxicity import FuzzyLexicon, ToxicityModel, learn_toxicity, score_toxicity
 from tests.llm.rows import DOCUMENTS, documents, words
 
 SYLLABLES = {"aa": ["the", "ing", "wh", "er"], "bb": ["que", "eux", "oi", "ré"], "cc": ["sch", "ung", "ei", "ä"]}
@@ -255,3 +255,23 @@ def test_leaks_equal_tiling_of_every_pair(spark):
     left = {r.doc_id for r in without_leaks(docs, benchmark).collect()}
     assert left == texts.keys() - {e[0] for e in expected} and left
     assert benchmark_leaks(docs.limit(0), benchmark).collect() == benchmark_leaks(docs, benchmark.limit(0)).collect() == []
+
+
+def test_learned_terms_score_held_out_texts(spark):
+    """The insults are made-up words; there are more of them than a small fixed lexicon would hold."""
+    rng = random.Random(12)
+    insults = sorted({"".join(rng.choices("bdfghjkpqrsvxyz", k=9)) for _ in range(260)})
+    rows = []
+    for i in range(2600):
+        text = words(rng, 12)
+        if i % 2:
+            text[::2] = [insults[(i // 2 + 40 * k) % len(insults)] for k in range(6)]
+        rows.append((" ".join(text), i % 2))
+    learned = spark.createDataFrame([*rows, (None, 1), ("", 1), (rows[0][0], None)], "text string, toxic int")
+    model = learn_toxicity(learned)
+    assert len(model.terms) > 200
+    held = [(i, " ".join([*words(rng, 9), *([insults[i]] if i % 2 else [])]), None, None, None) for i in range(200)]
+    got = {r.doc_id: r.predicted for r in score_toxicity(spark.createDataFrame(held, DOCUMENTS), model).collect()}
+    assert got == {i: i % 2 for i in range(200)}
+    empty = learn_toxicity(learned.limit(0))
+    assert not empty.terms and {r.predicted for r in score_toxicity(documents(spark), empty).collect()} == {0}
