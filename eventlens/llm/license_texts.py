@@ -55,6 +55,21 @@ The contents of this file are subject to the Mozilla Public License Version 1.1
 file except in compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/
 """
 
+_ISC = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+"""
+
+_ZLIB = """
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+"""
+
+_EPL = """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is
+available at https://www.eclipse.org/legal/epl-2.0/
+"""
+
 # Name in full, short name, version and date of the text.
 _GNU = {
     "GPL-1.0": ("GNU General Public License", "GPL", "1", "February 1989"),
@@ -83,6 +98,9 @@ _NAMES = {
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "Eclipse Public License 2.0"],
+    "ISC": ["ISC License"],
+    "Zlib": ["zlib License"],
 }
 
 
@@ -120,6 +138,12 @@ def _templates() -> dict[str, list[str]]:
     out["MPL-2.0"] += ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", _MPL]
     out["MPL-1.1"].append(_MPL_1)
     out["CC0-1.0"] += ["Licensed under CC0 1.0.", "Dedicated to the public domain under CC0 1.0 Universal."]
+    out["ISC"].append(_ISC)
+    out["Zlib"].append(_ZLIB)
+    out["EPL-2.0"].append(_EPL)
+    out["Unlicense"].append("This is free and unencumbered software released into the public domain.")
+    for license_, wordings in out.items():
+        wordings.append(f"SPDX-License-Identifier: {license_}")
     out["Proprietary"] += ["All rights reserved.", "Copyright. All rights reserved."]
     return dict(out)
 

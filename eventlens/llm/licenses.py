@@ -25,6 +25,9 @@ RESERVED = "Proprietary"
 HEADER_WORDS = 20
 _STARTS = 1024  # passages compared at once begin at so many words
 
+_GRANTS = {"licensed", "released", "distributed"}
+_DENIALS = {"not", "never", "t"}  # "isn't" is read as two words
+
 _WORD = re.compile(r"[A-Za-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -32,6 +35,12 @@ def _words(text: str) -> list[str]:
     return " ".join(_WORD.findall(text)).lower().split()
 
 
+def _denied(words: list[str], first: int, last: int) -> bool:
+    """Whether a passage says that a work is not under a licence, as in "isn't licensed under"."""
+    under = (k for k in range(max(first, 1), last) if words[k] in _GRANTS and words[k + 1] == "under")
+    return any(words[k - 1] in _DENIALS for k in under)
+
+
 class Template:
     """One wording of a notice. Its size, like a passage's, is the number of word pairs and a mark for either end."""
 
@@ -112,7 +121,7 @@ class LicenseTemplates:
         """``(licence, similarity, start, end)`` of every licence's notice, the most similar one if it has several.
 
         Where passages overlap, the one with the greatest weight counts, so that a notice is not taken for another
-        version's. A reservation of all rights next to a licence is part of that licence's header.
+        version's. A passage that denies a licence is no notice. A reservation of all rights next to a licence is part of that licence's header.
         """
         words, near = _words(text), defaultdict(list)
         places = [(k, pair) for k, pair in enumerate(zip(words, words[1:])) if pair in self.signs]
@@ -128,7 +137,8 @@ class LicenseTemplates:
         for _, similarity, first, last, name in sorted(alike, key=lambda p: (-p[0], -p[1], p[2:])):
             if taken.find(1, first, last + 1) < 0:
                 taken[first : last + 1] = b"\1" * (last + 1 - first)
-                notices.append((name, similarity, first, last))
+                if not _denied(words, first, last):
+                    notices.append((name, similarity, first, last))
         granted = [(first, last) for name, _, first, last in notices if name != RESERVED]
         found: dict[str, tuple[float, int, int]] = {}
         for name, similarity, first, last in sorted(notices, key=lambda p: p[2]):
@@ -151,7 +161,7 @@ def scan_licenses(
 
     Returns ``doc_id``, ``license``, ``similarity`` and the passage's ``start`` and ``end`` in characters:
     one row for each licence that a document names, and one row with nulls for a document that names none
-    (null and empty texts too).
+    (null and empty texts too). Repeated rows are each scanned.
     """
     known = LicenseTemplates(TEMPLATES if templates is None else templates, similarity)
 

@@ -165,6 +165,17 @@ import os"""
         ("All rights reserved. " + "Some more words. " * 20 + "Licensed under CC BY 4.0.", ["CC-BY-4.0", "Proprietary"]),
         ("It was made available under the GNU Lesser General Public License, version 2.1, last year.", ["LGPL-2.1"]),
         ("An essay about the GNU Lesser General Public License, version 2.1, and others.", []),
+        *((f"x = 1  # SPDX-License-Identifier: {name}\ny = 2", [name]) for name in ("MIT", "GPL-2.0", "BSD-3-Clause", "CC-BY-SA-4.0")),
+        ("It is free and unencumbered software released into the public domain, they say.", ["Unlicense"]),
+        ("Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby\n"
+         "granted, provided that the above copyright notice and this permission notice appear in all copies.", ["ISC"]),
+        ("Permission is granted to anyone to use this software for any purpose, including commercial applications, and to\n"
+         "alter it and redistribute it freely, subject to the following restrictions: none", ["Zlib"]),
+        ("The accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available "
+         "at https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
+        ("This work is not licensed under the MIT License.", []),
+        ("It isn't released under the Apache License 2.0. It is released under the MIT License.", ["MIT"]),
+        ("This work is not licensed under the GNU General Public License, version 2.", []),
         ("The licence of the poet is under the general terms of the public.", []),
     ],
 )
