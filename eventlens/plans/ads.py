@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.timefns import tumbling_start
 from eventlens.operators import sketches, windows
+from eventlens.session import run_folder
 from eventlens.tables import read_table
 
 
@@ -39,3 +41,23 @@ def approx_ad_clickers_by_province(spark: SparkSession, tables_dir: str) -> Data
     return ad_clicks(spark, tables_dir).groupBy("province").agg(
         F.count(F.lit(1)).alias("clicks"), sketches.estimate(sketches.sketch(F.col("user_id"))).alias("users_estimate")
     )
+
+
+def ad_click_fraud_filter(spark: SparkSession, tables_dir: str, limit: int = 100, clean_log: str | None = None) -> DataFrame:
+    """Users with more than ``limit`` clicks on one ad in a UTC day, and how many clicks they made.
+
+    Every other click is written unchanged to the folder ``clean_log``, by default a new one for this run.
+    """
+    log = ad_clicks(spark, tables_dir)
+    keys = ["user_id", "ad_id", "day_start"]
+    clicks = log.withColumn("day_start", tumbling_start(F.col("ts"), 86_400))
+    suspicious = clicks.groupBy(*keys).agg(F.count("*").alias("clicks")).where(F.col("clicks") > limit)
+    clean = clicks.join(suspicious, keys, "left_anti").select(*log.columns)
+    clean.write.mode("overwrite").parquet(clean_log or run_folder(spark, "clean_ad_clicks"))
+    return suspicious
+
+
+AD_CLICK_FRAUD_FILTER_SQL = """
+SELECT user_id, ad_id, CAST(floor(ts / 86400) * 86400 AS BIGINT) AS day_start, count(*) AS clicks
+FROM ad_click_log GROUP BY ALL HAVING count(*) > 100
+"""

@@ -7,9 +7,10 @@ count in their own hour.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.timefns import tumbling_start
 from eventlens.operators import running, sketches, windows
 from eventlens.operators.matching import annotate_match_once, tag_sides
 from eventlens.tables import read_table
@@ -181,3 +182,77 @@ SELECT user_id, item_id, CASE WHEN side = 0 THEN seq ELSE prev_seq END AS cart_s
        CASE WHEN side = 1 THEN seq ELSE prev_seq END AS buy_seq
 FROM a WHERE matched
 """
+
+
+DAY = 86_400
+
+
+def trending_items(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
+    """The most viewed items of the past hour, refreshed every five minutes.
+
+    Of items with equal views the lower id comes first. Views are added up in five-minute panes before they are
+    copied to the twelve hours that hold them, and each task passes on only its ``top`` items of an hour.
+    """
+    views = windows.sliding_sums(page_view_rows(spark, tables_dir), ["item_id"], "ts", 3600, 300, {"views": F.lit(1)})
+    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("views"), "item_id"))
+    ranked = views.withColumn("rank", rank).where(F.col("rank") <= top)
+    return ranked.select("window_start", "window_end", "rank", "item_id", "views")
+
+
+TRENDING_ITEMS_SQL = """
+WITH v AS (SELECT item_id, unnest(range(CAST(floor(ts / 300) * 300 AS BIGINT) - 3300, CAST(floor(ts / 300) * 300 AS BIGINT) + 1, 300)) AS window_start
+           FROM user_behavior WHERE behavior = 'pv'),
+c AS (SELECT window_start, item_id, count(*) AS views FROM v GROUP BY ALL)
+SELECT window_start, window_start + 3600 AS window_end,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY views DESC, item_id) AS INTEGER) AS rank, item_id, views
+FROM c QUALIFY rank <= 3
+"""
+
+
+def daily_purchase_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each UTC day who viewed a page, then added to the cart, then bought, in this order.
+
+    A user's first view, last cart and last purchase tell all but one thing: whether some cart addition lies
+    between the first view and the last purchase. Only cart rows are read again for that.
+    """
+    rows = clicks(spark, tables_dir).where(F.col("behavior").isin("pv", "cart", "buy"))
+    rows = rows.select("user_id", "behavior", tumbling_start(F.col("ts"), DAY).alias("day_start"), F.struct("ts", "seq").alias("place"))
+
+    def place_of(behavior):
+        return F.when(F.col("behavior") == behavior, F.col("place"))
+
+    days = ["user_id", "day_start"]
+    users = rows.groupBy(*days).agg(
+        F.min(place_of("pv")).alias("viewed"), F.max(place_of("cart")).alias("last_cart"), F.max(place_of("buy")).alias("last_buy")
+    ).where("viewed is not null")
+    between = rows.where("behavior = 'cart'").join(users.where("last_buy > viewed"), days).where("place > viewed and place < last_buy")
+    buyers = between.groupBy("day_start").agg(F.count_distinct("user_id").alias("buyers"))
+    counts = users.groupBy("day_start").agg(F.count("*").alias("viewers"), F.count_if(F.col("last_cart") > F.col("viewed")).alias("carters"))
+    return counts.join(buyers, "day_start", "left").select("day_start", "viewers", "carters", F.coalesce("buyers", F.lit(0)).alias("buyers"))
+
+
+DAILY_PURCHASE_FUNNEL_SQL = """
+WITH r AS (SELECT user_id, behavior, CAST(floor(ts / 86400) * 86400 AS BIGINT) AS day_start,
+                  row_number() OVER (PARTITION BY user_id ORDER BY ts, seq) AS i FROM user_behavior),
+v AS (SELECT user_id, day_start, min(i) AS i FROM r WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT r.user_id, r.day_start, min(r.i) AS i FROM r JOIN v USING (user_id, day_start) WHERE behavior = 'cart' AND r.i > v.i GROUP BY ALL),
+b AS (SELECT DISTINCT r.user_id, r.day_start FROM r JOIN c USING (user_id, day_start) WHERE behavior = 'buy' AND r.i > c.i)
+SELECT day_start, count(*) AS viewers, count(c.i) AS carters, count(b.user_id) AS buyers
+FROM v LEFT JOIN c USING (user_id, day_start) LEFT JOIN b USING (user_id, day_start) GROUP BY day_start
+"""
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the visitors first seen on a UTC day came back on each later day (0: the first day itself)."""
+    days = page_view_rows(spark, tables_dir).select("user_id", tumbling_start(F.col("ts"), DAY).alias("day")).distinct()
+    seen = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))  # a row for each day of a user
+    later = ((F.col("day") - F.col("first_day")) / DAY).cast("int")
+    return seen.groupBy("first_day", later.alias("days_later")).agg(F.count("*").alias("visitors"))
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT user_id, CAST(floor(ts / 86400) * 86400 AS BIGINT) AS day FROM user_behavior WHERE behavior = 'pv'),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id)
+SELECT first_day, CAST((day - first_day) / 86400 AS INTEGER) AS days_later, count(DISTINCT user_id) AS visitors
+FROM d JOIN f USING (user_id) GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.operators.ordered import ordered_scan
 from eventlens.session import run_folder
 from eventlens.sources import sinks
 from eventlens.sources.offset_source import read_offsets
@@ -62,3 +63,28 @@ def marketing_offset_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MARKETING_OFFSET_SOURCE_SQL = "SELECT seq AS offset, user_id, behavior, channel, ts_ms FROM app_marketing"
+
+
+def install_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit each install to the user's last click or download before it, however long ago.
+
+    One touch may be credited with several installs. The credited channel is null if the touch has none or if
+    there is no touch.
+    """
+    touch = F.col("behavior").isin("CLICK", "DOWNLOAD")
+    rows = marketing_events(spark, tables_dir).where(touch | (F.col("behavior") == "INSTALL"))
+    last = F.when(touch, F.struct("ts_ms", "seq", "channel"))
+    scanned = ordered_scan(rows, ["user_id"], ["ts_ms", "seq"], running={"touch": ("max", last)})
+    installs = scanned.where(F.col("behavior") == "INSTALL")
+    return installs.select(
+        F.col("seq").alias("install_seq"), "user_id", F.col("touch.seq").alias("touch_seq"), F.col("touch.channel").alias("touch_channel")
+    )
+
+
+INSTALL_ATTRIBUTION_SQL = """
+WITH r AS (SELECT *, max(CASE WHEN behavior <> 'INSTALL' THEN i END) OVER (PARTITION BY user_id ORDER BY i) AS touch
+           FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, seq) AS i
+                 FROM app_marketing WHERE behavior IN ('CLICK', 'DOWNLOAD', 'INSTALL')))
+SELECT r.seq AS install_seq, r.user_id, t.seq AS touch_seq, t.channel AS touch_channel
+FROM r LEFT JOIN r t ON t.user_id = r.user_id AND t.i = r.touch WHERE r.behavior = 'INSTALL'
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.functions.timefns import tumbling_start
 from eventlens.operators import transforms
 from eventlens.session import run_folder
 from eventlens.sources import messages, sinks
@@ -179,3 +180,42 @@ LANDING_STREAM_INGEST_SQL = " UNION ALL ".join(
 FROM ({_parse_sql(topic)}) HAVING count(*) > 0"""
     for topic in messages.TOPIC_FIELDS
 )
+
+
+def landing_hourly_report(spark: SparkSession, tables_dir: str, records: str | None = None) -> DataFrame:
+    """Page views, visitors, ad clicks, payments, receipts and alarm-level readings per hour, from raw messages.
+
+    All records are written to the folder ``records`` in one pass, by default a new one for this run: usable
+    ones under ``status=ok`` for the report, the others and messages of unknown topics under ``status=bad`` with
+    their source position. Records count in the hour of their own time.
+    """
+    judged = messages.judge_records(messages.distinct_messages(landing(spark, tables_dir)))
+    fields = F.col("fields")
+    stored = judged.select(
+        *messages.POSITION, "record_no", F.when(F.col("status") == "bad", F.col("record")).alias("record"), "status",
+        fields["ts"].alias("ts"), F.coalesce(fields["behavior"], fields["event_type"]).alias("kind"), fields["user_id"].alias("user_id"),
+        fields["vc"].alias("vc"),
+    )
+    records = records or run_folder(spark, "landing_report")
+    sinks.write_with_quarantine(stored, records)
+    ok = sinks.read_routed(spark, records, stored, stored.columns).where("status = 'ok'")
+    topic, view = F.col("topic"), (F.col("topic") == "user_behavior") & (F.col("kind") == "pv")
+    return ok.groupBy(tumbling_start(F.col("ts"), 3600).alias("window_start")).agg(
+        F.count_if(view).alias("page_views"),
+        F.count_distinct(F.when(view, F.col("user_id"))).alias("unique_visitors"),
+        F.count_if(topic == "ad_click").alias("ad_clicks"),
+        F.count_if((topic == "order") & (F.col("kind") == "pay")).alias("payments"),
+        F.count_if(topic == "receipt").alias("receipts"),
+        F.count_if((topic == "sensor") & (F.col("vc") >= 80)).alias("alarm_readings"),
+    )
+
+
+LANDING_HOURLY_REPORT_SQL = "WITH r AS (" + " UNION ALL BY NAME ".join(
+    f"SELECT '{topic}' AS topic, * FROM ({_parse_sql(topic)}) WHERE status = 'ok'" for topic in messages.TOPIC_FIELDS
+) + """)
+SELECT CAST(floor(ts / 3600) * 3600 AS BIGINT) AS window_start, count(*) FILTER (WHERE behavior = 'pv') AS page_views,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS unique_visitors, count(*) FILTER (WHERE topic = 'ad_click') AS ad_clicks,
+       count(*) FILTER (WHERE event_type = 'pay') AS payments, count(*) FILTER (WHERE topic = 'receipt') AS receipts,
+       count(*) FILTER (WHERE vc >= 80) AS alarm_readings
+FROM r GROUP BY 1
+"""

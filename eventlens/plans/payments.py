@@ -134,3 +134,29 @@ ORDER_RECEIPT_INNER_JOIN_SQL = """
 SELECT o.seq AS order_seq, r.seq AS receipt_seq, o.tx_id, o.order_id, o.ts AS pay_ts, r.ts AS receipt_ts, r.pay_channel
 FROM order_log o JOIN receipt_log r ON o.tx_id = r.tx_id WHERE o.tx_id <> ''
 """
+
+
+def order_settlement_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every order when it was created, paid and confirmed by the payment provider.
+
+    ``status`` is ``unpaid``, ``unconfirmed`` (paid, but no receipt has the transaction id) or ``settled``. A
+    receipt confirms every order with its transaction id.
+    """
+    log = read_table(spark, tables_dir, "order_log")
+    paid = F.col("event_type") == "pay"
+    orders = log.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("created_ts"), F.min(F.when(paid, F.col("ts"))).alias("paid_ts")
+    )
+    first = receipts(spark, tables_dir).groupBy("tx_id").agg(F.min("ts").alias("ts"))
+    payments_of = log.where(paid & (F.col("tx_id") != "")).select("order_id", "tx_id").distinct()
+    confirmed = payments_of.join(first, "tx_id").groupBy("order_id").agg(F.min("ts").alias("receipt_ts"))
+    status = F.when(F.col("paid_ts").isNull(), "unpaid").when(F.col("receipt_ts").isNull(), "unconfirmed").otherwise("settled")
+    return orders.join(confirmed, "order_id", "left").select("order_id", "created_ts", "paid_ts", "receipt_ts", status.alias("status"))
+
+
+ORDER_SETTLEMENT_STATUS_SQL = """
+SELECT o.order_id, min(o.ts) FILTER (WHERE event_type = 'create') AS created_ts, min(o.ts) FILTER (WHERE event_type = 'pay') AS paid_ts,
+       min(r.ts) AS receipt_ts,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'pay') = 0 THEN 'unpaid' WHEN min(r.ts) IS NULL THEN 'unconfirmed' ELSE 'settled' END AS status
+FROM order_log o LEFT JOIN receipt_log r ON event_type = 'pay' AND o.tx_id = r.tx_id AND o.tx_id <> '' GROUP BY o.order_id
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventlens.operators.ordered import bucketing
 from eventlens.session import run_folder
 from eventlens.sources import offset_source
-from eventlens.streaming import jobs, keyed, late_windows
+from eventlens.streaming import jobs, keyed, late_windows, live_windows
 from eventlens.tables import read_table, stream_table
 
 
@@ -148,6 +148,36 @@ def tumbling_allowed_lateness_stream(spark: SparkSession, tables_dir: str, out:
     return late_windows.late_window_results(spark, out)
 
 
+def sensor_live_windows(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """A live view of each gauge's 5-second windows: early results at every rise of the clock, a final one when the
+    window closes, and a correction for each reading up to two seconds late."""
+    out = out or run_folder(spark, "sensor_live_windows")
+    jobs.run(live_windows.live_windows(stream_table(spark, tables_dir, "water_sensor"), out))
+    return live_windows.live_window_results(spark, out)
+
+
+SENSOR_LIVE_WINDOWS_SQL = """
+WITH r AS (SELECT seq, id, ts, vc, CAST(floor(ts / 5) * 5 AS BIGINT) AS s,
+                  max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+           FROM water_sensor WHERE vc IS NOT NULL),
+rise AS (SELECT seq AS place, ts AS newest FROM r WHERE seen IS NULL OR ts > seen),
+o AS (SELECT * FROM r WHERE seen IS NULL OR seen - 2 < s + 5),
+w AS (SELECT id, s, count(*) AS n, sum(vc) AS total FROM o GROUP BY id, s),
+e AS (
+  SELECT o.id, o.s, 0 AS stage, newest - 2 AS clock, 0 AS seq, count(*) AS readings, sum(o.vc) AS vc_sum
+  FROM o JOIN rise ON newest BETWEEN o.s AND o.s + 6 AND o.seq <= rise.place GROUP BY o.id, o.s, newest
+  UNION ALL
+  SELECT id, s, 1, newest - 2, 0, n, total FROM w ASOF LEFT JOIN rise ON rise.newest >= w.s + 7
+  UNION ALL
+  SELECT l.id, l.s, 2, l.seen - 2, l.seq, coalesce(w.n, 0) + row_number() OVER (PARTITION BY l.id, l.s ORDER BY l.seq),
+         coalesce(w.total, 0) + sum(l.vc) OVER (PARTITION BY l.id, l.s ORDER BY l.seq)
+  FROM r l LEFT JOIN w USING (id, s) WHERE l.seen - 2 >= l.s + 5 AND l.seen - 2 < l.s + 7)
+SELECT id, s AS window_start, CAST(row_number() OVER (PARTITION BY id, s ORDER BY stage, clock, seq) AS INTEGER) AS emission,
+       ['early', 'final', 'late'][stage + 1] AS stage, clock, readings, CAST(vc_sum AS BIGINT) AS vc_sum
+FROM e
+"""
+
+
 def hourly_page_views_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Hourly page views appended once the one-hour-delay watermark closes each hour."""
     out = out or run_folder(spark, "hourly_page_views_stream")

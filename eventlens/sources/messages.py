@@ -98,3 +98,30 @@ def parse_topic(landing: DataFrame, topic: str) -> DataFrame:
     msgs = topic_messages(landing, topic)
     recs = flatten_records(msgs, keep=["partition", "offset"])
     return parse_records(recs, topic)
+
+
+def judge_records(msgs: DataFrame) -> DataFrame:
+    """The records of all topics in one pass: position, ``record_no``, ``record``, ``status`` and ``fields``.
+
+    ``fields`` is a struct with the typed fields of every topic; those of other topics are null, and all are
+    if the record is bad. A message of an unknown topic is one bad record with its whole value.
+    """
+    known = F.col("topic").isin(*TOPIC_FIELDS)
+    pieces = F.when(known, F.split("value", "\n", -1)).otherwise(F.array("value"))
+    records = msgs.select(*POSITION, F.posexplode(pieces).alias("record_no", "record"))
+    records = records.withColumn("f", record_fields(F.col("record")))
+    valid, places = F.lit(False), {}
+    for topic, fields in TOPIC_FIELDS.items():
+        own = F.size("f") >= len(fields)
+        for i, field in enumerate(fields):
+            text = F.get("f", i)
+            places.setdefault((field.name, field.kind), {})[topic] = i
+            own = own & field.parse(text).isNotNull()
+        valid = F.when(F.col("topic") == topic, own).otherwise(valid)
+    records = records.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    typed = []
+    for (name, kind), at in places.items():
+        place = F.coalesce(*[F.when(F.col("topic") == topic, F.lit(i)) for topic, i in at.items()])
+        typed.append(F.when(F.col("valid"), Field(name, kind).parse(F.get("f", place))).alias(name))
+    status = F.when(F.col("valid"), "ok").otherwise("bad").alias("status")
+    return records.select(*POSITION, F.col("record_no").cast("int").alias("record_no"), "record", status, F.struct(*typed).alias("fields"))

@@ -98,3 +98,48 @@ def test_late_windows_equal_the_batch_form_in_several_batches(spark, small_table
         readings.where(part).coalesce(1).write.parquet(f"{tmp_path}/in/water_sensor-{i}.parquet")
         got = streams.tumbling_allowed_lateness_stream(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert rows_of(got) == rows_of(sensors.tumbling_allowed_lateness(spark, small_tables))
+
+
+def live_results(rows, size=5, delay=2, lateness=2):
+    """Walk the readings one by one."""
+    newest, windows, out = None, {}, []
+
+    def emit(key, stage, clock):
+        w = windows[key]
+        w["emitted"] += 1
+        out.append((*key, w["emitted"], stage, clock, w["n"], w["total"]))
+
+    for gauge, ts, level in rows:
+        before, key = newest, (gauge, ts - ts % size)
+        end = key[1] + size
+        if before is not None and before - delay >= end + lateness:
+            continue
+        w = windows.setdefault(key, {"n": 0, "total": 0, "emitted": 0, "closed": False})
+        w["n"], w["total"] = w["n"] + 1, w["total"] + level
+        if before is not None and before - delay >= end:
+            w["closed"] = True
+            emit(key, "late", before - delay)
+        if before is None or ts > before:
+            newest = ts
+            for k in [k for k, v in windows.items() if not v["closed"]]:
+                windows[k]["closed"] = newest - delay >= k[1] + size
+                emit(k, "final" if windows[k]["closed"] else "early", newest - delay)
+    for k in [k for k, v in windows.items() if not v["closed"]]:
+        emit(k, "final", None)
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("cuts", [(), (1, 20), (7, 8, 33)])
+def test_live_windows_equal_a_walk_over_single_readings(spark, tmp_path, cuts):
+    """Times rise in steps, some readings are late or far too late, and one gap closes several windows at once."""
+    rng, now, rows = random.Random(3), 100, []
+    for i in range(60):
+        now += rng.choice([0, 0, 1, 1, 2]) + (40 if i == 30 else 0)
+        rows.append((rng.choice("ab"), now - rng.choice([0, 0, 0, 1, 3, 6, 9, 14]), rng.randint(0, 99)))
+    for i, (a, b) in enumerate(zip((0, *cuts), (*cuts, len(rows)))):
+        part = [(a + n, *row, 0) for n, row in enumerate(rows[a:b])]
+        landed = spark.createDataFrame(part, "seq bigint, id string, ts bigint, vc int, arrival_ms bigint")
+        landed.coalesce(1).write.parquet(f"{tmp_path}/in/water_sensor-{i}.parquet")
+        got = streams.sensor_live_windows(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == live_results(rows)
+    assert {r.stage for r in got} == {"early", "final", "late"}

@@ -68,6 +68,14 @@ CASES = {
     "lateness_audit_zero_delay": (sensors.lateness_audit_zero_delay, sensors.LATENESS_AUDIT_ZERO_DELAY_SQL),
     "tumbling_allowed_lateness": (sensors.tumbling_allowed_lateness, sensors.TUMBLING_ALLOWED_LATENESS_SQL),
     "tumbling_allowed_lateness_stream": (streams.tumbling_allowed_lateness_stream, sensors.TUMBLING_ALLOWED_LATENESS_SQL),
+    "sensor_live_windows": (streams.sensor_live_windows, streams.SENSOR_LIVE_WINDOWS_SQL),
+    "trending_items": (clicks.trending_items, clicks.TRENDING_ITEMS_SQL),
+    "daily_purchase_funnel": (clicks.daily_purchase_funnel, clicks.DAILY_PURCHASE_FUNNEL_SQL),
+    "visitor_retention": (clicks.visitor_retention, clicks.VISITOR_RETENTION_SQL),
+    "install_attribution": (marketing.install_attribution, marketing.INSTALL_ATTRIBUTION_SQL),
+    "order_settlement_status": (payments.order_settlement_status, payments.ORDER_SETTLEMENT_STATUS_SQL),
+    "ad_click_fraud_filter": (ads.ad_click_fraud_filter, ads.AD_CLICK_FRAUD_FILTER_SQL),
+    "landing_hourly_report": (messages.landing_hourly_report, messages.LANDING_HOURLY_REPORT_SQL),
     "sensor_window_watermark_report": (sensors.sensor_window_watermark_report, sensors.SENSOR_WINDOW_WATERMARK_REPORT_SQL),
     "flatten_landing_records": (messages.flatten_landing_records, messages.FLATTEN_LANDING_RECORDS_SQL),
     "page_view_lines_count": (messages.page_view_lines_count, messages.PAGE_VIEW_LINES_COUNT_SQL),
