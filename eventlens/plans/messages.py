@@ -162,11 +162,12 @@ FROM v
 """
 
 
-PARSE_SENSOR_MESSAGES_SQL = _parse_sql("sensor")
-PARSE_BEHAVIOR_MESSAGES_SQL = _parse_sql("user_behavior")
-PARSE_AD_CLICK_MESSAGES_SQL = _parse_sql("ad_click")
-PARSE_ORDER_MESSAGES_SQL = _parse_sql("order")
-PARSE_RECEIPT_MESSAGES_SQL = _parse_sql("receipt")
+PARSE_SQL = {topic: _parse_sql(topic) for topic in messages.TOPIC_FIELDS}
+PARSE_SENSOR_MESSAGES_SQL = PARSE_SQL["sensor"]
+PARSE_BEHAVIOR_MESSAGES_SQL = PARSE_SQL["user_behavior"]
+PARSE_AD_CLICK_MESSAGES_SQL = PARSE_SQL["ad_click"]
+PARSE_ORDER_MESSAGES_SQL = PARSE_SQL["order"]
+PARSE_RECEIPT_MESSAGES_SQL = PARSE_SQL["receipt"]
 
 UNION_SENSOR_SOURCES_SQL = f"""
 SELECT 'table' AS source, id, ts, vc FROM water_sensor

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.ordered import bucketing
+from eventlens.plans.messages import PARSE_SQL
 from eventlens.session import run_folder
-from eventlens.sources import offset_source
-from eventlens.streaming import jobs, keyed, late_windows, live_windows
+from eventlens.sources import messages, offset_source
+from eventlens.streaming import jobs, keyed, late_windows, live_windows, relay
 from eventlens.tables import read_table, stream_table
 
 
@@ -192,6 +193,26 @@ def landing_stream_ingest(spark: SparkSession, tables_dir: str, out: str | None
     return jobs.ingest_summary(spark, out).select("topic", "messages", "records", "ok", "bad")
 
 
+def relay_clean_messages(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Pass landed messages on: usable records to a cleaned topic each, the rest to a dead-letter topic."""
+    out = out or run_folder(spark, "relay_clean_messages")
+    jobs.run(relay.relay(stream_table(spark, tables_dir, "landing_messages"), out))
+    return relay.relayed(spark, out)
+
+
+def _relayed_sql(topic: str) -> str:
+    values = " || ',' || ".join(field.name for field in messages.TOPIC_FIELDS[topic])
+    return f"""SELECT CASE status WHEN 'ok' THEN '{topic}_clean' ELSE 'dead_letter' END AS out_topic, '{topic}' AS topic, partition, "offset",
+       record_no, CASE status WHEN 'ok' THEN {values} ELSE record END AS value
+FROM ({PARSE_SQL[topic]})"""
+
+
+RELAY_CLEAN_MESSAGES_SQL = " UNION ALL ".join(map(_relayed_sql, messages.TOPIC_FIELDS)) + f"""
+UNION ALL SELECT DISTINCT 'dead_letter', topic, partition, "offset", 0, value FROM landing_messages
+WHERE topic NOT IN ({", ".join(f"'{topic}'" for topic in messages.TOPIC_FIELDS)})
+"""
+
+
 def marketing_offset_stream(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Every marketing event delivered once through a stream read of the offset source."""
     out = out or run_folder(spark, "marketing_offset_stream")
