@@ -6,19 +6,20 @@ otherwise it becomes its side's waiting row, replacing any earlier one. Nothing
 
 In a key's ordered sequence a new group starts wherever a row has the same side as the row
 before it; inside a group sides alternate and every even-numbered row matches its predecessor.
-That needs only the previous row, the next row's side and a running "latest group start", so
-it runs as two bucketed ordered scans: no key, however hot, is collected into one task and no
-pairs are enumerated.
+Keys are cut into ranges of their order. Inside a range only the rows before its first group start
+depend on what came earlier, and only on whether the range's first row has a match. So a range is
+summed up in one row, these rows are chained per key, and the rows themselves are shuffled once: no
+key, however hot, is collected into one task and no pairs are enumerated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import bucketing, ordered_scan
+from eventlens.operators.ordered import BUCKET, bucketing
 
 SIDE = "_side"
 
@@ -32,32 +33,38 @@ def annotate_match_once(
     ``prev_<c>``), ``consumed`` (matched now or by the next row) and ``reason`` for rows never
     consumed: ``replaced`` when a later row of the same side replaced it, else ``waiting``.
     """
-    keys, order = list(keys), list(order)
-    b = bucketing(events, bucket_on or order[0])
-    first = ordered_scan(
-        events,
-        keys,
-        order,
-        running={"_i": ("count", F.lit(1))},
-        previous={"_prev_side": F.col(SIDE), **{f"prev_{c}": F.col(c) for c in carry}},
-        following={"_next_side": F.col(SIDE)},
-        bucket=b,
-        bucket_on=bucket_on,
+    keys, bucket_on = list(keys), bucket_on or order[0]
+    rows = bucketing(events, bucket_on).apply(events, bucket_on, BUCKET)
+    within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    row = F.struct(F.col(SIDE).alias("side"), *[F.col(c).alias(f"prev_{c}") for c in carry])
+    rows = rows.select(
+        "*", row.alias("_row"), F.row_number().over(within).alias("_i"), F.lag(row).over(within).alias("_before"),
+        F.lead(SIDE).over(within).alias("_next"),
     )
-    starts = first.withColumn(
-        "_start", F.when(F.col("_prev_side").isNull() | (F.col("_prev_side") == F.col(SIDE)), F.col("_i"))
+    rows = rows.withColumn("_start", F.max(F.when(F.col("_before.side") == F.col(SIDE), F.col("_i"))).over(within))
+
+    ranges = rows.groupBy(*keys, BUCKET).agg(
+        F.min_by(SIDE, "_i").alias("first"), F.max_by("_row", "_i").alias("last"), F.max("_i").alias("n"), F.max("_start").alias("start")
     )
-    second = ordered_scan(
-        starts, keys, order, running={"_g": ("max", F.col("_start"))}, bucket=b, bucket_on=bucket_on
+    along = Window.partitionBy(*keys).orderBy(BUCKET)
+    ranges = ranges.select(
+        *keys, BUCKET, "first", F.lag("last").over(along).alias("_earlier"), F.lead("first").over(along).alias("_later"),
+        F.lag(F.col("n") - F.col("start")).over(along).alias("since_start"),
+        F.coalesce(F.sum("n").over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("rows_before"),
     )
-    pos = F.col("_i") - F.col("_g") + 1
-    matched = (pos % 2) == 0
-    next_same_or_end = F.col("_next_side").isNull() | (F.col("_next_side") == F.col(SIDE))
-    consumed = matched | ~next_same_or_end
-    reason = F.when(consumed, F.lit(None)).when(F.col("_next_side").isNull(), "waiting").otherwise("replaced")
-    return second.select(
+    # 1 if the first row has a match: known after a range with a group start, else it follows from the rows since then
+    known = F.when(F.col("_earlier").isNull() | (F.col("_earlier.side") == F.col("first")), 0).otherwise((F.col("since_start") + 1) % 2)
+    base = F.last((known + F.col("rows_before")) % 2, ignorenulls=True).over(along)
+    ranges = ranges.select(*keys, BUCKET, "_earlier", "_later", ((base + F.col("rows_before")) % 2).alias("_served"))
+
+    joined = rows.join(ranges, [*keys, BUCKET])
+    matched = F.coalesce(F.col("_i") - F.col("_start"), F.col("_i") - 1 + F.col("_served")) % 2 == 1
+    before, following = F.coalesce("_before", "_earlier"), F.coalesce("_next", "_later")
+    consumed = matched | F.coalesce(following != F.col(SIDE), F.lit(False))
+    reason = F.when(consumed, F.lit(None)).when(following.isNull(), "waiting").otherwise("replaced")
+    return joined.select(
         *events.columns,
-        *[F.col(f"prev_{c}") for c in carry],
+        *[before[f"prev_{c}"].alias(f"prev_{c}") for c in carry],
         matched.alias("matched"),
         consumed.alias("consumed"),
         reason.alias("reason"),

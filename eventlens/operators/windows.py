@@ -6,11 +6,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from math import gcd
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.timefns import tumbling_start
-from eventlens.operators.ordered import bucketing, ordered_scan
+from eventlens.operators.ordered import BUCKET, bucketing, ordered_scan
 
 
 def tumbling(df: DataFrame, t: str, size: int, start: str = "window_start", end: str = "window_end") -> DataFrame:
@@ -51,17 +51,20 @@ def sliding_sums(
 def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: Sequence[str] = ()) -> DataFrame:
     """Tag each row with ``session_start``: rows of a key at most ``gap`` apart share a session.
 
-    Two bucketed scans: the previous time of the key marks where a session starts, and a running
-    maximum of those starts gives each row its session. Hot keys are spread over buckets.
+    Keys are cut into ranges of ``t``, so hot keys are spread over tasks. A range's first rows may belong to a
+    session that began earlier; one row for each range tells where, so the rows themselves are shuffled once.
     """
-    order = [t, *tiebreak]
-    b = bucketing(df, t)
-    with_prev = ordered_scan(df, keys, order, previous={"_prev_t": F.col(t)}, bucket=b)
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev_t").isNull() | (F.col(t) - F.col("_prev_t") > gap), F.col(t))
-    )
-    tagged = ordered_scan(starts, keys, order, running={"session_start": ("max", F.col("_start"))}, bucket=b)
-    return tagged.drop("_prev_t", "_start")
+    rows = bucketing(df, t).apply(df, t, BUCKET)
+    within = Window.partitionBy(*keys, BUCKET).orderBy(t, *tiebreak)
+    rows = rows.withColumn("_before", F.lag(t).over(within))
+    rows = rows.withColumn("_start", F.max(F.when(F.col(t) - F.col("_before") > gap, F.col(t))).over(within))
+    ranges = rows.groupBy(*keys, BUCKET).agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.max("_start").alias("_begun"))
+    along = Window.partitionBy(*keys).orderBy(BUCKET)
+    apart = F.coalesce(F.col("_first") - F.lag("_last").over(along) > gap, F.lit(True))
+    ranges = ranges.withColumn("_known", F.when(apart, F.col("_first")).otherwise(F.lag("_begun").over(along)))
+    ranges = ranges.select(*keys, BUCKET, F.last("_known", ignorenulls=True).over(along).alias("_opening"))
+    joined = rows.join(ranges, [*keys, BUCKET])
+    return joined.select(*df.columns, F.coalesce("_start", "_opening").alias("session_start"))
 
 
 def count_window_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "n") -> DataFrame:
