@@ -79,8 +79,12 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write the documents under ``path``, a folder for each shard. ``doc_id`` must be unique."""
-    placed = docs.join(assigned.select("doc_id", "shard"), "doc_id")
+    """Write the documents under ``path``, a folder for each shard. ``doc_id`` must be unique; one may be null.
+
+    A column ``shard`` of the documents is replaced.
+    """
+    places = assigned.select(F.col("doc_id").alias("placed_id"), "shard")
+    placed = docs.drop("shard").join(places, F.col("doc_id").eqNullSafe(F.col("placed_id"))).drop("placed_id")
     placed.repartition("shard").write.partitionBy("shard").parquet(path)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 
 from eventlens.llm.chat import CORPUS_CONVERSATIONS_SQL, corpus_conversations, format_conversations
 from eventlens.llm.embedding_links import link_embeddings
-from eventlens.llm.sharding import assign_shards
+from eventlens.llm.sharding import assign_shards, write_shards
 from tests.conftest import duck, rows_of, sql_rows
 from tests.llm.rows import DOCUMENTS, documents
 
@@ -48,6 +48,15 @@ def test_shards_fit_and_hold_everything(spark):
     assert assign_shards(docs.limit(0)).collect() == []
 
 
+def test_written_shards_hold_every_document(spark, tmp_path):
+    docs = spark.createDataFrame([(i or None, f"{i} " * 40, 7) for i in range(30)], "doc_id long, text string, shard int")
+    assigned = assign_shards(docs, 500)
+    write_shards(docs, assigned, str(tmp_path / "shards"))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(stored.select("doc_id", "text")) == rows_of(docs.select("doc_id", "text"))
+    assert len(list((tmp_path / "shards").glob("shard=*"))) == assigned.select("shard").distinct().count() > 1
+
+
 def test_links_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     centres = rng.normal(size=(12, 24))
