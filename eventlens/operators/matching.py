@@ -35,16 +35,18 @@ def annotate_match_once(
     """
     keys, bucket_on = list(keys), bucket_on or order[0]
     rows = bucketing(events, bucket_on).apply(events, bucket_on, BUCKET)
+    # never null, so that Spark adds no null filter before one of the two shuffles below and makes only one of them
+    rows = rows.withColumn(BUCKET, F.coalesce(BUCKET, F.lit(0)))
     within = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     row = F.struct(F.col(SIDE).alias("side"), *[F.col(c).alias(f"prev_{c}") for c in carry])
     rows = rows.select(
-        "*", row.alias("_row"), F.row_number().over(within).alias("_i"), F.lag(row).over(within).alias("_before"),
+        "*", F.row_number().over(within).alias("_i"), F.lag(row).over(within).alias("_before"),
         F.lead(SIDE).over(within).alias("_next"),
     )
     rows = rows.withColumn("_start", F.max(F.when(F.col("_before.side") == F.col(SIDE), F.col("_i"))).over(within))
 
     ranges = rows.groupBy(*keys, BUCKET).agg(
-        F.min_by(SIDE, "_i").alias("first"), F.max_by("_row", "_i").alias("last"), F.max("_i").alias("n"), F.max("_start").alias("start")
+        F.min_by(SIDE, "_i").alias("first"), F.max_by(row, "_i").alias("last"), F.max("_i").alias("n"), F.max("_start").alias("start")
     )
     along = Window.partitionBy(*keys).orderBy(BUCKET)
     ranges = ranges.select(

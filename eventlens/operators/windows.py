@@ -52,7 +52,8 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak:
     """Tag each row with ``session_start``: rows of a key at most ``gap`` apart share a session.
 
     Keys are cut into ranges of ``t``, so hot keys are spread over tasks. A range's first rows may belong to a
-    session that began earlier; one row for each range tells where, so the rows themselves are shuffled once.
+    session that began earlier; one row for each range tells where. So the rows are shuffled once, and without
+    their other columns once more for these summaries.
     """
     rows = bucketing(df, t).apply(df, t, BUCKET)
     within = Window.partitionBy(*keys, BUCKET).orderBy(t, *tiebreak)
