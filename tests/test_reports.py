@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.plans import ads, clicks, marketing, messages, payments, streams
+from eventlens.plans import ads, archive, clicks, marketing, messages, payments, streams
 from eventlens.sources.topic_log import TopicLog
 from eventlens.tables import SCHEMAS
 from tests.conftest import rows_of
@@ -122,3 +122,18 @@ def test_relay_publishes_each_record_once_across_restarts(spark, land, tmp_path)
     log = TopicLog(spark, str(tmp_path / "out"), "sensor_clean").read()
     ends = log.groupBy("partition").agg(F.count("*").alias("n"), F.max("offset").alias("last"))
     assert ends.where("n <> last + 1").isEmpty()
+
+
+def test_archive_is_the_same_however_it_is_loaded(spark, tmp_path):
+    rows = [(5, 1, "pay"), (2, 1, "pay"), (9, 1, None), (7, 1, None), (3, 86_400, "pay"), (1, 86_399, "Pay"), (8, 86_400, "pay")]
+    made = [spark.createDataFrame(part, "seq bigint, ts bigint, kind string") for part in (rows, rows[:3], rows[3:], rows[:5])]
+
+    def load(name, parts):
+        folder = str(tmp_path / name)
+        reports = [rows_of(archive.archive_events(part, folder, "ts")) for part in parts]
+        return reports, rows_of(spark.read.parquet(folder).select("seq", "ts", "kind", F.col("day_start").cast("bigint")))
+
+    reports, whole = load("whole", made[:1])
+    assert reports == [[(0, 5, 3), (86_400, 2, 1)]]
+    assert whole == rows_of(spark.createDataFrame([(1, 86_399, "Pay", 0), (2, 1, "pay", 0), (3, 86_400, "pay", 86_400), (7, 1, None, 0)]))
+    assert load("parts", [made[2], made[1], made[3]])[1] == whole

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventlens.plans import ads, clicks, marketing, messages, payments, sensors, streams, text
+from eventlens.plans import ads, archive, clicks, marketing, messages, payments, sensors, streams, text
 from tests.conftest import duck, rows_of, sql_columns, sql_rows
 
 CASES = {
@@ -76,6 +76,7 @@ CASES = {
     "order_settlement_status": (payments.order_settlement_status, payments.ORDER_SETTLEMENT_STATUS_SQL),
     "ad_click_fraud_filter": (ads.ad_click_fraud_filter, ads.AD_CLICK_FRAUD_FILTER_SQL),
     "landing_hourly_report": (messages.landing_hourly_report, messages.LANDING_HOURLY_REPORT_SQL),
+    "daily_event_archive": (archive.daily_event_archive, archive.DAILY_EVENT_ARCHIVE_SQL),
     "relay_clean_messages": (streams.relay_clean_messages, streams.RELAY_CLEAN_MESSAGES_SQL),
     "sensor_window_watermark_report": (sensors.sensor_window_watermark_report, sensors.SENSOR_WINDOW_WATERMARK_REPORT_SQL),
     "flatten_landing_records": (messages.flatten_landing_records, messages.FLATTEN_LANDING_RECORDS_SQL),
