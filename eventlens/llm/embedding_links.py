@@ -179,6 +179,10 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = (F.size("embedding") > 0) & finite & F.exists("embedding", lambda x: x != 0)
     rows = rows.withColumn("embedding", F.when(F.coalesce(sound, F.lit(False)), F.col("embedding")))
+    # the squares of very small and very large numbers leave the range of doubles; a cosine does not depend on length
+    peak = F.array_max(F.transform("embedding", F.abs))
+    scaled = F.transform("embedding", lambda x: x / F.col("peak"))
+    rows = rows.withColumn("peak", peak).withColumn("embedding", F.when(F.col("peak").between(1e-100, 1e100), F.col("embedding")).otherwise(scaled))
     rows = rows.withColumn("key", F.when(F.col("embedding").isNotNull(), F.sha2(F.to_json("embedding"), 256)))
     known = rows.where("key is not null and vec_id is not null")
     size = known.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()

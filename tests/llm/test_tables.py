@@ -62,13 +62,15 @@ def test_links_equal_all_pairs(spark):
     centres = rng.normal(size=(12, 24))
     rows = [(centres[i % 12] + rng.normal(size=24) * rng.uniform(0.05, 0.6)).tolist() for i in range(300)]
     rows += [rows[0], rows[0], [2 * x for x in rows[5]]]
+    tiny = [[x * 1e-200 for x in rows[7]], [x * 1e200 for x in rows[7]]]
+    rows += [rows[7], rows[7]]
     unit = np.array(rows) / np.linalg.norm(rows, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.9
     root = np.arange(len(rows))
     while (new := np.array([root[x].min() for x in linked])).tolist() != root.tolist():
         root = new
     odd = [None, [], [0.0] * 24, [None] * 24, [float("nan")] * 24, [float("inf")] + [0.0] * 23, [1.0]]
-    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate([*rows, *odd])], "vec_id long, embedding array<double>, home int")
+    table = spark.createDataFrame([(i, v, 0) for i, v in enumerate([*rows[:-2], *tiny, *odd])], "vec_id long, embedding array<double>, home int")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in link_embeddings(table).collect()}
     expected = {i: (int(linked[i].sum()) - 1, int(root[i]), bool(root[i] == i)) for i in range(len(rows))}
     assert got == expected | {len(rows) + i: (0, len(rows) + i, True) for i in range(len(odd))}
