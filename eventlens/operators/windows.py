@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.timefns import tumbling_start
 from eventlens.operators.ordered import BUCKET, bucketing, ordered_scan
 
+WINDOWS_PER_SPAN = 64
+
 
 def tumbling(df: DataFrame, t: str, size: int, start: str = "window_start", end: str = "window_end") -> DataFrame:
     """Add the bounds of the ``size``-wide tumbling window holding ``t`` (same unit as ``t``)."""
@@ -31,21 +33,48 @@ def sliding_seconds(df: DataFrame, ts: str, size: int, slide: int) -> DataFrame:
     ).drop("_w")
 
 
-def sliding_sums(
+def sliding_stretches(
     df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int, sums: Mapping[str, Column]
 ) -> DataFrame:
-    """Sums over every ``[s, s + size)`` window, ``s`` a multiple of ``slide``, that holds a row of the key.
+    """Sums over every ``[s, s + size)`` window that holds a row of the key, one row for neighbouring windows that hold
+    the same rows: ``first_start`` and ``last_start`` are the first and the last ``s``, multiples of ``slide``.
 
-    Rows are added up in panes first, the longest stretches that no window bound cuts. Only a pane's sums are
-    copied to the windows that hold it, not its rows.
+    Rows are added up in panes first, the longest stretches that no window bound cuts. As ``s`` grows, the sums
+    change only where a pane enters or leaves the window. Keys are cut into spans of ``s``, so that the size of a
+    sorted group has a bound however many rows a key has.
     """
     width = gcd(size, slide)
-    pane = tumbling_start(F.col(ts), width)
-    panes = df.groupBy(*keys, pane.alias("_pane")).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
-    first = F.ceil((F.col("_pane") + width - size) / slide) * slide
-    starts = F.explode(F.when(first <= F.col("_pane"), F.sequence(first, F.col("_pane"), F.lit(slide).cast("bigint"))))
-    held = panes.select(*keys, starts.alias("window_start"), *sums)
-    return held.groupBy(*keys, "window_start", (F.col("window_start") + size).alias("window_end")).agg(*[F.sum(n).alias(n) for n in sums])
+    span = WINDOWS_PER_SPAN * size
+    panes = df.groupBy(*keys, tumbling_start(F.col(ts), width).alias("_pane")).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    enters = F.col("_pane") + width - size
+    spans = F.sequence(tumbling_start(enters, span), tumbling_start(F.col("_pane"), span), F.lit(span).cast("bigint"))
+    panes = panes.where("_pane is not null").select(*keys, "_pane", *sums, F.explode(spans).alias("_span"))
+    changes = panes.repartition(*keys, "_span").withColumn("_enters", F.explode(F.array(F.lit(True), F.lit(False))))
+    changes = changes.withColumn("_at", F.when(F.col("_enters"), enters).otherwise(F.col("_pane") + width))
+    along = Window.partitionBy(*keys, "_span").orderBy("_at")
+    held = along.rangeBetween(width - size, 0)
+    entering = {n: F.sum(F.when(F.col("_enters"), F.col(n))).over(held).alias(n) for n in sums}
+    stretches = changes.select(
+        *keys, "_span", "_at", F.lead("_at").over(along).alias("_next"), F.count_if("_enters").over(held).alias("_panes"), *entering.values()
+    ).where("_panes > 0 and _at < _next")
+    first = -tumbling_start(-F.greatest("_at", "_span"), slide)
+    last = tumbling_start(F.least("_next", F.col("_span") + span) - 1, slide)
+    return stretches.select(*keys, first.alias("first_start"), last.alias("last_start"), *sums).where("first_start <= last_start")
+
+
+def each_window(stretches: DataFrame, size: int, slide: int) -> DataFrame:
+    """A row with its bounds for every window of ``sliding_stretches``."""
+    starts = F.explode(F.sequence("first_start", "last_start", F.lit(slide).cast("bigint")))
+    windows = stretches.withColumn("window_start", starts).withColumn("window_end", F.col("window_start") + size)
+    return windows.drop("first_start", "last_start")
+
+
+def sliding_sums(
+    df: DataFrame, keys: Sequence[str], ts: str, size: int, slide: int, sums: Mapping[str, Column]
+) -> DataFrame:
+    """Sums over every ``[s, s + size)`` window, ``s`` a multiple of ``slide``, that holds a row of the key."""
+    held = each_window(sliding_stretches(df, keys, ts, size, slide, sums), size, slide)
+    return held.select(*keys, "window_start", "window_end", *sums)
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], t: str, gap: int, tiebreak: Sequence[str] = ()) -> DataFrame:

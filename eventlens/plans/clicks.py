@@ -190,13 +190,18 @@ DAY = 86_400
 def trending_items(spark: SparkSession, tables_dir: str, top: int = 3) -> DataFrame:
     """The most viewed items of the past hour, refreshed every five minutes.
 
-    Of items with equal views the lower id comes first. Views are added up in five-minute panes before they are
-    copied to the twelve hours that hold them, and each task passes on only its ``top`` items of an hour.
+    Of items with equal views the lower id comes first. An item's views stay the same over several refreshes. Only the
+    ``top`` items of those that share such a stretch can be among the ``top`` of its hours, so only these are
+    copied to every hour.
     """
-    views = windows.sliding_sums(page_view_rows(spark, tables_dir), ["item_id"], "ts", 3600, 300, {"views": F.lit(1)})
-    rank = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("views"), "item_id"))
-    ranked = views.withColumn("rank", rank).where(F.col("rank") <= top)
-    return ranked.select("window_start", "window_end", "rank", "item_id", "views")
+    views = windows.sliding_stretches(page_view_rows(spark, tables_dir), ["item_id"], "ts", 3600, 300, {"views": F.lit(1)})
+
+    def leading(rows: DataFrame, *group: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("views"), "item_id"))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= top)
+
+    hours = windows.each_window(leading(views, "first_start", "last_start"), 3600, 300)
+    return leading(hours, "window_start").select("window_start", "window_end", "rank", "item_id", "views")
 
 
 TRENDING_ITEMS_SQL = """

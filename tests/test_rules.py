@@ -158,3 +158,9 @@ def test_sliding_sums_equal_a_sum_for_each_window(spark, size, slide):
     got = windows.sliding_sums(df, ["id"], "ts", size, slide, {"v": F.col("v")})
     held = {s: sum(2**i for i, t in enumerate(times) if s <= t < s + size) for s in range(-24, 40, slide) if s % slide == 0}
     assert {r.window_start: r.v for r in got.collect()} == {s: v for s, v in held.items() if v}
+
+
+def test_neighbouring_windows_with_the_same_rows_are_one_stretch(spark):
+    df = spark.createDataFrame([("a", 100, 1), ("a", 102, 10), ("a", 2000, 5)], "id string, ts bigint, v bigint")
+    got = windows.sliding_stretches(df, ["id"], "ts", 5, 1, {"v": F.col("v")})
+    assert sorted((r.first_start, r.last_start, r.v) for r in got.collect()) == [(96, 97, 1), (98, 100, 11), (101, 102, 10), (1996, 2000, 5)]
