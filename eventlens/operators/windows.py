@@ -45,7 +45,9 @@ def sliding_stretches(
     """
     width = gcd(size, slide)
     span = WINDOWS_PER_SPAN * size
-    panes = df.groupBy(*keys, tumbling_start(F.col(ts), width).alias("_pane")).agg(*[F.sum(c).alias(n) for n, c in sums.items()])
+    rows = df.select(*keys, F.col(ts).alias("_ts"), *[c.alias(n) for n, c in sums.items()])
+    rows = rows.repartition(*keys, "_ts")  # else the panes of a whole input split are added up in one task's memory
+    panes = rows.groupBy(*keys, tumbling_start(F.col("_ts"), width).alias("_pane")).agg(*[F.sum(n).alias(n) for n in sums])
     enters = F.col("_pane") + width - size
     spans = F.sequence(tumbling_start(enters, span), tumbling_start(F.col("_pane"), span), F.lit(span).cast("bigint"))
     panes = panes.where("_pane is not null").select(*keys, "_pane", *sums, F.explode(spans).alias("_span"))

@@ -164,3 +164,9 @@ def test_neighbouring_windows_with_the_same_rows_are_one_stretch(spark):
     df = spark.createDataFrame([("a", 100, 1), ("a", 102, 10), ("a", 2000, 5)], "id string, ts bigint, v bigint")
     got = windows.sliding_stretches(df, ["id"], "ts", 5, 1, {"v": F.col("v")})
     assert sorted((r.first_start, r.last_start, r.v) for r in got.collect()) == [(96, 97, 1), (98, 100, 11), (101, 102, 10), (1996, 2000, 5)]
+
+
+def test_rows_are_dealt_to_tasks_before_panes_are_added_up(spark):
+    df = spark.createDataFrame([("a", 100, 1)], "id string, ts bigint, v bigint")
+    plan = windows.sliding_sums(df, ["id"], "ts", 5, 1, {"v": F.col("v")})._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" in plan[plan.rindex("Aggregate") :]
