@@ -12,9 +12,9 @@ every key into ranges of an ordering column (buckets), so a hot key is spread ov
    collapse before the shuffle);
 3. a window over that summary table gives, per bucket, the aggregate of all *earlier* buckets of
    the key and the last/first row of the neighbouring buckets;
-4. rows are joined to their bucket summary and a window partitioned by (key, bucket) finishes the
-   running value inside the bucket. The join and this window share one hash partitioning, so the
-   rows are shuffled once.
+4. a window partitioned by (key, bucket) runs the aggregate inside the bucket, and the rows are then
+   joined to their bucket summary. The window leaves them partitioned and sorted as the join needs
+   them, so the rows are shuffled once and sorted once.
 
 Supported running aggregates are associative: ``sum``, ``count``, ``min``, ``max``, ``first``
 (value at the earliest row) and ``last`` (value at the latest row). ``min``/``max`` also work on
@@ -34,6 +34,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 BUCKET = "_scan_bucket"
 _KINDS = ("sum", "count", "min", "max", "first", "last")
@@ -164,7 +165,7 @@ def ordered_scan(
         partial.append(F.min(F.struct(F.col("_os").alias("o"), F.col("_np").alias("p"))).alias("_bfirst"))
     if not partial:
         raise ValueError("nothing to compute")
-    summary = base.groupBy(*keys, BUCKET).agg(*partial)
+    summary = _summed_up(base, keys, partial)
 
     # 3. what all earlier buckets of the key contribute, and the neighbouring buckets' edge rows
     wk = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
@@ -179,41 +180,52 @@ def ordered_scan(
         carried.append(F.lead("_bfirst").over(wk)["p"].alias("_bnext"))
     summary = summary.select(*keys, BUCKET, *carried)
 
-    # 4. join rows to their bucket summary, finish inside the bucket
-    if keys:
-        joined = base.join(summary, on=[*keys, BUCKET], how="inner")
-    else:
-        # at most n_buckets rows: a bounded broadcast
-        joined = base.join(F.broadcast(summary), on=[BUCKET], how="inner")
+    # 4. run inside the bucket, then add what the bucket summary carries
     wb = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c) for c in order])
     frame = wb.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    inside = []
+    for i, (kind, _) in enumerate(running.values()):
+        fn = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max, "first": F.min, "last": F.max}[kind]
+        inside.append(fn(f"_rv{i}").over(frame).alias(f"_ri{i}"))
+    if previous:
+        inside.append(F.lag("_pp").over(wb).alias("_iprev"))
+    if following:
+        inside.append(F.lead("_np").over(wb).alias("_inext"))
+    joined = _with_summary(base.select(*_once(out_cols, keys), BUCKET, *inside), summary, keys)
 
     results = []
     for i, (name, (kind, _)) in enumerate(running.items()):
-        prior = F.col(f"_rx{i}")
-        if kind in ("sum", "count"):
-            inside = (F.sum if kind == "sum" else F.count)(f"_rv{i}").over(frame)
-            value = F.when(prior.isNull() & inside.isNull(), F.lit(None)).otherwise(
-                F.coalesce(prior, F.lit(0)) + F.coalesce(inside, F.lit(0))
-            )
-            if kind == "count":
-                value = F.coalesce(value, F.lit(0)).cast("bigint")
-        elif kind in ("min", "first"):
-            value = F.least(prior, F.min(f"_rv{i}").over(frame))
-        else:
-            value = F.greatest(prior, F.max(f"_rv{i}").over(frame))
-        if kind in ("first", "last"):
-            value = value["v"]
-        results.append(value.alias(name))
+        value = _combine({"first": "min", "last": "max"}.get(kind, kind), F.col(f"_rx{i}"), F.col(f"_ri{i}"))
+        results.append((value["v"] if kind in ("first", "last") else value).alias(name))
     if previous:
-        prev = F.coalesce(F.lag("_pp").over(wb), F.col("_bprev"))
-        results.extend(prev[n].alias(n) for n in previous)
+        results.extend(F.coalesce("_iprev", "_bprev")[n].alias(n) for n in previous)
     if following:
-        nxt = F.coalesce(F.lead("_np").over(wb), F.col("_bnext"))
-        results.extend(nxt[n].alias(n) for n in following)
+        results.extend(F.coalesce("_inext", "_bnext")[n].alias(n) for n in following)
     return joined.select(*[F.col(c) for c in out_cols], *results)
 
 
+def _summed_up(base: DataFrame, keys: list[str], partial: list[Column]) -> DataFrame:
+    """One row for each key and bucket.
+
+    Spark sorts the rows to aggregate structs or strings. They are dealt to tasks by bucket before that, else each
+    task sorts a whole input split.
+    """
+    summary = base.groupBy(*keys, BUCKET).agg(*partial)
+    fixed_width = all(isinstance(f.dataType, NumericType | BooleanType) for f in summary.schema if f.name not in keys)
+    return summary if fixed_width else base.repartition(*keys, BUCKET).groupBy(*keys, BUCKET).agg(*partial)
+
+
+def _once(*names: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys(n for some in names for n in some))
+
+
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    if keys:
+        return rows.join(summary, on=[*keys, BUCKET], how="inner")
+    # at most n_buckets rows: a bounded broadcast
+    return rows.join(F.broadcast(summary), on=[BUCKET], how="inner")
+
+
 _AGG = {"sum": F.sum, "count": F.count, "min": F.min, "max": F.max}
 _CARRY = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
 
@@ -262,7 +274,7 @@ def _scan_single_order(
     partial += [F.min_by(F.col(f"_np{j}"), o).alias(f"_bf{j}") for j in range(len(following))]
     if not partial:
         raise ValueError("nothing to compute")
-    summary = base.groupBy(*keys, BUCKET).agg(*partial)
+    summary = _summed_up(base, keys, partial)
 
     wk = Window.partitionBy(*keys).orderBy(BUCKET) if keys else Window.orderBy(BUCKET)
     before = wk.rowsBetween(Window.unboundedPreceding, -1)
@@ -279,28 +291,37 @@ def _scan_single_order(
     carried += [F.lead(f"_bf{j}").over(wk).alias(f"_bnext{j}") for j in range(len(following))]
     summary = summary.select(*keys, BUCKET, *carried)
 
-    if keys:
-        joined = base.join(summary, on=[*keys, BUCKET], how="inner")
-    else:
-        # at most n_buckets rows: a bounded broadcast
-        joined = base.join(F.broadcast(summary), on=[BUCKET], how="inner")
     wb = Window.partitionBy(*keys, BUCKET).orderBy(o)
     frame = wb.rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0)
+    inside = []
+    for i, (kind, _) in enumerate(running.values()):
+        v = F.col(f"_rv{i}")
+        if kind == "first":
+            inside.append(F.min_by(v, o).over(frame).alias(f"_ri{i}"))
+        elif kind == "last":
+            inside += [F.max_by(v, o).over(frame).alias(f"_ri{i}"), F.count(o).over(frame).alias(f"_rn{i}")]
+        else:
+            inside.append(_AGG[kind](v).over(frame).alias(f"_ri{i}"))
+    if previous:
+        inside.append(F.lag(o).over(wb).isNull().alias("_opens"))
+        inside += [F.lag(f"_pp{j}").over(wb).alias(f"_iprev{j}") for j in range(len(previous))]
+    if following:
+        inside.append(F.lead(o).over(wb).isNull().alias("_closes"))
+        inside += [F.lead(f"_np{j}").over(wb).alias(f"_inext{j}") for j in range(len(following))]
+    joined = _with_summary(base.select(*_once(out_cols, keys), BUCKET, *inside), summary, keys)
 
     results = []
     for i, (name, (kind, _)) in enumerate(running.items()):
-        v, prior = F.col(f"_rv{i}"), F.col(f"_rx{i}")
+        prior, within = F.col(f"_rx{i}"), F.col(f"_ri{i}")
         if kind == "first":
-            value = F.when(F.col(f"_rxq{i}").isNotNull(), prior).otherwise(F.min_by(v, o).over(frame))
+            value = F.when(F.col(f"_rxq{i}").isNotNull(), prior).otherwise(within)
         elif kind == "last":
-            value = F.when(F.count(o).over(frame) > 0, F.max_by(v, o).over(frame)).otherwise(prior)
+            value = F.when(F.col(f"_rn{i}") > 0, within).otherwise(prior)
         else:
-            value = _combine(kind, prior, _AGG[kind](v).over(frame))
+            value = _combine(kind, prior, within)
         results.append(value.alias(name))
-    first_in_bucket = F.lag(o).over(wb).isNull()
-    last_in_bucket = F.lead(o).over(wb).isNull()
     for j, name in enumerate(previous):
-        results.append(F.when(first_in_bucket, F.col(f"_bprev{j}")).otherwise(F.lag(f"_pp{j}").over(wb)).alias(name))
+        results.append(F.when(F.col("_opens"), F.col(f"_bprev{j}")).otherwise(F.col(f"_iprev{j}")).alias(name))
     for j, name in enumerate(following):
-        results.append(F.when(last_in_bucket, F.col(f"_bnext{j}")).otherwise(F.lead(f"_np{j}").over(wb)).alias(name))
+        results.append(F.when(F.col("_closes"), F.col(f"_bnext{j}")).otherwise(F.col(f"_inext{j}")).alias(name))
     return joined.select(*[F.col(c) for c in out_cols], *results)

@@ -170,3 +170,9 @@ def test_rows_are_dealt_to_tasks_before_panes_are_added_up(spark):
     df = spark.createDataFrame([("a", 100, 1)], "id string, ts bigint, v bigint")
     plan = windows.sliding_sums(df, ["id"], "ts", 5, 1, {"v": F.col("v")})._jdf.queryExecution().optimizedPlan().toString()
     assert "Repartition" in plan[plan.rindex("Aggregate") :]
+
+
+def test_running_rows_are_dealt_to_tasks_before_buckets_are_summed_up(spark):
+    df = spark.createDataFrame([(i, "a", i, i % 7) for i in range(40)], "seq bigint, id string, ts bigint, vc int")
+    plan = running.running_min_by(df, "id", "seq", "vc", ["ts"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" in plan[plan.rindex("Aggregate") :]
