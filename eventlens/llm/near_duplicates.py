@@ -111,7 +111,7 @@ def _best_partners(least: float):
 
     The rows come sorted by bucket and signature, so alike documents lie close together, in an order that
     differs from band to band. What this finds ties most groups together at a cost in proportion to the
-    rows; ``_pairs_across`` finds the links that are left.
+    rows; ``_links_across`` finds the links that are left.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,53 +147,78 @@ def _best_partners(least: float):
     return pairs
 
 
-def _pairs_across(least: float, most: int, rows: int):
-    """Likely pairs of documents whose groups are still apart, from rows sorted by cell.
+def _likely_pairs(cell: pa.Table, least: float, rows: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The searching rows of a cell, each with the rows of other groups that look alike enough.
 
-    Every searching row of a cell is compared with the other rows. It keeps its ``most`` best partners in
-    other groups; ``more`` tells that there were others. A pair counts only in the first band that it
-    shares, and only once where both documents search.
+    A pair counts only in the first band that it shares, and only once where both documents search.
     """
     bands = COORDINATES // rows
+    doc, root, searching, outside, band = (cell.column(i).to_numpy() for i in range(1, 6))
+    signs = _signatures(cell.column(6))
+    others = np.flatnonzero(~searching)
+    other_signs = signs[others]
+    for i in np.flatnonzero(searching).tolist():
+        asked = (root[others] != root[i]) & (~outside[others] | (doc[others] < doc[i]))
+        near = np.flatnonzero((_alike(other_signs, signs[i]) >= least) & asked)
+        same = (other_signs[near, : bands * rows] == signs[i, : bands * rows]).reshape(-1, bands, rows).all(axis=2)
+        yield i, others[near[same[:, band[i]] & ~same[:, : band[i]].any(axis=1)]]
 
-    def compared(cells: pa.Table) -> pa.RecordBatch:
-        cell, doc, root, searching, outside, band = (cells.column(i).to_numpy() for i in range(6))
-        signs = _signatures(cells.column(6))
-        out_a, out_b, more = [], [], []
-        edges = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]]).tolist()
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            others = start + np.flatnonzero(~searching[start:end])
-            other_signs = signs[others]
-            for i in (start + np.flatnonzero(searching[start:end])).tolist():
-                alike = _alike(other_signs, signs[i])
-                asked = (root[others] != root[i]) & (~outside[others] | (doc[others] < doc[i]))
-                near = np.flatnonzero((alike >= least) & asked)
-                same = (other_signs[near, : bands * rows] == signs[i, : bands * rows]).reshape(-1, bands, rows).all(axis=2)
-                near = near[same[:, band[i]] & ~same[:, : band[i]].any(axis=1)]
-                found = len(near)
-                if found > most:
-                    near = near[np.argpartition(-alike[near], most)[:most]]
-                out_a += [int(doc[i])] * len(near)
-                out_b += doc[others[near]].tolist()
-                more += [found > len(near)] * len(near)
-        columns = [pa.array(out_a, pa.int64()), pa.array(out_b, pa.int64()), pa.array(more, pa.bool_())]
-        return pa.RecordBatch.from_arrays(columns, names=["x", "y", "more"])
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _each_cell(found):
+    """Apply ``found`` to the rows of each cell; the rows come sorted by cell."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             cell = batch.column(0).to_numpy()
-            if not len(cell):
-                continue
-            last = int(np.searchsorted(cell, cell[-1]))
-            if last or (waiting and waiting[-1].column(0)[0].as_py() != cell[0]):
-                yield compared(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
-                waiting = []
-            waiting.append(batch.slice(last))
+            edges = [0, *(np.flatnonzero(cell[1:] != cell[:-1]) + 1).tolist(), len(cell)]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                if start == end:
+                    continue
+                if waiting and waiting[0].column(0)[0].as_py() != cell[start]:
+                    yield from found(pa.Table.from_batches(waiting)).to_batches()
+                    waiting = []
+                waiting.append(batch.slice(start, end - start))
         if waiting:
-            yield compared(pa.Table.from_batches(waiting))
+            yield from found(pa.Table.from_batches(waiting)).to_batches()
 
-    return pairs
+    return cells
+
+
+def _rows_alike(least: float, rows: int):
+    """The rows of a cell that look like a row of another group."""
+
+    def alike(cell: pa.Table) -> pa.Table:
+        kept = np.zeros(len(cell), bool)
+        for i, near in _likely_pairs(cell, least, rows):
+            kept[near] = True
+            kept[i] |= len(near) > 0
+        return cell.filter(pa.array(kept))
+
+    return _each_cell(alike)
+
+
+def _links_across(least: float, rows: int, percent: int):
+    """Links between the groups of a cell, confirmed on the full shingle sets.
+
+    Groups that a link of the cell has joined are not compared again, so a cell has fewer links than rows.
+    """
+
+    def links(cell: pa.Table) -> pa.Table:
+        doc, root = cell.column(1).to_numpy(), cell.column(2).to_numpy().copy()
+        sets = [s for chunk in cell.column(7).chunks for s in text_shingles(chunk, SHINGLE_WORDS)]
+        a, b = [], []
+        for i, near in _likely_pairs(cell, least, rows):
+            for j in near.tolist():
+                if root[i] == root[j]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    a.append(int(doc[i])), b.append(int(doc[j]))
+                    root[root == root[j]] = root[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return _each_cell(links)
 
 
 def _cells(entries: DataFrame, roots: DataFrame) -> DataFrame:
@@ -263,8 +288,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
     and link with nothing. Rows that repeat an id count as one document with several texts.
 
     Equal sets are one class before anything is compared, so large groups of copies cost one grouped
-    minimum. Each document's best partner is confirmed first. Then all likely pairs are confirmed whose groups
-    are still apart, at first one for each document and bucket, then more, until none is left.
+    minimum. Each document's best partner is confirmed first. Then all likely pairs whose groups are still apart
+    are confirmed where their rows meet, so only links are written, not pairs.
     """
     percent = round(100 * similarity)
     spark = docs.sparkSession
@@ -307,22 +332,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.85) -> DataFram
         return work.store(joined.mapInArrow(_confirm(percent), "a long, b long"), "links")
 
     roots = connected_components(work, links(best))
-    most = 1
-    while True:
-        cells = _cells(crowded, roots).join(signs, "doc_id")
-        cells = cells.select("cell", "doc_id", "root", "searching", "outside", "band", "signature").repartition("cell")
-        across = cells.sortWithinPartitions("cell").mapInArrow(_pairs_across(least, most, rows), "x long, y long, more boolean")
-        across = work.store(across.groupBy(a, b).agg(F.max("more").alias("more")), "pairs-across")
-        more = across.agg(F.max("more")).first()[0]
-        if more is None:
-            break
-        found = links(across)
-        if not found.isEmpty():
-            grown = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)
-            roots = connected_components(work, grown)
-        if not more:
-            break
-        most *= 16
+    cells = _cells(crowded, roots).join(signs, "doc_id")
+    cells = cells.select("cell", "doc_id", "root", "searching", "outside", "band", "signature").repartition("cell")
+    alike = work.store(cells.sortWithinPartitions("cell").mapInArrow(_rows_alike(least, rows), cells.schema), "alike")
+    with_texts = alike.join(compared, "doc_id").select(*alike.columns, "text").repartition("cell").sortWithinPartitions("cell")
+    across = work.store(with_texts.mapInArrow(_links_across(least, rows, percent), "a long, b long"), "links-across")
+    if not across.isEmpty():
+        roots = connected_components(work, roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(across))
 
     grouped = classes.join(roots, F.col("class_id") == F.col("node"), "left")
     grouped = grouped.select("digest", F.coalesce("root", "class_id").alias("component"))

@@ -73,3 +73,21 @@ def test_links_beyond_the_best_partners_are_found(spark, monkeypatch):
 
     got = {r.doc_id: r.component_id for r in near_duplicate_groups(docs, 0.85).collect()}
     assert got == smallest_reachable(list(sets), linked)
+
+
+def test_pairs_that_only_look_alike_are_not_written(spark, monkeypatch):
+    """Made-up texts, each with six words of its own in another place: no two are alike enough."""
+    written, store = [], near_duplicates.Workspace.store
+
+    def stored(work, df, name):
+        table = store(work, df, name)
+        if {"a", "b"} <= set(table.columns):
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(near_duplicates.Workspace, "store", stored)
+    base = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(base[: 16 * i] + [f"x{i}-{j}" for j in range(6)] + base[16 * i + 6 :])) for i in range(12)]
+    groups = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 0.85)
+    assert groups.where("kept").count() == 12
+    assert written and max(written) == 0
